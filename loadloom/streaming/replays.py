@@ -1,0 +1,97 @@
+"""Backfills: run a live table over the history in a data folder.
+
+The history lands in several deliveries. After each one the stream resumes from its checkpoint, takes
+what is new and stops, just as a scheduled job would. Files that land later in the same folders continue it.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadloom.columns import TS, ZONE
+from loadloom.functions.clock import parse_utc
+from loadloom.operators.evaluation import forecasts_in_force
+from loadloom.plans.inputs import Inputs
+from loadloom.sources.job_folder import JobFolder
+from loadloom.sources.scratch import materialize
+from loadloom.sources.wide_files import read_wide, wide_schema
+from loadloom.streaming.feeds import Landing, WideLanding, drain, in_arrival_order
+from loadloom.streaming.live_tables import (
+    CountryLoads,
+    DailyForecastError,
+    GapAlerts,
+    HourlyLoad,
+    LatestReadings,
+    LoadWithWeather,
+)
+
+
+def _landing(folder: JobFolder, table: str) -> Landing:
+    return Landing(folder.spark, f"{folder.path}/landing/{table}", table)
+
+
+def _checkpoint(folder: JobFolder) -> str:
+    return f"{folder.path}/checkpoint"
+
+
+def _replay_readings(folder: JobFolder, data_dir: str, apply: Callable[[DataFrame, int], None]) -> None:
+    landing = _landing(folder, "load_readings")
+    for delivery in in_arrival_order(Inputs(folder.spark, data_dir).readings(), F.col("received_at")):
+        landing.deliver(delivery)
+        drain(landing.stream(), _checkpoint(folder), apply)
+
+
+def stream_latest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The latest delivered value of every reading, kept current from the load feed."""
+    folder = JobFolder(spark, output_dir)
+    table = LatestReadings(folder)
+    _replay_readings(folder, data_dir, table.apply)
+    return table.read()
+
+
+def stream_hourly_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hourly load per zone from the load feed, with hours revised when late readings arrive."""
+    folder = JobFolder(spark, output_dir)
+    table = HourlyLoad(folder)
+    _replay_readings(folder, data_dir, table.apply)
+    return table.read()
+
+
+def stream_gap_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The outages too long for interpolation that still stand once the whole load feed is read."""
+    folder = JobFolder(spark, output_dir)
+    table = GapAlerts(folder)
+    _replay_readings(folder, data_dir, table.apply)
+    return table.read()
+
+
+def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each zone's daily error against the latest forecast published in time, as actual readings stream in."""
+    folder = JobFolder(spark, output_dir)
+    table = DailyForecastError(folder, materialize(forecasts_in_force(Inputs(spark, data_dir).forecasts(), ZONE)))
+    _replay_readings(folder, data_dir, table.apply)
+    return table.read()
+
+
+def stream_load_weather_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every distinct load reading with its hour's weather, from two feeds that run ahead of each other."""
+    folder, inputs = JobFolder(spark, output_dir), Inputs(spark, data_dir)
+    table, load, weather = LoadWithWeather(folder), _landing(folder, "load_readings"), _landing(folder, "weather_readings")
+    load_deliveries = in_arrival_order(inputs.readings(), F.col("received_at"))
+    weather_deliveries = in_arrival_order(inputs.weather_readings(), F.col(TS))
+    for load_rows, weather_rows in zip(load_deliveries, weather_deliveries, strict=True):
+        load.deliver(load_rows)
+        weather.deliver(weather_rows)
+        drain(table.combine(load.stream(), weather.stream()), _checkpoint(folder), table.apply)
+    return table.read()
+
+
+def stream_wide_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The country loads of wide CSV files, appended to a long table exactly once as the files land."""
+    folder, lines = JobFolder(spark, output_dir), read_wide(spark, data_dir, "load_wide")
+    table, landing = CountryLoads(folder), WideLanding(spark, f"{folder.path}/landing/load_wide", wide_schema(lines.columns))
+    for delivery in in_arrival_order(lines, parse_utc(TS)):
+        landing.deliver(delivery)
+        drain(landing.stream(), _checkpoint(folder), table.apply)
+    return table.read()
