@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT, TS
-from loadloom.functions.numeric import ColumnOrName, as_column, whole_div
+from loadloom.functions.numeric import ColumnOrName, as_column, never_null, whole_div
 
 SLOT_SECONDS = 900
 SLOTS_PER_HOUR = 4
@@ -34,8 +34,8 @@ def parse_utc(text: ColumnOrName) -> Column:
 
 
 def slot_of(ts: ColumnOrName = TS) -> Column:
-    """The slot that holds a timestamp."""
-    return whole_div((as_column(ts) - utc_literal(datetime.min)).cast("long"), SLOT_SECONDS)
+    """The slot that holds a timestamp, which must not be NULL."""
+    return never_null(whole_div((as_column(ts) - utc_literal(datetime.min)).cast("long"), SLOT_SECONDS))
 
 
 def slot_start(slot: ColumnOrName = SLOT) -> Column:
@@ -45,12 +45,12 @@ def slot_start(slot: ColumnOrName = SLOT) -> Column:
 
 def floor_slot(slot: ColumnOrName, step: int) -> Column:
     """The first slot of the hour, day or other stretch of ``step`` slots that holds a slot."""
-    return whole_div(slot, step) * step
+    return never_null(whole_div(slot, step) * step)
 
 
 def slot_date(slot: ColumnOrName = SLOT) -> Column:
     """The UTC date of a slot."""
-    return F.date_from_unix_date((whole_div(slot, SLOTS_PER_DAY) + 1 - UNIX_EPOCH_ORDINAL).cast("int"))
+    return F.date_from_unix_date(never_null((whole_div(slot, SLOTS_PER_DAY) + 1 - UNIX_EPOCH_ORDINAL).cast("int")))
 
 
 def slot_hour(slot: ColumnOrName = SLOT) -> Column:
@@ -60,7 +60,7 @@ def slot_hour(slot: ColumnOrName = SLOT) -> Column:
 
 def week_slot(slot: ColumnOrName = SLOT) -> Column:
     """The place in the week, from 0 (Monday 00:00) to 671 (Sunday 23:45)."""
-    return as_column(slot) % SLOTS_PER_WEEK
+    return never_null(as_column(slot) % SLOTS_PER_WEEK)
 
 
 def month_number(day: ColumnOrName) -> Column:

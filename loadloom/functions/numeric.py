@@ -26,6 +26,15 @@ def whole_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def never_null(column: Column) -> Column:
+    """Declare an integer computed from required columns as required too.
+
+    Spark takes any quotient or remainder for nullable. A join on it then filters one branch of a plan
+    for NULL, all the way down to the scan, and branches that differ no longer share their shuffles.
+    """
+    return F.coalesce(column, F.lit(0))
+
+
 def round_to(column: ColumnOrName, places: int) -> Column:
     """Round a double as NumPy does: scale, round half to even, scale back."""
     scale = float(10**places)

@@ -8,6 +8,7 @@ Up to the bound every distinct profile is its own centre and the result is exact
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -58,15 +59,11 @@ def cluster_load_shapes(
         F.array(*map(F.avg, HOUR_COLUMNS)).alias("mean"),
     )
     centres = sorted(summary.collect(), key=lambda centre: centre["first_member"])
-
-    labelled = []
-    if centres:
-        sizes = np.array([centre["size"] for centre in centres])
-        cuts = ward_cuts(np.array([centre["mean"] for centre in centres]), sizes, counts)
-        labels = (_by_falling_size(cuts[count], sizes) for count in counts)
-        labelled = list(zip((centre[_CENTRE] for centre in centres), *labels))
-    schema = ", ".join([f"{_CENTRE} bigint", *(f"{label_name(count)} int" for count in counts)])
-    return assigned.join(F.broadcast(profiles.sparkSession.createDataFrame(labelled, schema)), _CENTRE).drop(_CENTRE)
+    sizes = np.array([centre["size"] for centre in centres])
+    cuts = ward_cuts(np.array([centre["mean"] for centre in centres]), sizes, counts)
+    labels = {label_name(count): pa.array(_by_falling_size(cuts[count], sizes), pa.int32()) for count in counts}
+    lookup = pa.table({_CENTRE: pa.array([centre[_CENTRE] for centre in centres], pa.int64()), **labels})
+    return assigned.join(F.broadcast(profiles.sparkSession.createDataFrame(lookup)), _CENTRE).drop(_CENTRE)
 
 
 def cluster_shares_and_shapes(clustered: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT
+from loadloom.functions.numeric import never_null
 from loadloom.kernels.loess import Season, seasonal_and_trend
 from loadloom.operators.tiles import Tiling
 from loadloom.sources.scratch import materialize
@@ -19,6 +20,10 @@ from loadloom.sources.scratch import materialize
 _PHASE = "_phase"
 
 
+def _phase(period: int) -> Column:
+    return never_null(F.col(SLOT) % period)
+
+
 def _average_name(period: int) -> str:
     return f"_average_{period}"
 
@@ -49,7 +54,7 @@ def _centred_averages(series: DataFrame, keys: Sequence[str], value: str, period
 def _season(averaged: DataFrame, keys: Sequence[str], signal: str, period: int, min_slots: int) -> DataFrame:
     """Per phase, the mean of ``signal`` minus its trend, centred on zero, for series of at least ``min_slots``."""
     detrended = F.col(signal) - F.col(_average_name(period))
-    phases = averaged.where(detrended.isNotNull()).groupBy(*keys, (F.col(SLOT) % period).alias(_PHASE))
+    phases = averaged.where(detrended.isNotNull()).groupBy(*keys, _phase(period).alias(_PHASE))
     means = phases.agg(F.avg(detrended).alias("mean"), F.count("*").alias("slots"))
     cycle = Window.partitionBy(*keys)
     centred = means.select(
@@ -62,7 +67,7 @@ def _season(averaged: DataFrame, keys: Sequence[str], signal: str, period: int,
 
 
 def _with_season(rows: DataFrame, season: DataFrame, keys: Sequence[str], period: int, how: str) -> DataFrame:
-    return rows.withColumn(_PHASE, F.col(SLOT) % period).join(season, [*keys, _PHASE], how).drop(_PHASE)
+    return rows.withColumn(_PHASE, _phase(period)).join(season, [*keys, _PHASE], how).drop(_PHASE)
 
 
 def _with_residual(parts: DataFrame, keys: Sequence[str], value: str, seasonals: Sequence[str]) -> DataFrame:

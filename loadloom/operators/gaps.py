@@ -68,7 +68,7 @@ def gap_runs(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         next_known=following(F.when(known, slot)),
         value_after=following(F.col(value)),
         first_slot=overall(F.min, slot),
-        last_slot=overall(F.max, F.when(~continued, slot)),
+        last_slot=overall(F.max, slot),
     )
     opens_gap = F.when(known, ~continued).otherwise(slot == F.col("first_slot"))
     start = F.when(known, slot + 1).otherwise(slot)
@@ -101,12 +101,6 @@ def line_through_gap() -> Column:
     return on_line(F.col(SLOT), before, Anchor(gap_end() + 1, F.col("value_after")))
 
 
-def dense_grid(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every slot of every series. Slots in a gap are NULL in all columns but the keys and the slot."""
-    missing = gap_slots(gap_runs(slots, keys, value), keys).select(*keys, SLOT)
-    return known_rows(slots, value).unionByName(missing, allowMissingColumns=True)
-
-
 def filled_grid(slots: DataFrame, keys: Sequence[str], value: str, fill: Column | None = None) -> DataFrame:
     """A dense grid with ``imputed`` slots filled by ``fill``, an expression on :func:`gap_slots`; by default the line."""
     fill = line_through_gap() if fill is None else fill

@@ -77,6 +77,19 @@ def join_on_slots(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(right.hint("merge"), [*keys, SLOT], how)
 
 
+def every_slot(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``slot`` of all slots within ``bounds``. A long series is listed by several tasks."""
+    pieces = F.sequence("first_slot", "last_slot", F.lit(_LONGEST_SEQUENCE))
+    shared_out = spread(bounds.withColumn("first_slot", F.explode(pieces)), *keys, "first_slot")
+    last = F.least(F.col("first_slot") + (_LONGEST_SEQUENCE - 1), "last_slot")
+    return shared_out.select(*keys, F.explode(F.sequence("first_slot", last)).alias(SLOT))
+
+
+def dense_grid(slots: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every slot within ``bounds``; those without a row are NULL in all other columns."""
+    return join_on_slots(every_slot(bounds, keys), slots, keys)
+
+
 def with_timestamps(slots: DataFrame, ts: str = TS) -> DataFrame:
     """Replace the slot number by the slot's start, in the same place."""
     return slots.withColumn(SLOT, slot_start()).withColumnRenamed(SLOT, ts)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT, TS
-from loadloom.functions.numeric import quoted
+from loadloom.functions.numeric import never_null, quoted
 from loadloom.operators.tiles import Tiling
 from loadloom.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ class OrderedRows:
 
         ``sized_on`` is a table with at least the rows of ``df`` that is cheaper to count.
         """
-        day = F.col(ts).cast("date")
+        day = never_null(F.unix_date(F.to_date(ts)))
         rows_per_day = (df if sized_on is None else sized_on).groupBy(*keys, day).count()
         if rows_per_day.where(F.col("count") > LARGEST_BLOCK).isEmpty():
             return cls._blocked(df.withColumn(BLOCK, day), keys, [ts])
@@ -91,7 +91,10 @@ class OrderedRows:
             merged[name] = running.merge(F.col(name), F.col(carried))
 
         local = self.frame.withColumns(sources).withColumns(within)
-        context = local.groupBy(*block).agg(*summaries).withColumns(across)
+        # Spark shares a shuffle only between branches that read the same columns, so the summaries read all.
+        summaries.append(F.max(F.hash(*map(quoted, self.frame.columns))).alias("_all_columns"))
+        summarised = local.groupBy(*block).agg(*summaries).where(F.col("_all_columns").isNotNull())
+        context = summarised.drop("_all_columns").withColumns(across).hint("shuffle_hash")
         return replace(self, frame=local.join(context, block).withColumns(merged).drop(*sources, *across))
 
     def rows(self) -> DataFrame:

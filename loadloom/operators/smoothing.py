@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.operators.ordered import OrderedRows, previous
@@ -28,15 +28,14 @@ def decayed_sums(df: DataFrame, window: WindowSpec, alphas: Mapping[str, float])
     Every pass joins four sums that each cover a quarter of the new reach, so the number of passes
     grows only with the logarithm of the memory, and all of them share one sort.
     """
+
+    def extended(name: str, reach: int) -> Column:
+        offsets = range(reach, min(reach * _TERMS_PER_PASS, memory_of(alphas[name])), reach)
+        return sum((F.lag(name, back, 0.0).over(window) * (1 - alphas[name]) ** back for back in offsets), F.col(name))
+
     reach = 1
-    while growing := {name: 1 - alpha for name, alpha in alphas.items() if reach < memory_of(alpha)}:
-        offsets = range(reach, reach * _TERMS_PER_PASS, reach)
-        df = df.withColumns(
-            {
-                name: sum((F.lag(name, back, 0.0).over(window) * decay**back for back in offsets), F.col(name))
-                for name, decay in growing.items()
-            }
-        )
+    while reach < max(map(memory_of, alphas.values())):
+        df = df.withColumns({name: extended(name, reach) for name in alphas})
         reach *= _TERMS_PER_PASS
     return df
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.columns import SLOT
-from loadloom.functions.numeric import whole_div
+from loadloom.functions.numeric import never_null, whole_div
 
 TILE = "_tile"
 SMALLEST_TILE = 16_384
@@ -22,7 +22,7 @@ SMALLEST_TILE = 16_384
 
 def extended_schema(df: DataFrame, columns: Sequence[str], added: str) -> StructType:
     """The named columns of ``df`` followed by the columns declared in ``added``."""
-    return StructType([*(df.schema[name] for name in columns), *StructType.fromDDL(added)])
+    return StructType([*(df.schema[name] for name in columns), *StructType.fromDDL(added)]).toNullable()
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Tiling:
 
     def tile_of(self, step: Column | str) -> Column:
         """The tile that owns a step of the axis."""
-        return whole_div(step, self.size)
+        return never_null(whole_div(step, self.size))
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Give each row to its own tile and to every tile whose halo reaches it."""

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loadloom.columns import DAY, LOAD, SLOT, TEMPERATURE, WEATHER_MEASURES, ZONE
 from loadloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_date
 from loadloom.functions.weather import REGIME, degree_day_flags
-from loadloom.operators.gaps import dense_grid
 from loadloom.operators.grid import downsample, join_on_slots, upsample, with_timestamps
 from loadloom.operators.periods import daily_extremes, join_days
 from loadloom.operators.quality import check_row_count, null_counts, spanned_slots
@@ -39,14 +38,14 @@ def build_quarter_hour_dataset(spark: SparkSession, data_dir: str, output_dir: s
         check_row_count("Attaching weather", spanned_slots(inputs.bounds()), stored.count())
         folder.report("missing_loads", null_counts(stored, ZONE, [LOAD]))
 
-    dataset = with_timestamps(join_on_slots(dense_grid(inputs.slots(), ZONE, LOAD), weather, ZONE))
+    dataset = with_timestamps(join_on_slots(inputs.grid(), weather, ZONE))
     return folder.table("quarter_hour_dataset").replace(dataset, verify)
 
 
 def build_hourly_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hourly mean load of the study period with each hour's weather, and report the rows of both."""
     folder, inputs = JobFolder(spark, output_dir), Inputs(spark, data_dir, STUDY_PERIOD)
-    grid = dense_grid(inputs.slots(), ZONE, LOAD).withColumn("hour_minute", F.col(SLOT) % SLOTS_PER_DAY / SLOTS_PER_HOUR)
+    grid = inputs.grid().withColumn("hour_minute", F.col(SLOT) % SLOTS_PER_DAY / SLOTS_PER_HOUR)
     hours = downsample(grid, ZONE, ["hour_minute", LOAD]).select(*ZONE, SLOT, slot_date().alias(DAY), "hour_minute", LOAD)
     weather = inputs.weather().withColumns(degree_day_flags(TEMPERATURE))
     stored = folder.table("hourly_dataset").replace(with_timestamps(join_on_slots(hours, weather, ZONE)))

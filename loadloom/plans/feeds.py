@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom.columns import COUNTRY, DAY, LOAD, TS, ZONE
 from loadloom.functions.calendar import calendar_columns
 from loadloom.operators import reshape
-from loadloom.operators.gaps import dense_grid, filled_grid
-from loadloom.operators.grid import slot_means, with_timestamps
+from loadloom.operators.gaps import filled_grid
+from loadloom.operators.grid import dense_grid, slot_means, with_timestamps
 from loadloom.operators.panel import distinct_rows, patch_column, shift_series_clock
 from loadloom.plans.inputs import Inputs
 from loadloom.sources.job_folder import JobFolder
@@ -33,7 +33,8 @@ def stack_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_load_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every zone's dense quarter-hour grid in folders by year and month. A rerun replaces it."""
-    grid = dense_grid(slot_means(Inputs(spark, data_dir).readings(), ZONE, LOAD), ZONE, LOAD).fillna({"readings": 0})
+    inputs = Inputs(spark, data_dir)
+    grid = dense_grid(slot_means(inputs.readings(), ZONE, LOAD), inputs.bounds(), ZONE).fillna({"readings": 0})
     dated = with_timestamps(grid).withColumns(calendar_columns(["year", "month"]))
     return JobFolder(spark, output_dir).table("load_grid", partition_by=["year", "month"]).replace(dated)
 

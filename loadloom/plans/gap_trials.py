@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import LOAD, TS, ZONE
 from loadloom.functions.clock import slot_start
 from loadloom.operators import anchors, backtest, masks
-from loadloom.operators.gaps import GAP_LENGTH, GAP_START, dense_grid, gap_end
+from loadloom.operators.gaps import GAP_LENGTH, GAP_START, gap_end
 from loadloom.operators.grid import with_timestamps
 from loadloom.operators.reshape import stack_panels
 from loadloom.plans.inputs import Inputs
@@ -43,7 +43,7 @@ def mask_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A test series per zone: every slot, with the masked ones blanked except in the zone's first month."""
     inputs = Inputs(spark, data_dir)
     hidden = masks.hidden_slots(inputs.planned_gaps(), inputs.bounds(), ZONE)
-    return with_timestamps(masks.mask_gaps(dense_grid(inputs.slots(), ZONE, LOAD), hidden, ZONE, LOAD))
+    return with_timestamps(masks.mask_gaps(inputs.grid(), hidden, ZONE, LOAD))
 
 
 def mask_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from loadloom.columns import COUNTRY, LOAD, WEATHER_MEASURES, ZONE
 from loadloom.functions.clock import slot_of
 from loadloom.operators.evaluation import forecast_values
 from loadloom.operators.gaps import GAP_LENGTH, GAP_START
-from loadloom.operators.grid import hourly_means, reading_bounds, slot_means, slot_presence
+from loadloom.operators.grid import dense_grid, hourly_means, reading_bounds, slot_means, slot_presence
 from loadloom.operators.ordered import OrderedRows
 from loadloom.operators.panel import filter_time_range
 from loadloom.operators.points import ordered_points
@@ -52,6 +52,10 @@ class Inputs:
         """Each zone's first and last slot."""
         return reading_bounds(self.readings(), ZONE)
 
+    def grid(self) -> DataFrame:
+        """Each zone's load in every quarter-hour from its first reading to its last."""
+        return dense_grid(self.slots(), self.bounds(), ZONE)
+
     def points(self) -> OrderedRows:
         """Each zone's load per exact reading time, in order."""
         return ordered_points(self.readings(), ZONE, LOAD)

@@ -17,6 +17,15 @@ LOCAL_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Files of a few megabytes still hold millions of readings: split them over all cores.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Most jobs begin with the same stages; keeping their generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Batch work wants throughput rather than short pauses, and many small sorts want small pages.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -Xms4g -Xmn2g -XX:MetaspaceSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
