@@ -6,16 +6,16 @@ run of slots in that span that have no row or no value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT
 from loadloom.functions.clock import slot_start
 from loadloom.functions.interpolation import Anchor, on_line
-from loadloom.functions.numeric import ColumnOrName, as_column, whole_div
+from loadloom.functions.numeric import ColumnOrName, as_column, quoted, whole_div
 from loadloom.operators.grid import expand, spread
-from loadloom.operators.ordered import OrderedRows, following, overall, position
-from loadloom.operators.tiles import Tiling
+from loadloom.operators.ordered import OrderedRows, position
+from loadloom.operators.tiles import TILE, Tiling
 
 GAP_START = "gap_start"
 GAP_LENGTH = "gap_length"
@@ -29,7 +29,7 @@ LONGEST_MIDDLE_GAP = 150
 def gap_band(length: ColumnOrName, shortest: int = SHORTEST_MIDDLE_GAP, longest: int = LONGEST_MIDDLE_GAP) -> Column:
     """``middle`` for lengths from ``shortest`` to ``longest``, else ``short`` or ``long``."""
     length = as_column(length)
-    return F.when(length < shortest, "short").when(length <= longest, "middle").otherwise("long")
+    return F.when(length < shortest, "short").when(length <= longest, "middle").when(length > longest, "long")
 
 
 def gap_end() -> Column:
@@ -42,49 +42,39 @@ def known_rows(df: DataFrame, value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull())
 
 
-def _run_edges(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The few rows that bound a tile or a run of known slots; ``continued`` if the next slot is known."""
-    tiling = Tiling()
-    tile = tiling.window(keys)
-    slot, known = F.col(SLOT), F.col(value).isNotNull()
-    known_at = F.when(known, slot)
-    continued = F.lead(known_at).over(tile).eqNullSafe(slot + 1)
-    inside_run = F.lag(known_at).over(tile).eqNullSafe(slot - 1) & continued
-    outermost = F.lag(slot).over(tile).isNull() | F.lead(slot).over(tile).isNull()
-    marked = tiling.cut(slots).select(
-        *keys, SLOT, value, continued.alias("continued"), ((known & ~inside_run) | outermost).alias("is_edge")
-    )
-    return marked.where("is_edge").drop("is_edge")
-
-
 def gap_runs(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per gap, found without building the missing slots.
 
-    Columns: the keys, ``gap_start``, ``gap_length``, the series' ``first_slot``, and ``value_before``
-    and ``value_after``, which are NULL for a gap at the start or end of its series.
+    Columns: the keys, ``gap_start``, ``gap_length``, and ``value_before`` and ``value_after``, which are
+    NULL for a gap at the start or end of its series. Each tile finds the gaps inside it. The others
+    follow from each tile's first and last row and first and last known row, which alone meet per series.
     """
-    slot, known, continued = F.col(SLOT), F.col(value).isNotNull(), F.col("continued")
-    edges = OrderedRows.by_slot(_run_edges(slots, keys, value), keys).annotate(
-        next_known=following(F.when(known, slot)),
-        value_after=following(F.col(value)),
-        first_slot=overall(F.min, slot),
-        last_slot=overall(F.max, slot),
-    )
-    opens_gap = F.when(known, ~continued).otherwise(slot == F.col("first_slot"))
-    start = F.when(known, slot + 1).otherwise(slot)
-    length = F.coalesce("next_known", F.col("last_slot") + 1) - start
-    return (
-        edges.rows()
-        .where(opens_gap & (length > 0))
-        .select(
-            *keys,
-            start.alias(GAP_START),
-            length.alias(GAP_LENGTH),
-            "first_slot",
-            F.col(value).alias("value_before"),
-            "value_after",
-        )
+    slot, known = F.col(SLOT), F.col(value).isNotNull()
+    next_known = F.expr("lead(_known_at) IGNORE NULLS")
+    next_value = F.expr(f"lead({quoted(value)}) IGNORE NULLS")
+
+    tile = Tiling().window(keys)
+    first_known = F.expr("lag(_known_at) IGNORE NULLS").over(tile).isNull()
+    outermost = F.lag(slot).over(tile).isNull() | F.lead(slot).over(tile).isNull()
+    marked = Tiling().cut(slots).withColumn("_known_at", F.when(known, slot)).withColumns(
+        {
+            "_next": next_known.over(tile),
+            "_after": next_value.over(tile),
+            "_border": outermost | (known & (first_known | next_known.over(tile).isNull())),
+        }
     )
+    edges = marked.where("_border OR _next > _known_at + 1").withColumn(TILE, F.when(~F.col("_border"), F.col(TILE)))
+
+    everything = tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = F.when(known, slot + 1).when(slot == F.min(slot).over(everything), slot)
+    stop = F.coalesce("_next", next_known.over(tile), F.max(slot).over(everything) + 1)
+    return edges.select(
+        *keys,
+        start.alias(GAP_START),
+        (stop - start).alias(GAP_LENGTH),
+        F.col(value).alias("value_before"),
+        F.coalesce("_after", next_value.over(tile)).alias("value_after"),
+    ).where(F.col(GAP_LENGTH) > 0)
 
 
 def gap_slots(gaps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,10 +105,10 @@ def unbroken_series(slots: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return known_rows(filled_grid(slots, keys, value, between_known), value).drop("imputed")
 
 
-def find_gaps(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def find_gaps(slots: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each series' gaps numbered from 1, with their bounds as times and as positions from 0."""
     gaps = OrderedRows.by_slot(gap_runs(slots, keys, value), keys, GAP_START).annotate(earlier_gaps=position())
-    return gaps.rows().select(
+    return gaps.rows().join(bounds, list(keys)).select(
         *keys,
         (F.col("earlier_gaps") + 1).alias("gap_id"),
         slot_start(GAP_START).alias("start_ts"),

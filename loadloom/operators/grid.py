@@ -50,12 +50,17 @@ def reading_bounds(readings: DataFrame, keys: Sequence[str], ts: str = TS) -> Da
     return readings.groupBy(*keys).agg(slot_of(F.min(ts)).alias("first_slot"), slot_of(F.max(ts)).alias("last_slot"))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Hash rows over all shuffle partitions, for small tables whose rows each cause much work.
 
     Adaptive execution sizes tasks by bytes and would give such a table to a single task.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return df.repartition(shuffle_partitions(df), *columns)
 
 
 def expand(df: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str = SLOT) -> DataFrame:

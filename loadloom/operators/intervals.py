@@ -5,29 +5,26 @@ An interval is a row with ``first`` and ``last`` slot, both inclusive.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.operators.ordered import OrderedRows, earlier_max, following, overall
+from loadloom.operators.tiles import TILE, Tiling
 
 
-def _in_order(intervals: DataFrame, keys: Sequence[str]) -> OrderedRows:
-    """The longest interval from each start, which covers all others from that start."""
-    return OrderedRows.by_slot(intervals.groupBy(*keys, "first").agg(F.max("last").alias("last")), keys, "first")
-
-
-def disjoint_pieces(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Intervals that cover the same slots as the given ones, each slot once."""
-    reached = _in_order(intervals, keys).annotate(reached=earlier_max(F.col("last"))).rows()
-    pieces = reached.select(*keys, F.greatest("first", F.col("reached") + 1).alias("first"), "last")
-    return pieces.where(F.col("first") <= F.col("last"))
+def _merge_within(intervals: DataFrame, group: Sequence[str], min_hole: int) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = intervals.withColumn("_opens", F.col("first") - reached > min_hole)
+    runs = marked.withColumn("_run", F.count_if("_opens").over(in_order)).groupBy(*group, "_run")
+    return runs.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], min_hole: int = 1) -> DataFrame:
-    """Merge intervals with fewer than ``min_hole`` slots between them; ``next_first`` starts the next result."""
-    last = F.col("last")
-    reached = _in_order(intervals, keys).annotate(reached=earlier_max(last), final=overall(F.max, last)).rows()
-    opens = F.col("reached").isNull() | (F.col("first") - F.col("reached") > min_hole)
-    openings = OrderedRows.by_slot(reached.where(opens).drop("last"), keys, "first")
-    closed = openings.annotate(last=following(F.col("reached")), next_first=following(F.col("first"))).rows()
-    return closed.select(*keys, "first", F.coalesce("last", "final").alias("last"), "next_first")
+    """Merge intervals with fewer than ``min_hole`` slots between them; ``next_first`` starts the next result.
+
+    Intervals merge within their tile first, so a series meets in one task only as the stretches that remain.
+    Many intervals with the same start should be reduced to the longest beforehand.
+    """
+    per_tile = _merge_within(intervals.withColumn(TILE, Tiling().tile_of("first")), [*keys, TILE], min_hole)
+    merged = _merge_within(per_tile, keys, min_hole)
+    return merged.withColumn("next_first", F.lead("first").over(Window.partitionBy(*keys).orderBy("first")))

@@ -13,7 +13,7 @@ from loadloom.functions.metrics import absolute_error
 from loadloom.operators.gaps import GAP_LENGTH, GAP_START, gap_end, known_rows
 from loadloom.operators.grid import expand, join_on_slots, spread
 from loadloom.operators.impute import fill_gap_slots
-from loadloom.operators.intervals import disjoint_pieces
+from loadloom.operators.intervals import merge_intervals
 from loadloom.operators.ordered import OrderedRows, earlier_max
 from loadloom.sources.scratch import materialize
 
@@ -36,8 +36,8 @@ def overlapping_gaps(planned: DataFrame, keys: Sequence[str], tie_break: str) ->
 
 def _covered(planned: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The disjoint intervals that planned gaps cover, with the bounds of their series if it exists."""
-    intervals = planned.select(*keys, F.col(GAP_START).alias("first"), gap_end().alias("last"))
-    return disjoint_pieces(intervals, keys).join(bounds, list(keys), "left")
+    longest = planned.groupBy(*keys, F.col(GAP_START).alias("first")).agg(F.max(gap_end()).alias("last"))
+    return merge_intervals(longest, keys).join(bounds, list(keys), "left")
 
 
 def _within_series(skipped: int) -> tuple[Column, Column]:

@@ -18,7 +18,7 @@ from loadloom.operators.tiles import Tiling
 from loadloom.sources.scratch import materialize
 
 BLOCK = "_block"
-LARGEST_BLOCK = 1_000_000
+LARGEST_BLOCK = 200_000
 
 
 class Running(NamedTuple):
@@ -35,6 +35,11 @@ class Running(NamedTuple):
     """The final column from ``within`` and ``across``."""
 
 
+def _in_equal_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Spark samples the range bounds, so the assignment is written down before anything relies on it."""
+    return materialize(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows that are unique by ``keys`` and ``order``, each assigned to a block of bounded size."""
@@ -50,24 +55,30 @@ class OrderedRows:
 
     @classmethod
     def by_range(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Blocks of equal size under any order and any skew, for the price of one more pass.
-
-        Spark samples the range bounds, so the assignment is written down before anything relies on it.
-        """
-        ranged = df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls._blocked(materialize(ranged), keys, order)
+        """Blocks of equal size under any order and any skew, for the price of one more pass."""
+        return cls._blocked(_in_equal_blocks(df, keys, order), keys, order)
 
     @classmethod
-    def by_time(cls, df: DataFrame, keys: Sequence[str], ts: str = TS, sized_on: DataFrame | None = None) -> Self:
-        """One block per day, unless some series has too many rows in a day; then blocks by range.
+    def by_time(
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        ts: str = TS,
+        sized_on: DataFrame | None = None,
+        largest_block: int = LARGEST_BLOCK,
+    ) -> Self:
+        """One block per day. Only the series with more than ``largest_block`` rows in some day are cut by range.
 
         ``sized_on`` is a table with at least the rows of ``df`` that is cheaper to count.
         """
         day = never_null(F.unix_date(F.to_date(ts)))
         rows_per_day = (df if sized_on is None else sized_on).groupBy(*keys, day).count()
-        if rows_per_day.where(F.col("count") > LARGEST_BLOCK).isEmpty():
-            return cls._blocked(df.withColumn(BLOCK, day), keys, [ts])
-        return cls.by_range(df, keys, [ts])
+        crowded = materialize(rows_per_day.where(F.col("count") > largest_block).select(*keys))
+        blocked = df.withColumn(BLOCK, day)
+        if not crowded.isEmpty():
+            ranged = _in_equal_blocks(df.join(crowded, list(keys), "left_semi"), keys, [ts])
+            blocked = blocked.join(crowded, list(keys), "left_anti").unionByName(ranged)
+        return cls._blocked(blocked, keys, [ts])
 
     @classmethod
     def _blocked(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:

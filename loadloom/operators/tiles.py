@@ -11,20 +11,15 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loadloom.columns import SLOT
 from loadloom.functions.numeric import never_null, whole_div
+from loadloom.operators.groups import extended_schema
 
 TILE = "_tile"
 SMALLEST_TILE = 16_384
 
 
-def extended_schema(df: DataFrame, columns: Sequence[str], added: str) -> StructType:
-    """The named columns of ``df`` followed by the columns declared in ``added``."""
-    return StructType([*(df.schema[name] for name in columns), *StructType.fromDDL(added)]).toNullable()
-
-
 @dataclass(frozen=True)
 class Tiling:
     """Tiles along an integer ``axis`` whose rows each see ``before`` steps back and ``after`` steps ahead."""

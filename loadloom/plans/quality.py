@@ -39,7 +39,8 @@ def series_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of quarter-hours without load, whether rows are absent or empty, with its bounds and length."""
-    return gaps.find_gaps(Inputs(spark, data_dir).presence(), ZONE, LOAD)
+    inputs = Inputs(spark, data_dir)
+    return gaps.find_gaps(inputs.presence(), inputs.bounds(), ZONE, LOAD)
 
 
 def gap_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is not a single file."""
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder does not exist."""
         if not self.exists():

@@ -27,9 +27,9 @@ class JobFolder:
         self.path = path or unused_path(spark, "job")
         log.info("Writing to %s", self.path)
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> StoredTable:
         """A Parquet table."""
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, sort_by)
 
     def csv_table(self, name: str) -> StoredTable:
         """Headered CSV files without an index column, read back under the schema they were written with."""

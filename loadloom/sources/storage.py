@@ -12,11 +12,9 @@ deleted: superseded folders are left to the storage's retention rules. A table h
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,32 +33,38 @@ CSV_OPTIONS = {
 Verifier = Callable[[DataFrame], None]
 
 _WHOLE, _PART = "whole", "part"
-_BATCH, _DELETED = "_batch", "_deleted"
+_BATCH = "_batch"
 
 
 class _Write(NamedTuple):
     batch: int
-    kind: str
     name: str
 
 
-def _same_values(columns: Sequence[str]) -> Column:
-    """Join condition between the aliases ``new`` and ``old`` under which NULL equals NULL."""
-    return reduce(and_, (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in columns))
-
-
 def without_rows(new: DataFrame, old: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``new`` that no row of ``old`` equals in the columns ``on``, NULLs included."""
-    return new.alias("new").join(old.alias("old"), _same_values(on), "left_anti")
+    same = " AND ".join(f"new.{name} <=> old.{name}" for name in map(quoted, on))
+    return new.alias("new").join(old.alias("old"), F.expr(same), "left_anti")
 
 
 class StoredTable:
-    """A table that is replaced as a whole or appended to in numbered batches."""
+    """A table that is replaced as a whole or appended to in numbered batches.
+
+    ``partition_by`` names the folders of each write, and ``sort_by`` the order of the rows within them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._markers = Folder(spark, f"{path}/_finished")
@@ -73,6 +77,10 @@ class StoredTable:
         """The number of the latest finished write, -1 before the first."""
         return max((write.batch for write in self._writes()), default=-1)
 
+    def locations(self) -> list[str]:
+        """The folders that hold the current rows. All others under the table's path are superseded or unfinished."""
+        return [self._location(write.name) for write in self._writes()]
+
     def read(self) -> DataFrame:
         """The current rows, with the column order and types they were written with."""
         writes = self._writes()
@@ -83,14 +91,13 @@ class StoredTable:
 
     def replace(self, df: DataFrame, verify: Verifier | None = None) -> DataFrame:
         """Make ``df`` the whole content, unless ``verify`` rejects the written rows, and return it as read back."""
-        self._write(df, self.last_batch() + 1, _WHOLE, verify)
-        return self.read()
+        return self._write(df, self.last_batch() + 1, _WHOLE, verify)
 
-    def append(self, df: DataFrame, batch: int | None = None) -> None:
-        """Add rows. Batch numbers rise; a number that was already stored is a replay and changes nothing."""
+    def append(self, df: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add rows and return them. Batch numbers rise; one that was already stored is a replay and adds nothing."""
         last = self.last_batch()
-        if batch is None or batch > last:
-            self._write(df, last + 1 if batch is None else batch, _PART)
+        batch = last + 1 if batch is None else batch
+        return self._write(df, batch, _PART) if batch > last else df
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table does not hold yet."""
@@ -108,29 +115,35 @@ class StoredTable:
             batch, kind, _ = name.split("-")
             if kind == _WHOLE:
                 writes.clear()
-            writes.append(_Write(int(batch), kind, name))
+            writes.append(_Write(int(batch), name))
         return writes
 
+    def _location(self, name: str) -> str:
+        return f"{self.path}/write={name}"
+
     def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(schema).options(basePath=self.path, **self._options)
-        return reader.load([f"{self.path}/write={name}" for name in names]).selectExpr(*map(quoted, schema.names))
+        return reader.load(list(map(self._location, names))).selectExpr(*map(quoted, schema.names))
 
-    def _write(self, df: DataFrame, batch: int, kind: str, verify: Verifier | None = None) -> None:
+    def _write(self, df: DataFrame, batch: int, kind: str, verify: Verifier | None = None) -> DataFrame:
         name = f"{batch:010d}-{kind}-{uuid.uuid4().hex}"
-        # Rebalancing gives small folders one file each and splits large ones over many tasks.
-        laid_out = df.hint("rebalance", *self._partition_by) if self._partition_by else df
-        writer = laid_out.write.format(self._format).options(**self._options).partitionBy(self._partition_by)
-        writer.save(f"{self.path}/write={name}")
+        if self._partition_by:
+            # Rebalancing gives small folders one file each and splits large ones over many tasks.
+            df = df.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self._sort_by)
+        df.write.format(self._format).options(**self._options).partitionBy(self._partition_by).save(self._location(name))
+        written = self._load([name], df.schema)
         if verify:
-            verify(self._load([name], df.schema))
+            verify(written)
         self._markers.publish_text(name, df.schema.json())
+        return written
 
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
     A batch writes only the rows it changes, whatever the size of the table; readers take each key's
-    row with the greatest ``newest_by`` columns, and among those the one from the latest batch.
+    row with the greatest ``newest_by`` columns, and among those the one from the latest batch. Where a
+    batch brings several such rows for a key, they replace the key's earlier rows together.
     ``compact`` now and then keeps the number of batches small.
     """
 
@@ -150,32 +163,21 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal a row of ``matching``, whose columns are key columns."""
         changes = self._changes.read()
-        columns = changes.drop(_BATCH, _DELETED).columns
+        columns = changes.drop(_BATCH).columns
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi")
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc_nulls_last, self._newest_by))
-        ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where((F.col("_age") == 1) & ~F.col(_DELETED)).select(columns)
+        return changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").select(columns)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace ``rows``, which are unique by key and ``newest_by``. Replaying a batch changes nothing."""
+        """Insert ``rows`` or replace those with their keys. Replaying a batch changes nothing."""
         batch = self.last_batch() + 1 if batch is None else batch
         self._changes.append(self._stamped(rows, batch), batch)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` the only rows of ``groups``, writing just the differences."""
-        if not self.exists():
-            self.upsert(rows, batch)
-            return
-        old = self.read(matching=groups)
-        changed = self._stamped(without_rows(rows, old, rows.columns), batch)
-        withdrawn = self._stamped(without_rows(old, rows, self.keys), batch, deleted=True)
-        self._changes.append(changed.unionByName(withdrawn), batch)
-
     def compact(self) -> None:
         """Rewrite the table with only its current rows."""
         self._changes.compact(self._stamped(self.read(), self.last_batch()))
 
     @staticmethod
-    def _stamped(rows: DataFrame, batch: int, deleted: bool = False) -> DataFrame:
-        return rows.withColumns({_BATCH: F.lit(batch).cast("long"), _DELETED: F.lit(deleted)})
+    def _stamped(rows: DataFrame, batch: int) -> DataFrame:
+        return rows.withColumn(_BATCH, F.lit(batch).cast("long"))

@@ -1,6 +1,6 @@
 """Tables kept current as data arrives.
 
 No reading is ever too late, so a watermark could never release state. The jobs therefore keep their
-state in stored tables: each batch looks up only the months it touches, recomputes only the keys it
+state in stored tables: each batch looks up only the days it touches, recomputes only the keys it
 touches and upserts those. Memory does not grow with the history, and replaying a batch changes nothing.
 """

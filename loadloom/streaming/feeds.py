@@ -1,66 +1,53 @@
-"""Feeds as file streams, and replaying a stored history through them."""
+"""The tables of a data folder as file streams.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from loadloom.functions.clock import utc_literal
-from loadloom.sources.storage import CSV_OPTIONS
-from loadloom.sources.tables import SCHEMAS, clean_rows
-
-REPLAY_BATCHES = 3
+A feed that is a folder is read where it lies, and files that land there later continue the stream.
+A file stream cannot divide a file, so a history archived in one piece is first split, once, by arrival.
+"""
 
+import math
 
-@dataclass(frozen=True)
-class Landing:
-    """A folder in which the Parquet files of one long feed arrive."""
-
-    spark: SparkSession
-    path: str
-    table: str
-
-    def stream(self) -> DataFrame:
-        """The feed's rows as they land, with NULL as the only missing value."""
-        return clean_rows(self.spark.readStream.schema(SCHEMAS[self.table]).parquet(self.path))
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Let more rows land."""
-        rows.write.mode("append").parquet(self.path)
+from loadloom.columns import TS
+from loadloom.functions.clock import parse_utc
+from loadloom.sources.files import Folder
+from loadloom.sources.job_folder import JobFolder
+from loadloom.sources.storage import CSV_OPTIONS, StoredTable
+from loadloom.sources.tables import SCHEMAS, clean_rows, read_table
+from loadloom.sources.wide_files import read_wide, wide_schema
 
+# A backlog is worked off in at least this many batches, so that a stop never loses all progress.
+FEWEST_BATCHES = 3
+MOST_FILES_PER_BATCH = 4000
 
-@dataclass(frozen=True)
-class WideLanding:
-    """A folder in which headered wide CSV files arrive."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+def _split_archive(rows: DataFrame, arrival: Column, pieces: StoredTable) -> str:
+    if not pieces.exists():
+        files = FEWEST_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
+        pieces.replace(rows.repartitionByRange(files, arrival))
+    return pieces.locations()[0]
 
-    def stream(self) -> DataFrame:
-        """The lines as they land. A file with another header stops the stream."""
-        return self.spark.readStream.schema(self.schema).options(multiLine=True, **CSV_OPTIONS).csv(self.path)
 
-    def deliver(self, lines: DataFrame) -> None:
-        """Let more lines land."""
-        lines.write.mode("append").options(**CSV_OPTIONS).csv(self.path)
+def _in_batches(backlog: DataFrame) -> DataStreamReader:
+    files = min(math.ceil(len(backlog.inputFiles()) / FEWEST_BATCHES), MOST_FILES_PER_BATCH)
+    return backlog.sparkSession.readStream.schema(backlog.schema).option("maxFilesPerTrigger", max(files, 1))
 
 
-def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Resume from ``checkpoint``, hand whatever has landed since to ``apply``, and stop."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+def feed_stream(folder: JobFolder, data_dir: str, name: str, arrival: str = "received_at") -> DataFrame:
+    """The rows of a long feed, with NULL as the only missing value."""
+    spark, path = folder.spark, f"{data_dir}/{name}.parquet"
+    if not Folder(spark, path).is_folder():
+        path = _split_archive(read_table(spark, data_dir, name), F.col(arrival), folder.table(f"landing/{name}"))
+    return clean_rows(_in_batches(spark.read.schema(SCHEMAS[name]).parquet(path)).parquet(path))
 
 
-def in_arrival_order(df: DataFrame, arrival: Column, batches: int = REPLAY_BATCHES) -> Sequence[DataFrame]:
-    """Cut a history into batches of about equal size by a timestamp. Rows without one come last."""
-    shares = [index / batches for index in range(1, batches)]
-    cuts = shares and df.select(F.percentile_approx(arrival, shares, 100)).first()[0]
-    parts, rest = [], df
-    for index in range(len(shares)):
-        due = arrival <= utc_literal(cuts[index]) if cuts else F.lit(False)
-        parts.append(rest.where(due))
-        rest = df.where(~due | arrival.isNull())
-    return [*parts, rest]
+def wide_stream(folder: JobFolder, data_dir: str, name: str) -> DataFrame:
+    """The lines of headered wide CSV files. A file with another header stops the stream."""
+    spark, path = folder.spark, f"{data_dir}/{name}.csv"
+    lines = read_wide(spark, data_dir, name)
+    if not Folder(spark, path).is_folder():
+        path = _split_archive(lines, parse_utc(TS), folder.csv_table(f"landing/{name}"))
+    backlog = spark.read.schema(wide_schema(lines.columns)).csv(path)
+    return _in_batches(backlog).options(multiLine=True, **CSV_OPTIONS).csv(path)

@@ -1,56 +1,64 @@
 """Stored tables that scheduled batch runs keep current, without a running stream."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.columns import DAY, LOAD, TS, ZONE
-from loadloom.functions.clock import SLOTS_PER_DAY, slot_date, utc_literal
-from loadloom.operators.grid import slot_means
+from loadloom.functions.clock import SLOTS_PER_DAY, slot_of, utc_literal
 from loadloom.operators.points import point_means
 from loadloom.plans.inputs import Inputs
 from loadloom.sources.job_folder import JobFolder
-from loadloom.streaming.feeds import REPLAY_BATCHES, in_arrival_order
-from loadloom.streaming.ledger import Ledger, within_touched
+from loadloom.streaming.feeds import FEWEST_BATCHES
+from loadloom.streaming.ledger import Ledger
+
+
+def in_arrival_order(rows: DataFrame, arrival: str, batches: int) -> Iterator[DataFrame]:
+    """Cut rows into up to ``batches`` of about equal size by a timestamp. No rows give one empty batch."""
+    shares = [index / batches for index in range(1, batches)]
+    cuts = shares and rows.select(F.percentile_approx(arrival, shares, 100)).first()[0]
+    for after, until in pairwise([None, *sorted(set(cuts or ())), None]):
+        batch = rows if after is None else rows.where(F.col(arrival) > utc_literal(after))
+        yield batch if until is None else batch.where(F.col(arrival) <= utc_literal(until))
 
 
 class CorrectedLoads:
-    """One load per zone and time, with later restatements merged in."""
+    """One load per zone and time, with the ``action`` that made it and the winning restatement, if any."""
 
     def __init__(self, folder: JobFolder):
-        self._table = folder.keyed_table("loads", [*ZONE, TS])
+        self.table = folder.keyed_table("loads", [*ZONE, TS])
 
     def start_from(self, readings: DataFrame) -> None:
         """Store the uncorrected loads, unless the table is already there."""
-        if not self._table.exists():
+        if not self.table.exists():
             untouched = {
                 "action": F.lit("kept"),
                 "correction_id": F.lit(None).cast("long"),
                 "issued_at": F.lit(None).cast("timestamp_ntz"),
             }
-            self._table.upsert(point_means(readings, ZONE, LOAD).withColumns(untouched))
+            self.table.upsert(point_means(readings, ZONE, LOAD).withColumns(untouched))
 
     def apply(self, corrections: DataFrame) -> None:
         """Merge a batch. The latest ``issued_at`` wins, then the greatest id, so order and repeats do not matter."""
-        keys = self._table.keys
+        keys = self.table.keys
         newest = corrections.groupBy(*keys).agg(F.max(F.struct("issued_at", "correction_id", LOAD)).alias("new"))
-        merged = newest.join(self._table.read(matching=corrections.select(*keys).distinct()), keys, "left")
+        merged = newest.join(self.table.read(matching=corrections.select(*keys).distinct()), keys, "left")
         is_newer = F.col("issued_at").isNull() | (
             F.struct("new.issued_at", "new.correction_id") > F.struct("issued_at", "correction_id")
         )
         action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted").alias("action")
-        self._table.upsert(merged.where(is_newer).select(*keys, f"new.{LOAD}", action, "new.correction_id", "new.issued_at"))
-
-    def read(self) -> DataFrame:
-        """The loads with the ``action`` that made them and the winning correction."""
-        return self._table.read()
+        changed = merged.where(is_newer).select(*keys, f"new.{LOAD}", action, "new.correction_id", "new.issued_at")
+        self.table.upsert(changed)
 
 
 class DailyStats:
     """Load statistics per zone and day, recomputed for just the days that new, late or repeated readings touch."""
 
     def __init__(self, folder: JobFolder):
-        self._readings = Ledger(folder, "readings")
-        self._table = folder.keyed_table("daily_stats", [*ZONE, DAY])
+        self.table = folder.keyed_table("daily_stats", [*ZONE, DAY])
+        self.ledger = Ledger(folder, "readings")
         self._progress = folder.table("progress")
 
     def pending(self, readings: DataFrame) -> DataFrame:
@@ -59,37 +67,37 @@ class DailyStats:
         return readings if done is None else readings.where(F.col("received_at") > utc_literal(done))
 
     def apply(self, readings: DataFrame) -> None:
-        """Take in the next batch. Progress is noted last, and a batch redone after a stop counts once all the same."""
-        self._readings.record(readings)
-        affected = within_touched(self._readings.months_of(readings), readings, ZONE, SLOTS_PER_DAY)
-        loads = slot_means(affected, ZONE, LOAD).groupBy(*ZONE, slot_date().alias(DAY)).agg(
-            F.count(LOAD).alias("known_slots"), F.avg(LOAD).alias("mean_load"), F.stddev_samp(LOAD).alias("std_load")
+        """Take in the next batch. Progress is noted last, so a batch that was stopped halfway is redone."""
+        affected = self.ledger.revise(readings, None, ZONE, SLOTS_PER_DAY)
+        latest = F.max("received_at").alias("received_at")
+        pairs = affected.groupBy(*ZONE, DAY, TS, LOAD).agg(latest)
+        slots = pairs.groupBy(*ZONE, DAY, slot_of()).agg(F.avg(LOAD).alias(LOAD), latest)
+        days = slots.groupBy(*ZONE, DAY).agg(
+            F.count(LOAD).alias("known_slots"),
+            F.avg(LOAD).alias("mean_load"),
+            F.stddev_samp(LOAD).alias("std_load"),
+            F.max("received_at").alias("last_received_at"),
         )
-        deliveries = affected.groupBy(*ZONE, F.to_date(TS).alias(DAY)).agg(F.max("received_at").alias("last_received_at"))
-        self._table.upsert(loads.join(deliveries, [*ZONE, DAY]))
+        self.table.upsert(days)
         self._progress.append(readings.select(F.max("received_at").alias("received_until")))
 
-    def read(self) -> DataFrame:
-        """One row per zone and day that has any reading."""
-        return self._table.read()
-
 
 def upsert_load_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = FEWEST_BATCHES
 ) -> DataFrame:
     """Store the loads, then merge the corrections into them batch by batch: known times updated, new ones inserted."""
     inputs, loads = Inputs(spark, data_dir), CorrectedLoads(JobFolder(spark, output_dir))
     loads.start_from(inputs.readings())
-    for batch in in_arrival_order(inputs.table("load_corrections"), F.col("issued_at"), batches):
+    for batch in in_arrival_order(inputs.table("load_corrections"), "issued_at", batches):
         loads.apply(batch)
-    return loads.read()
+    return loads.table.read()
 
 
 def refresh_daily_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = FEWEST_BATCHES
 ) -> DataFrame:
     """Bring the stored daily statistics up to date with the readings received since the last run."""
     stats = DailyStats(JobFolder(spark, output_dir))
-    for batch in in_arrival_order(stats.pending(Inputs(spark, data_dir).readings()), F.col("received_at"), batches):
+    for batch in in_arrival_order(stats.pending(Inputs(spark, data_dir).readings()), "received_at", batches):
         stats.apply(batch)
-    return stats.read()
+    return stats.table.read()

@@ -1,21 +1,20 @@
-"""The rows that a feed has delivered so far, in folders by the month they describe."""
+"""The rows that a feed has delivered so far, stored by the day they describe."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.columns import TS
+from loadloom.columns import DAY, TS
 from loadloom.functions.clock import floor_slot, slot_of
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.storage import without_rows
 
-_MONTH = "year_month"
+_MONTH = "month_start"
 
 
-def _month() -> Column:
-    day = F.to_date(TS)
-    return F.year(day) * 100 + F.month(day)
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({DAY: F.to_date(TS), _MONTH: F.trunc(F.to_date(TS), "month")})
 
 
 def within_touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
@@ -26,26 +25,35 @@ def within_touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str], step:
 
 
 class Ledger:
-    """An append-only table that can be read back for just the months of a batch."""
+    """An append-only table with a ``day`` column. Folders by month and rows sorted by day let scans skip the rest."""
 
     def __init__(self, folder: JobFolder, name: str):
-        self._table = folder.table(name, partition_by=[_MONTH])
+        self._table = folder.table(name, partition_by=[_MONTH], sort_by=[DAY])
 
-    def record(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Append rows as they are; readers remove repeats."""
-        self._table.append(rows.withColumn(_MONTH, _month()), batch_id)
+    def record(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Append rows as they are, repeats included, and return them."""
+        return self._table.append(_dated(rows), batch_id).drop(_MONTH)
 
     def record_new(self, rows: DataFrame, batch_id: int) -> None:
         """Append the distinct rows that no earlier batch has brought."""
         fresh = rows.distinct()
         if self._table.exists():
-            fresh = without_rows(fresh, self.months_of(rows), rows.columns)
+            fresh = without_rows(fresh, self.on_days_of(rows), rows.columns)
         self.record(fresh, batch_id)
 
-    def months_of(self, batch: DataFrame) -> DataFrame:
-        """Everything recorded for the months that ``batch`` has rows in."""
-        months = [month for (month,) in batch.select(_month()).distinct().collect()]
-        return self._table.read().where(F.col(_MONTH).isin(months)).drop(_MONTH)
+    def on_days_of(self, batch: DataFrame) -> DataFrame:
+        """Everything recorded for the dates that ``batch`` has rows on. Only that list of dates reaches the client."""
+        touched = _dated(batch).select(DAY, _MONTH).distinct().collect()
+        rows = self._table.read()
+        for name in (_MONTH, DAY):
+            dates = ", ".join(sorted({f"DATE '{row[name]}'" for row in touched}))
+            rows = rows.where(f"{name} IN ({dates or 'NULL'})")
+        return rows.drop(_MONTH)
+
+    def revise(self, rows: DataFrame, batch_id: int | None, keys: Sequence[str], step: int) -> DataFrame:
+        """Record a batch and return all rows, old and new, of the series' hours or days that it touches."""
+        batch = self.record(rows, batch_id)
+        return within_touched(self.on_days_of(batch), batch, keys, step)
 
     def read(self) -> DataFrame:
         """Everything recorded."""

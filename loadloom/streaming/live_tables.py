@@ -1,7 +1,10 @@
-"""Stored tables that follow a feed. Each has ``apply(batch, batch_id)`` for ``foreachBatch``, and ``read()``."""
+"""Stored tables that follow a stream."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loadloom.columns import DAY, LOAD, SLOT, TS, WEATHER_MEASURES, ZONE
 from loadloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_HOUR, floor_slot, slot_date, slot_of, slot_start
@@ -12,150 +15,146 @@ from loadloom.operators.intervals import merge_intervals
 from loadloom.operators.reshape import stack_panels
 from loadloom.plans.deliveries import country_loads
 from loadloom.sources.job_folder import JobFolder
+from loadloom.sources.storage import KeyedTable
 from loadloom.sources.wide_files import bad_lines
 from loadloom.streaming.ledger import Ledger, within_touched
 
 READING = (*ZONE, TS, LOAD)
 
 
-class CountryLoads:
-    """The long table of country loads from wide files. A row is appended once, however often it is delivered."""
+class LiveTable(ABC):
+    """A stored ``table`` that any stream of the right columns can keep current. It owns its folder's checkpoint."""
+
+    def __init__(self, folder: JobFolder, table: KeyedTable | Ledger):
+        self.table = table
+        self._checkpoint = f"{folder.path}/checkpoint"
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch. Taking in the same one again, wholly or after a stop halfway, changes nothing more."""
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self.table.read()
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that resumes from the checkpoint, ready for a trigger and ``start()``."""
+        return stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", self._checkpoint)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in whatever has arrived since the last run, stop, and return the table."""
+        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        return self.read()
+
+
+class CountryLoads(LiveTable):
+    """The long table of country loads from wide lines. A row is appended once, however often it is delivered."""
 
     def __init__(self, folder: JobFolder):
-        self._loads = Ledger(folder, "country_loads")
+        super().__init__(folder, Ledger(folder, "country_loads"))
         self._quarantine = folder.table("quarantine/load_wide")
 
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Take in a batch of wide lines."""
-        lines.persist()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            self._quarantine.append(bad_lines(lines), batch_id)
-            self._loads.record_new(country_loads(lines).withColumn(DAY, F.to_date(TS)), batch_id)
+            self._quarantine.append(bad_lines(batch), batch_id)
+            self.table.record_new(country_loads(batch), batch_id)
         finally:
-            lines.unpersist()
-
-    def read(self) -> DataFrame:
-        """All loads so far."""
-        return self._loads.read()
+            batch.unpersist()
 
 
-class LatestReadings:
+class LatestReadings(LiveTable):
     """The latest delivery of every reading. Among deliveries at the same moment the greatest load wins."""
 
     def __init__(self, folder: JobFolder):
-        self._table = folder.keyed_table("latest_readings", [*ZONE, TS], newest_by=["received_at", LOAD])
+        super().__init__(folder, folder.keyed_table("latest_readings", [*ZONE, TS], newest_by=["received_at", LOAD]))
 
-    def apply(self, readings: DataFrame, batch_id: int) -> None:
-        """Take in a batch of readings. An older delivery never replaces a newer one."""
-        per_moment = readings.groupBy(*ZONE, TS, "received_at").agg(F.max(LOAD).alias(LOAD))
-        self._table.upsert(per_moment.select(readings.columns), batch_id)
-
-    def read(self) -> DataFrame:
-        """One row per zone and exact time."""
-        return self._table.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        per_moment = batch.groupBy(*ZONE, TS, "received_at").agg(F.max(LOAD).alias(LOAD))
+        self.table.upsert(per_moment.select(*READING, "received_at"), batch_id)
 
 
-class HourlyLoad:
+class HourlyLoad(LiveTable):
     """Each zone's mean load per hour, revised whenever a reading of that hour arrives."""
 
     def __init__(self, folder: JobFolder):
-        self._readings = Ledger(folder, "readings")
-        self._table = folder.keyed_table("hourly_load", [*ZONE, "hour_ts"])
-
-    def apply(self, readings: DataFrame, batch_id: int) -> None:
-        """Take in a batch of readings."""
-        self._readings.record(readings.select(*READING), batch_id)
-        affected = within_touched(self._readings.months_of(readings), readings, ZONE, SLOTS_PER_HOUR)
-        hours = slot_means(affected, ZONE, LOAD).groupBy(*ZONE, floor_slot(SLOT, SLOTS_PER_HOUR).alias(SLOT))
-        means = hours.agg(F.count(LOAD).cast("int").alias("known_slots"), F.avg(LOAD).alias(LOAD))
-        self._table.upsert(with_timestamps(means, "hour_ts"), batch_id)
+        super().__init__(folder, folder.keyed_table("hourly_load", [*ZONE, "hour_ts"]))
+        self.ledger = Ledger(folder, "readings")
 
-    def read(self) -> DataFrame:
-        """One row per zone and hour that has any reading."""
-        return self._table.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        readings = self.ledger.revise(batch.select(*READING), batch_id, ZONE, SLOTS_PER_HOUR)
+        hours = slot_means(readings, ZONE, LOAD).groupBy(*ZONE, floor_slot(SLOT, SLOTS_PER_HOUR).alias(SLOT))
+        means = hours.agg(F.count(LOAD).cast("int").alias("known_slots"), F.avg(LOAD).alias(LOAD))
+        self.table.upsert(with_timestamps(means, "hour_ts"), batch_id)
 
 
-class GapAlerts:
+class GapAlerts(LiveTable):
     """The outages that are too long to interpolate. Late readings split, shorten or withdraw them.
 
-    The only state is each zone's covered stretches, one row per alert plus one, so a batch never
-    rereads old readings.
+    The table holds each zone's covered stretches, each with the alert that follows it. That is all
+    the state there is, so a batch never rereads old readings.
     """
 
     def __init__(self, folder: JobFolder, shortest: int = SHORTEST_MIDDLE_GAP):
+        super().__init__(folder, folder.keyed_table("gap_alerts", ZONE))
         self._shortest = shortest
-        self._covered = folder.keyed_table("covered_stretches", [*ZONE, "first"])
-        self._alerts = folder.keyed_table("gap_alerts", [*ZONE, "gap_start"])
 
-    def apply(self, readings: DataFrame, batch_id: int) -> None:
-        """Take in a batch of readings."""
-        known = known_rows(readings, LOAD).withColumn(SLOT, slot_of())
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        known = known_rows(batch, LOAD).withColumn(SLOT, slot_of())
         # No alert fits inside so few slots, so each such piece counts as covered from end to end.
         pieces = known.groupBy(*ZONE, floor_slot(SLOT, self._shortest))
         covered = pieces.agg(F.min(SLOT).alias("first"), F.max(SLOT).alias("last")).select(*ZONE, "first", "last")
-        zones = known.select(*ZONE).distinct()
-        if self._covered.exists():
-            covered = covered.unionByName(self._covered.read(matching=zones).select(covered.columns))
-        self._covered.replace_groups(zones, merge_intervals(covered, ZONE, self._shortest), batch_id)
+        if self.table.exists():
+            earlier = self.table.read(matching=known.select(*ZONE).distinct())
+            covered = covered.unionByName(earlier.select(covered.columns))
 
         length = F.col("next_first") - F.col("last") - 1
-        alerts = known_rows(self._covered.read(matching=zones), "next_first").select(
-            *ZONE,
-            slot_start(F.col("last") + 1).alias("gap_start"),
-            slot_start(F.col("next_first") - 1).alias("gap_end"),
-            length.alias("length"),
-            gap_band(length, self._shortest).alias("band"),
-        )
-        self._alerts.replace_groups(zones, alerts, batch_id)
+        alert = {
+            "gap_start": slot_start(F.col("last") + 1),
+            "gap_end": slot_start(F.col("next_first") - 1),
+            "length": length,
+            "band": gap_band(length, self._shortest),
+        }
+        self.table.upsert(merge_intervals(covered, ZONE, self._shortest).withColumns(alert), batch_id)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        return self._alerts.read()
+        return known_rows(self.table.read(), "next_first").drop("first", "last", "next_first")
 
 
-class LoadWithWeather:
-    """Every distinct reading with the weather of its hour, whichever of the two feeds delivers first."""
+class LoadWithWeather(LiveTable):
+    """Every distinct reading with the weather of its hour, which is NULL until the weather feed delivers it."""
 
     def __init__(self, folder: JobFolder):
-        self._readings, self._weather = Ledger(folder, "readings"), Ledger(folder, "weather")
-        self._table = folder.keyed_table("load_with_weather", READING)
+        super().__init__(folder, folder.keyed_table("load_with_weather", READING))
+        self.ledger = Ledger(folder, "feeds")
 
     @staticmethod
     def combine(load: DataFrame, weather: DataFrame) -> DataFrame:
-        """Both feeds as the one stream that :meth:`apply` takes, so that one checkpoint covers them."""
-        return stack_panels({"load": load, "weather": weather}, label="feed")
-
-    def apply(self, both: DataFrame, batch_id: int) -> None:
-        """Take in a batch of either feed or both, and rejoin the hours that it touches."""
-        self._readings.record(both.where(F.col("feed") == "load").select(*READING), batch_id)
-        self._weather.record(both.where(F.col("feed") == "weather").select(*ZONE, TS, *WEATHER_MEASURES), batch_id)
-        readings, weather = (
-            within_touched(ledger.months_of(both), both, ZONE, SLOTS_PER_HOUR) for ledger in (self._readings, self._weather)
-        )
-        by_hour = readings.distinct().withColumn(SLOT, floor_slot(slot_of(), SLOTS_PER_HOUR))
-        self._table.upsert(join_on_slots(by_hour, hourly_means(weather, ZONE, WEATHER_MEASURES), ZONE).drop(SLOT), batch_id)
+        """Both feeds as the one stream that this table follows, so that one checkpoint covers them."""
+        return stack_panels({"load": load.select(*READING), "weather": weather}, label="feed")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.ledger.revise(batch, batch_id, ZONE, SLOTS_PER_HOUR)
+        readings = rows.where("feed = 'load'").select(*READING).distinct()
+        weather = hourly_means(rows.where("feed = 'weather'"), ZONE, WEATHER_MEASURES)
+        by_hour = readings.withColumn(SLOT, floor_slot(slot_of(), SLOTS_PER_HOUR))
+        self.table.upsert(join_on_slots(by_hour, weather, ZONE).drop(SLOT), batch_id)
 
-    def read(self) -> DataFrame:
-        """One row per distinct reading; its weather is NULL until some arrives."""
-        return self._table.read()
 
+class DailyForecastError(LiveTable):
+    """Each zone's daily error against ``predictions``, a stored slot table of the forecasts in force.
 
-class DailyForecastError:
-    """Each zone's daily error against ``predictions``, a stored slot table of the forecasts in force."""
+    Readings on days without a forecast are not kept.
+    """
 
     def __init__(self, folder: JobFolder, predictions: DataFrame):
+        super().__init__(folder, folder.keyed_table("forecast_error", [*ZONE, DAY]))
+        self.ledger = Ledger(folder, "readings")
         self._predictions = predictions
-        self._readings = Ledger(folder, "readings")
-        self._table = folder.keyed_table("forecast_error", [*ZONE, DAY])
 
-    def apply(self, readings: DataFrame, batch_id: int) -> None:
-        """Take in a batch of readings. Those on days without a forecast are not kept."""
-        relevant = within_touched(readings.select(*READING), with_timestamps(self._predictions), ZONE, SLOTS_PER_DAY)
-        self._readings.record(relevant, batch_id)
-        affected = within_touched(self._readings.months_of(readings), readings, ZONE, SLOTS_PER_DAY)
-        paired = join_on_slots(known_rows(slot_means(affected, ZONE, LOAD), LOAD), self._predictions, ZONE, "inner")
-        self._table.upsert(forecast_metrics(paired.withColumn(DAY, slot_date()), [*ZONE, DAY], LOAD, FORECAST), batch_id)
-
-    def read(self) -> DataFrame:
-        """One row per zone and day with a scored quarter-hour."""
-        return self._table.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        relevant = within_touched(batch.select(*READING), with_timestamps(self._predictions), ZONE, SLOTS_PER_DAY)
+        actuals = known_rows(slot_means(self.ledger.revise(relevant, batch_id, ZONE, SLOTS_PER_DAY), ZONE, LOAD), LOAD)
+        paired = join_on_slots(actuals, self._predictions, ZONE, "inner").withColumn(DAY, slot_date())
+        self.table.upsert(forecast_metrics(paired, [*ZONE, DAY], LOAD, FORECAST), batch_id)
