@@ -144,7 +144,8 @@ def compare_methods(
     path = F.col("path")
     windows = (
         packed.withColumn(GAP_LENGTH, F.explode(F.lit(list(sizes))))
-        .withColumns({"_first": path[0], "_last_hidden": path[size], "_after": path[size + 1], "_beyond": path[size + 2]})
+        .withColumns({"_first": path[0], "_last_hidden": path[size]})
+        .withColumns({"_after": path[size + 1], "_beyond": path[size + 2]})
         .select("*", F.inline(F.slice(path, 1, size + _OUTER_SLOTS)))
     )
     before, after, beyond = (F.col(name)[value] for name in ("_first", "_after", "_beyond"))
@@ -167,4 +168,5 @@ def summarize_trials(trials: DataFrame, size: str) -> DataFrame:
         round_to(F.avg("mae"), 3).alias("mae_mean"),
         round_to(F.stddev_samp("mae"), 3).alias("mae_std"),
     )
-    return summary.withColumn("method_rank", F.row_number().over(Window.partitionBy(size).orderBy("mae_mean", "method")))
+    best_first = Window.partitionBy(size).orderBy("mae_mean", "method")
+    return summary.withColumn("method_rank", F.row_number().over(best_first))

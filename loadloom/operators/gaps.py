@@ -92,7 +92,7 @@ def line_through_gap() -> Column:
 
 
 def filled_grid(slots: DataFrame, keys: Sequence[str], value: str, fill: Column | None = None) -> DataFrame:
-    """A dense grid with ``imputed`` slots filled by ``fill``, an expression on :func:`gap_slots`; by default the line."""
+    """A dense grid whose ``imputed`` slots hold ``fill``, an expression on :func:`gap_slots`, or else the line."""
     fill = line_through_gap() if fill is None else fill
     missing = gap_slots(gap_runs(slots, keys, value), keys)
     observed = known_rows(slots, value).select(*keys, SLOT, value, F.lit(False).alias("imputed"))

@@ -10,6 +10,7 @@ from loadloom.functions.clock import SLOTS_PER_HOUR, floor_slot, slot_of, slot_s
 from loadloom.functions.interpolation import Anchor, on_line
 from loadloom.functions.numeric import ColumnOrName, as_column, quoted
 from loadloom.operators.ordered import OrderedRows, following, previous
+from loadloom.session import shuffle_partitions
 
 _LONGEST_SEQUENCE = 4096
 
@@ -26,7 +27,8 @@ def slot_means(readings: DataFrame, keys: Sequence[str], value: str, ts: str = T
     millions of times per slot lands in one task.
     """
     pairs = readings.select(*keys, ts, value).distinct()
-    return pairs.groupBy(*keys, slot_of(ts).alias(SLOT)).agg(F.avg(value).alias(value), F.count(value).alias("readings"))
+    slots = pairs.groupBy(*keys, slot_of(ts).alias(SLOT))
+    return slots.agg(F.avg(value).alias(value), F.count(value).alias("readings"))
 
 
 def slot_presence(readings: DataFrame, keys: Sequence[str], value: str, ts: str = TS) -> DataFrame:
@@ -50,17 +52,12 @@ def reading_bounds(readings: DataFrame, keys: Sequence[str], ts: str = TS) -> Da
     return readings.groupBy(*keys).agg(slot_of(F.min(ts)).alias("first_slot"), slot_of(F.max(ts)).alias("last_slot"))
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of tasks that the session is sized for."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Hash rows over all shuffle partitions, for small tables whose rows each cause much work.
 
     Adaptive execution sizes tasks by bytes and would give such a table to a single task.
     """
-    return df.repartition(shuffle_partitions(df), *columns)
+    return df.repartition(shuffle_partitions(df.sparkSession), *columns)
 
 
 def expand(df: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str = SLOT) -> DataFrame:
@@ -118,7 +115,9 @@ def downsample(
     )
 
 
-def upsample(coarse: DataFrame, keys: Sequence[str], interpolate: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def upsample(
+    coarse: DataFrame, keys: Sequence[str], interpolate: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
     """A dense slot table from each series' first row to its last.
 
     Each column of ``interpolate`` is linear in time between its own known values, NULL before the

@@ -31,7 +31,8 @@ def overlapping_gaps(planned: DataFrame, keys: Sequence[str], tie_break: str) ->
     ordered = OrderedRows.by_range(planned, keys, [GAP_START, tie_break])
     collides = F.coalesce(start <= earlier_stop, F.lit(False))
     shared = F.when(collides, F.least(stop, earlier_stop) - start).otherwise(0)
-    return ordered.annotate(earlier_stop=earlier_max(stop)).rows().withColumns({"collides": collides, "shared_slots": shared})
+    compared = ordered.annotate(earlier_stop=earlier_max(stop)).rows()
+    return compared.withColumns({"collides": collides, "shared_slots": shared})
 
 
 def _covered(planned: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +47,9 @@ def _within_series(skipped: int) -> tuple[Column, Column]:
     return first, F.least("last", "last_slot")
 
 
-def hidden_slots(planned: DataFrame, bounds: DataFrame, keys: Sequence[str], protect: int = PROTECTED_SLOTS) -> DataFrame:
+def hidden_slots(
+    planned: DataFrame, bounds: DataFrame, keys: Sequence[str], protect: int = PROTECTED_SLOTS
+) -> DataFrame:
     """The slots that some planned gap hides, each once.
 
     Overlaps are removed and intervals cut to ``bounds`` before any slot is listed, so the result

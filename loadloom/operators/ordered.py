@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import SLOT, TS
 from loadloom.functions.numeric import never_null, quoted
 from loadloom.operators.tiles import Tiling
+from loadloom.session import shuffle_partitions
 from loadloom.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -37,7 +38,8 @@ class Running(NamedTuple):
 
 def _in_equal_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Spark samples the range bounds, so the assignment is written down before anything relies on it."""
-    return materialize(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 
 @dataclass(frozen=True)

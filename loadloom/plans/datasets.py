@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.columns import DAY, LOAD, SLOT, TEMPERATURE, WEATHER_MEASURES, ZONE
+from loadloom.columns import DAILY_TEMPERATURES, DAY, LOAD, SLOT, TEMPERATURE, WEATHER_MEASURES, ZONE
 from loadloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_date
 from loadloom.functions.weather import REGIME, degree_day_flags
 from loadloom.operators.grid import downsample, join_on_slots, upsample, with_timestamps
@@ -13,8 +13,6 @@ from loadloom.plans.inputs import STUDY_PERIOD, Inputs
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.scratch import materialize
 
-DAILY_TEMPERATURES = ("mean_temp", "max_temp", "min_temp")
-
 
 def upsample_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's weather per quarter-hour: measures interpolated, heating and cooling flags carried forward."""
@@ -34,7 +32,8 @@ def build_quarter_hour_dataset(spark: SparkSession, data_dir: str, output_dir: s
     weather = upsample(hourly, ZONE, WEATHER_MEASURES, [*DAILY_TEMPERATURES, *REGIME])
 
     def verify(stored: DataFrame) -> None:
-        check_row_count("Weather hours lost by upsampling", 0, join_on_slots(hourly, weather, ZONE, "left_anti").count())
+        lost_hours = join_on_slots(hourly, weather, ZONE, "left_anti")
+        check_row_count("Weather hours lost by upsampling", 0, lost_hours.count())
         check_row_count("Attaching weather", spanned_slots(inputs.bounds()), stored.count())
         folder.report("missing_loads", null_counts(stored, ZONE, [LOAD]))
 
@@ -46,7 +45,8 @@ def build_hourly_dataset(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the hourly mean load of the study period with each hour's weather, and report the rows of both."""
     folder, inputs = JobFolder(spark, output_dir), Inputs(spark, data_dir, STUDY_PERIOD)
     grid = inputs.grid().withColumn("hour_minute", F.col(SLOT) % SLOTS_PER_DAY / SLOTS_PER_HOUR)
-    hours = downsample(grid, ZONE, ["hour_minute", LOAD]).select(*ZONE, SLOT, slot_date().alias(DAY), "hour_minute", LOAD)
+    means = ["hour_minute", LOAD]
+    hours = downsample(grid, ZONE, means).select(*ZONE, SLOT, slot_date().alias(DAY), *means)
     weather = inputs.weather().withColumns(degree_day_flags(TEMPERATURE))
     stored = folder.table("hourly_dataset").replace(with_timestamps(join_on_slots(hours, weather, ZONE)))
 

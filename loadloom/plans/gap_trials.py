@@ -99,10 +99,9 @@ def imputation_study(
     sizes = sorted({size for part in parts.values() for size in part})
     places = materialize(anchors.sample_clean_anchors(slots, ZONE, LOAD, max(sizes)))
     scores = backtest.compare_methods(slots, places, ZONE, LOAD, sizes)
-    trials = materialize(
-        scores.select(*ZONE, F.col(GAP_LENGTH).alias("n"), "trial", "method", slot_start(GAP_START).alias("anchor_ts"), "mae")
-    )
-    exported = {name: folder.csv_table(name).replace(trials.where(F.col("n").isin(*part))) for name, part in parts.items()}
+    anchor_ts = slot_start(GAP_START).alias("anchor_ts")
+    trials = materialize(scores.select(*ZONE, F.col(GAP_LENGTH).alias("n"), "trial", "method", anchor_ts, "mae"))
+    exported = {name: folder.csv_table(name).replace(trials.where(F.col("n").isin(*parts[name]))) for name in parts}
     results = stack_panels(exported).select(trials.columns)
     folder.table("method_summary").replace(backtest.summarize_trials(results, "n"))
     return results

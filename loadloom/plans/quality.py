@@ -27,7 +27,10 @@ def unmatched_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours for which a zone has load but no weather, or weather but no load."""
     inputs = Inputs(spark, data_dir)
     hour = floor_slot(slot_of(), SLOTS_PER_HOUR)
-    feeds = {"load": inputs.readings().withColumn(SLOT, hour), "weather": inputs.weather_readings().withColumn(SLOT, hour)}
+    feeds = {
+        "load": inputs.readings().withColumn(SLOT, hour),
+        "weather": inputs.weather_readings().withColumn(SLOT, hour),
+    }
     return with_timestamps(panel.unmatched_timestamps(feeds, [*ZONE, SLOT]), "hour_ts")
 
 

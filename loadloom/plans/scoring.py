@@ -25,7 +25,8 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end of each forecast beside the actual load of its last four dates, ready to plot."""
     inputs = Inputs(spark, data_dir)
-    return with_timestamps(evaluation.forecast_vs_actual(inputs.forecasts(), inputs.slots(), inputs.bounds(), ZONE, LOAD))
+    both = evaluation.forecast_vs_actual(inputs.forecasts(), inputs.slots(), inputs.bounds(), ZONE, LOAD)
+    return with_timestamps(both)
 
 
 def smooth_spliced_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ days AS (
     FROM weather
     GROUP BY ALL
 )
-SELECT zone_id, utc_timestamp, load_actual, temperature, radi_direct, radi_diffuse, mean_temp, max_temp, min_temp, hdd, cdd
+SELECT zone_id, utc_timestamp, load_actual, temperature, radi_direct, radi_diffuse,
+       mean_temp, max_temp, min_temp, hdd, cdd
 FROM slots
 LEFT JOIN fine_weather USING (zone_id, utc_timestamp)
 LEFT JOIN days USING (weather_day)

@@ -9,6 +9,7 @@ means AS (
     FROM (SELECT * FROM hours QUALIFY count(load_actual) OVER (PARTITION BY dataset_id, country, day) = 24)
     GROUP BY ALL
 )
-SELECT *, (mean_load - min(mean_load) OVER shape) / nullif(max(mean_load) OVER shape - min(mean_load) OVER shape, 0) AS value
+SELECT *, (mean_load - min(mean_load) OVER shape)
+          / nullif(max(mean_load) OVER shape - min(mean_load) OVER shape, 0) AS value
 FROM means
 WINDOW shape AS (PARTITION BY dataset_id, country)

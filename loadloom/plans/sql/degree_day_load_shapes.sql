@@ -4,6 +4,7 @@ means AS (
     FROM regime_hours
     GROUP BY ALL
 )
-SELECT *, (mean_load - min(mean_load) OVER shape) / nullif(max(mean_load) OVER shape - min(mean_load) OVER shape, 0) AS value
+SELECT *, (mean_load - min(mean_load) OVER shape)
+          / nullif(max(mean_load) OVER shape - min(mean_load) OVER shape, 0) AS value
 FROM means
 WINDOW shape AS (PARTITION BY zone_id, hdd, cdd)

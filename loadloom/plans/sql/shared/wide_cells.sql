@@ -5,7 +5,8 @@ wide_columns AS (
     SELECT 'weather_wide', column_name FROM (DESCRIBE weather_wide)
 ),
 wide_cells AS (
-    SELECT source, line, dataset_id, utc_timestamp, upper(column_name[:2]) AS country, column_name[4:] AS variable, value
+    SELECT source, line, dataset_id, utc_timestamp,
+           upper(column_name[:2]) AS country, column_name[4:] AS variable, value
     FROM (SELECT row_number() OVER () AS line, * FROM wide_lines WHERE utc_timestamp IS NOT NULL)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]{2}_')))
     JOIN wide_columns USING (source, column_name)

@@ -20,7 +20,8 @@ terms AS (
     WHERE load_actual IS NOT NULL
 )
 SELECT * EXCLUDE (recent),
-       list_sum(list_transform(recent, lambda term, place: term * pow(2, place))) / (pow(2, len(recent) + 1) - 2) AS smoothed
+       list_sum(list_transform(recent, lambda term, place: term * pow(2, place)))
+       / (pow(2, len(recent) + 1) - 2) AS smoothed
 FROM (
     SELECT *, list(spliced) OVER (PARTITION BY zone_id, issued_at ORDER BY utc_timestamp ROWS 80 PRECEDING) AS recent
     FROM terms

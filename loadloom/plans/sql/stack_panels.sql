@@ -1,5 +1,6 @@
 SELECT source, zone_id, utc_timestamp,
-       if(isnan(load_actual), NULL, load_actual) AS load_actual, if(isnan(load_forecast), NULL, load_forecast) AS load_forecast,
+       if(isnan(load_actual), NULL, load_actual) AS load_actual,
+       if(isnan(load_forecast), NULL, load_forecast) AS load_forecast,
        received_at, issued_at, correction_id, reason
 FROM (
     SELECT 'load_readings' AS source, * FROM load_readings

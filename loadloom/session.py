@@ -1,4 +1,4 @@
-"""A Spark session for running the library on one machine.
+"""What the library asks of a Spark session, and one for running it on a single machine.
 
 The library works with any session and changes none of its settings. On a cluster, let
 ``spark-submit`` build the session and name a shared folder in ``spark.checkpoint.dir``.
@@ -8,29 +8,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Batch work wants throughput rather than short pauses, and room for much generated code.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=15",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+)
+
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     # Files of a few megabytes still hold millions of readings: split them over all cores.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every sort and aggregate claims a whole page, which by default dwarfs a local task's data.
+    "spark.buffer.pageSize": "2m",
     # Most jobs begin with the same stages; keeping their generated classes keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Batch work wants throughput rather than short pauses, and many small sorts want small pages.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -Xms4g -Xmn2g -XX:MetaspaceSize=512m",
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start, or return, a local session with one shuffle partition per core."""
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}

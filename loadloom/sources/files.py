@@ -7,6 +7,7 @@ class Folder:
     """A folder addressed through Hadoop's file API, so local paths, HDFS and object stores all work."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,12 +44,12 @@ class Folder:
         finally:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"Could not publish {name} in {self._path.toString()}")
+            raise OSError(f"Could not publish {name} in {self.path}")
 
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 

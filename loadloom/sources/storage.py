@@ -130,7 +130,7 @@ class StoredTable:
         if self._partition_by:
             # Rebalancing gives small folders one file each and splits large ones over many tasks.
             df = df.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self._sort_by)
-        df.write.format(self._format).options(**self._options).partitionBy(self._partition_by).save(self._location(name))
+        df.write.save(self._location(name), self._format, partitionBy=self._partition_by, **self._options)
         written = self._load([name], df.schema)
         if verify:
             verify(written)

@@ -1,4 +1,6 @@
 WITH $readings
 SELECT *
 FROM readings
-QUALIFY row_number() OVER (PARTITION BY zone_id, utc_timestamp ORDER BY received_at DESC, load_actual DESC NULLS LAST) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY zone_id, utc_timestamp ORDER BY received_at DESC, load_actual DESC NULLS LAST
+)

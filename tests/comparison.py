@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's or with expected frames, regardless of row order."""
 
+import io
 from collections.abc import Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan with all its details."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding noise cannot change the order."""
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
