@@ -2,10 +2,9 @@
 
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import write_csv
 from pyspark.errors import StreamingQueryException
 
 from loadloom.columns import DAY
@@ -37,7 +36,7 @@ def land(source_dir: str, data_dir: Path, half: int) -> None:
         feed = data_dir / name
         rows = pq.read_table(Path(source_dir, name).with_suffix(".parquet"))[half::2]
         feed.mkdir(exist_ok=True)
-        (pa.csv.write_csv if feed.suffix == ".csv" else pq.write_table)(rows, feed / f"{half}{feed.suffix}")
+        (write_csv if feed.suffix == ".csv" else pq.write_table)(rows, feed / f"{half}{feed.suffix}")
 
 
 @pytest.mark.parametrize(
