@@ -41,6 +41,15 @@ def round_to(column: ColumnOrName, places: int) -> Column:
     return F.rint(as_column(column) * scale) / scale
 
 
+def round_aggregate(column: ColumnOrName, places: int) -> Column:
+    """Round a mean the same way in whatever order its terms were added.
+
+    Means of decimal readings often lie on an exact half, which noise in the last bits would tip either way.
+    """
+    settled = round_to(as_column(column) * 10**places, 6)
+    return F.rint(settled) / 10**places
+
+
 def parts_per(numerator: ColumnOrName, denominator: ColumnOrName, parts: int) -> Column:
     """``parts * numerator / denominator`` to the nearest integer, exact halves to even.
 

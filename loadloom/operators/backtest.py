@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import SLOT
 from loadloom.functions.interpolation import Anchor, nearest_value, on_line, on_parabola
 from loadloom.functions.metrics import absolute_error
-from loadloom.functions.numeric import round_to
+from loadloom.functions.numeric import round_aggregate
 from loadloom.operators.gap_forecasts import ETS, REGRESSION, fit_before_gaps
 from loadloom.operators.gaps import GAP_LENGTH, GAP_START, gap_end
 from loadloom.operators.grid import expand, join_on_slots, spread
@@ -165,8 +165,8 @@ def summarize_trials(trials: DataFrame, size: str) -> DataFrame:
     """Per gap size and method: the ``trials``, mean and deviation of their error to 3 places, and the rank."""
     summary = trials.groupBy(size, "method").agg(
         F.count("*").alias("trials"),
-        round_to(F.avg("mae"), 3).alias("mae_mean"),
-        round_to(F.stddev_samp("mae"), 3).alias("mae_std"),
+        round_aggregate(F.avg("mae"), 3).alias("mae_mean"),
+        round_aggregate(F.stddev_samp("mae"), 3).alias("mae_std"),
     )
     best_first = Window.partitionBy(size).orderBy("mae_mean", "method")
     return summary.withColumn("method_rank", F.row_number().over(best_first))

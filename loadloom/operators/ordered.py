@@ -84,8 +84,9 @@ class OrderedRows:
 
     @classmethod
     def _blocked(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """One shuffle by block serves the window, the summaries and the join between them."""
-        return cls(df.repartition(*keys, BLOCK), keys, order)
+        """One shuffle serves the window, the summaries and their join, if it already has that join's filter."""
+        joinable = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, BLOCK))
+        return cls(df.where(joinable).repartition(*keys, BLOCK), keys, order)
 
     def annotate(self, **columns: Running) -> Self:
         """Add running columns under the given names."""

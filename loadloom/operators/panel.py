@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from loadloom.columns import TS
 from loadloom.functions.clock import utc_literal
 from loadloom.functions.numeric import quoted, round_to
+from loadloom.operators.salting import join_salted
+from loadloom.sources.scratch import materialize
 
 
 def filter_time_range(
@@ -39,7 +42,8 @@ def first_known_times(df: DataFrame, keys: Sequence[str], value: str, ts: str =
 def trim_to_common_start(df: DataFrame, keys: Sequence[str], value: str, by: Sequence[str], ts: str = TS) -> DataFrame:
     """Within each group ``by``, drop the times before its last series begins. An empty series sets no bound."""
     starts = first_known_times(df, keys, value, ts).groupBy(*by).agg(F.max("first_known_ts").alias("_start"))
-    bounded = df.join(starts, list(by)) if by else df.withColumn("_start", starts.scalar())
+    # Written down, the starts have a known size, so the panel is not shuffled just to meet them.
+    bounded = df.join(materialize(starts), list(by)) if by else df.withColumn("_start", starts.scalar())
     return bounded.where(F.col("_start").isNull() | (F.col(ts) >= F.col("_start"))).select(df.columns)
 
 
@@ -83,18 +87,15 @@ def patch_column(df: DataFrame, patch: DataFrame, on: Sequence[str], column: str
 
     A row without a match gets NULL, never its old value; ``patched`` tells the two cases apart.
     """
-    replacement = patch.select(*on, column, F.lit(True).alias("patched")).hint("merge")
-    return df.drop(column).join(replacement, list(on), "left").fillna({"patched": False})
+    replacement = patch.select(*on, column, F.lit(True).alias("patched"))
+    return join_salted(df.drop(column), replacement, on).fillna({"patched": False})
 
 
 def unmatched_timestamps(tables: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
     """The values of ``on`` that just one of the named tables has: ``only_in`` which, and its ``row_count``."""
     names = list(tables)
     tagged = [table.select(*on, F.lit(index).alias("_table")) for index, table in enumerate(tables.values())]
-    stacked = tagged[0]
-    for table in tagged[1:]:
-        stacked = stacked.union(table)
-    found = stacked.groupBy(*on).agg(
+    found = reduce(lambda stacked, table: stacked.union(table), tagged).groupBy(*on).agg(
         F.min("_table").alias("_first"), F.max("_table").alias("_last"), F.count("*").alias("row_count")
     )
     only_in = F.lit(names)[F.col("_first")].alias("only_in")

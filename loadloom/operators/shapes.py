@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.columns import DAY, SLOT, TS
 from loadloom.functions.clock import slot_date, slot_hour
-from loadloom.functions.numeric import round_to
+from loadloom.functions.numeric import round_aggregate
 from loadloom.operators.panel import drop_incomplete
 
 HOUR_COLUMNS = tuple(f"h{hour:02d}" for hour in range(24))
@@ -21,7 +21,7 @@ def hourly_pivot(slots: DataFrame, by: Sequence[str], value: str, null_as_zero:
     """
     amount = F.coalesce(value, F.lit(0.0)) if null_as_zero else F.col(value)
     placed = slots.select(*by, slot_date(SLOT).alias(DAY), slot_hour(SLOT).alias("hour"), amount.alias("amount"))
-    sums = (F.sum(F.when(F.col("hour") == hour, F.col("amount"))).alias(name) for hour, name in enumerate(HOUR_COLUMNS))
+    sums = (F.expr(f"sum(amount) FILTER (WHERE hour = {hour}) AS {name}") for hour, name in enumerate(HOUR_COLUMNS))
     return drop_incomplete(placed.groupBy(*by, DAY).agg(*sums), HOUR_COLUMNS)
 
 
@@ -37,7 +37,7 @@ def load_shape(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The value scales the rounded means from the group's lowest hour (0) to its highest (1); NULL if flat.
     """
-    means = F.array(*(round_to(F.avg(name), 2) for name in HOUR_COLUMNS))
+    means = F.transform(F.array(*map(F.avg, HOUR_COLUMNS)), lambda mean: round_aggregate(mean, 2))
     shapes = profiles.groupBy(*by).agg(F.count("*").alias("days"), means.alias("means"))
     lowest, highest = F.array_min("means"), F.array_max("means")
     hours = shapes.select("*", F.posexplode("means").alias("hour", "mean_load"))

@@ -27,7 +27,8 @@ def build_quarter_hour_dataset(spark: SparkSession, data_dir: str, output_dir: s
     hour or the join changes the number of slots.
     """
     folder, inputs = JobFolder(spark, output_dir), Inputs(spark, data_dir, STUDY_PERIOD)
-    whole_days = daily_extremes(Inputs(spark, data_dir).weather(TEMPERATURE).withColumn(DAY, slot_date()), TEMPERATURE)
+    unbounded = Inputs(spark, data_dir).weather(TEMPERATURE).withColumn(DAY, slot_date())
+    whole_days = materialize(daily_extremes(unbounded, TEMPERATURE))
     hourly = materialize(join_days(inputs.weather(), whole_days).withColumns(degree_day_flags(TEMPERATURE)))
     weather = upsample(hourly, ZONE, WEATHER_MEASURES, [*DAILY_TEMPERATURES, *REGIME])
 

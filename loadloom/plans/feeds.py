@@ -35,8 +35,10 @@ def stage_load_grid(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store every zone's dense quarter-hour grid in folders by year and month. A rerun replaces it."""
     inputs = Inputs(spark, data_dir)
     grid = dense_grid(slot_means(inputs.readings(), ZONE, LOAD), inputs.bounds(), ZONE).fillna({"readings": 0})
-    dated = with_timestamps(grid).withColumns(calendar_columns(["year", "month"]))
-    return JobFolder(spark, output_dir).table("load_grid", partition_by=["year", "month"]).replace(dated)
+    month = ["year", "month"]
+    # Rebalancing gives small months one file each and splits large ones over many tasks.
+    dated = with_timestamps(grid).withColumns(calendar_columns(month)).hint("rebalance", *month)
+    return JobFolder(spark, output_dir).table("load_grid", partition_by=month).replace(dated)
 
 
 def shift_zone_clock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ hours AS (
     GROUP BY ALL
 ),
 means AS (
-    SELECT dataset_id, country, hour, count(*) AS days, round_even(avg(load_actual) * 100, 0) / 100 AS mean_load
+    SELECT dataset_id, country, hour, count(*) AS days,
+           round_even(round(avg(load_actual) * 100, 6), 0) / 100 AS mean_load
     FROM (SELECT * FROM hours QUALIFY count(load_actual) OVER (PARTITION BY dataset_id, country, day) = 24)
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 WITH $study_readings, $slots, $weather, $regime_hours,
 means AS (
-    SELECT zone_id, hdd, cdd, hour, count(*) AS days, round_even(avg(load_actual) * 100, 0) / 100 AS mean_load
+    SELECT zone_id, hdd, cdd, hour, count(*) AS days,
+           round_even(round(avg(load_actual) * 100, 6), 0) / 100 AS mean_load
     FROM regime_hours
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ wanted AS (
     FROM centred
 )
 SELECT a.zone_id, lag_slots, count(a.deviation * b.deviation) AS pairs,
-       if(max(a.load_actual) > min(a.load_actual), sum(a.deviation * b.deviation) / sum(a.deviation ** 2), NULL) AS acf
+       if(max(a.load_actual) - min(a.load_actual) > 1e-12 * abs(max(a.load_actual)),
+          sum(a.deviation * b.deviation) / sum(a.deviation ** 2), NULL) AS acf
 FROM wanted a
 LEFT JOIN centred b ON b.zone_id = a.zone_id AND b.pos = a.pos - lag_slots
 GROUP BY a.zone_id, lag_slots

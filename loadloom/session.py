@@ -1,10 +1,11 @@
 """What the library asks of a Spark session, and one for running it on a single machine.
 
-The library works with any session and changes none of its settings. On a cluster, let
+The library works with any session and leaves its settings as they were. On a cluster, let
 ``spark-submit`` build the session and name a shared folder in ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,11 @@ _JVM_OPTIONS = (
     "-XX:MetaspaceSize=512m",
 )
 
+# The JVM never compiles a longer method, so Spark should rather not fuse such a stage.
+_METHOD_LIMIT, _LONGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 LOCAL_SETTINGS = {
+    _METHOD_LIMIT: _LONGEST_COMPILED_METHOD,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -43,6 +48,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Run actions on rows of about a hundred columns.
+
+    Spark fuses such a stage into one method that is too long for the JVM to compile, and it then runs
+    several times slower. Within this context those stages are generated operator by operator instead.
+    """
+    before = spark.conf.get(_METHOD_LIMIT)
+    spark.conf.set(_METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
+    try:
+        yield
+    finally:
+        spark.conf.set(_METHOD_LIMIT, before)
+
+
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start, or return, a local session with one shuffle partition per core."""
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}

@@ -26,7 +26,9 @@ MOST_FILES_PER_BATCH = 4000
 def _split_archive(rows: DataFrame, arrival: Column, pieces: StoredTable) -> str:
     if not pieces.exists():
         files = FEWEST_BATCHES * rows.sparkSession.sparkContext.defaultParallelism
-        pieces.replace(rows.repartitionByRange(files, arrival))
+        # Rows that arrived together may still be cut apart where the archive's own blocks end.
+        placed = rows.withColumn("_block", F.spark_partition_id())
+        pieces.replace(placed.repartitionByRange(files, arrival, "_block").drop("_block"))
     return pieces.locations()[0]
 
 

@@ -6,54 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.columns import DAY, TS
-from loadloom.functions.clock import floor_slot, slot_of
+from loadloom.functions.clock import floor_slot, slot_date, slot_of
 from loadloom.sources.job_folder import JobFolder
+from loadloom.sources.scratch import materialize
 from loadloom.sources.storage import without_rows
 
-_MONTH = "month_start"
+_MONTH, _STRETCH = "month_start", "_stretch"
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({DAY: F.to_date(TS), _MONTH: F.trunc(F.to_date(TS), "month")})
+class Stretches:
+    """The hours or days (of ``step`` slots) in which each series has one of ``rows``.
 
+    They are written down, so Spark knows their true size and filters by them without a shuffle where it can.
+    """
 
-def within_touched(rows: DataFrame, batch: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
-    """The rows in the stretches of ``step`` slots (hours, days) in which ``batch`` has a row of the same series."""
-    stretch = floor_slot(slot_of(), step)
-    touched = batch.select(*keys, stretch.alias("_stretch")).distinct()
-    return rows.withColumn("_stretch", stretch).join(touched, touched.columns, "left_semi").select(rows.columns)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], step: int):
+        self._start = floor_slot(slot_of(), step)
+        self._listed = materialize(rows.select(*keys, self._start.alias(_STRETCH)).distinct())
+
+    def days(self) -> DataFrame:
+        """The ``day`` of every stretch."""
+        return self._listed.select(slot_date(_STRETCH).alias(DAY))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that fall into a stretch of their series."""
+        placed = rows.withColumn(_STRETCH, self._start)
+        return placed.join(self._listed, self._listed.columns, "left_semi").select(rows.columns)
 
 
 class Ledger:
     """An append-only table with a ``day`` column. Folders by month and rows sorted by day let scans skip the rest."""
 
     def __init__(self, folder: JobFolder, name: str):
-        self._table = folder.table(name, partition_by=[_MONTH], sort_by=[DAY])
+        self._table = folder.table(name, partition_by=[_MONTH])
 
-    def record(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Append rows as they are, repeats included, and return them."""
-        return self._table.append(_dated(rows), batch_id).drop(_MONTH)
+    def revise(self, rows: DataFrame, batch_id: int | None, keys: Sequence[str], step: int) -> DataFrame:
+        """Record a batch and return all rows, old and new, of the series' hours or days that it touches.
+
+        Repeats are recorded and returned as they came.
+        """
+        touched = Stretches(self._record(rows, batch_id), keys, step)
+        return touched.keep(self._read_days(touched.days()))
 
     def record_new(self, rows: DataFrame, batch_id: int) -> None:
         """Append the distinct rows that no earlier batch has brought."""
         fresh = rows.distinct()
         if self._table.exists():
-            fresh = without_rows(fresh, self.on_days_of(rows), rows.columns)
-        self.record(fresh, batch_id)
-
-    def on_days_of(self, batch: DataFrame) -> DataFrame:
-        """Everything recorded for the dates that ``batch`` has rows on. Only that list of dates reaches the client."""
-        touched = _dated(batch).select(DAY, _MONTH).distinct().collect()
-        rows = self._table.read()
-        for name in (_MONTH, DAY):
-            dates = ", ".join(sorted({f"DATE '{row[name]}'" for row in touched}))
-            rows = rows.where(f"{name} IN ({dates or 'NULL'})")
-        return rows.drop(_MONTH)
-
-    def revise(self, rows: DataFrame, batch_id: int | None, keys: Sequence[str], step: int) -> DataFrame:
-        """Record a batch and return all rows, old and new, of the series' hours or days that it touches."""
-        batch = self.record(rows, batch_id)
-        return within_touched(self.on_days_of(batch), batch, keys, step)
+            fresh = without_rows(fresh, self._read_days(rows.select(F.to_date(TS).alias(DAY))), rows.columns)
+        self._record(fresh, batch_id)
 
     def read(self) -> DataFrame:
         """Everything recorded."""
@@ -61,4 +61,17 @@ class Ledger:
 
     def compact(self) -> None:
         """Rewrite all batches as one."""
-        self._table.compact()
+        self._table.compact(self._table.read().hint("rebalance", DAY).sortWithinPartitions(_MONTH, DAY))
+
+    def _record(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
+        dated = rows.withColumn(DAY, F.to_date(TS)).withColumn(_MONTH, F.trunc(DAY, "month"))
+        return self._table.append(dated.sortWithinPartitions(_MONTH, DAY), batch_id)
+
+    def _read_days(self, days: DataFrame) -> DataFrame:
+        """Only the distinct dates are collected, to become filters that reach the scan."""
+        wanted = days.distinct().withColumn(_MONTH, F.trunc(DAY, "month")).collect()
+        rows = self._table.read()
+        for name in (_MONTH, DAY):
+            dates = ", ".join(sorted({f"DATE '{row[name]}'" for row in wanted}))
+            rows = rows.where(f"{name} IN ({dates or 'NULL'})")
+        return rows.drop(_MONTH)

@@ -17,7 +17,7 @@ from loadloom.plans.deliveries import country_loads
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.storage import KeyedTable
 from loadloom.sources.wide_files import bad_lines
-from loadloom.streaming.ledger import Ledger, within_touched
+from loadloom.streaming.ledger import Ledger, Stretches
 
 READING = (*ZONE, TS, LOAD)
 
@@ -152,9 +152,10 @@ class DailyForecastError(LiveTable):
         super().__init__(folder, folder.keyed_table("forecast_error", [*ZONE, DAY]))
         self.ledger = Ledger(folder, "readings")
         self._predictions = predictions
+        self._predicted_days = Stretches(with_timestamps(predictions), ZONE, SLOTS_PER_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = within_touched(batch.select(*READING), with_timestamps(self._predictions), ZONE, SLOTS_PER_DAY)
+        relevant = self._predicted_days.keep(batch.select(*READING))
         actuals = known_rows(slot_means(self.ledger.revise(relevant, batch_id, ZONE, SLOTS_PER_DAY), ZONE, LOAD), LOAD)
         paired = join_on_slots(actuals, self._predictions, ZONE, "inner").withColumn(DAY, slot_date())
         self.table.upsert(forecast_metrics(paired, [*ZONE, DAY], LOAD, FORECAST), batch_id)

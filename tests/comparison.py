@@ -1,7 +1,6 @@
 """Comparing Spark results with DuckDB's or with expected frames, regardless of row order."""
 
 import io
-from collections.abc import Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -41,8 +40,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in sortable])
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table, tolerances: Mapping[str, float] | None = None) -> None:
-    """Same columns, types and rows. Doubles may differ by 1e-7, or by their entry in ``tolerances``."""
+def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+    """Same columns, types and rows. Doubles may differ by rounding noise only."""
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
@@ -55,7 +54,6 @@ def assert_same_rows(result: DataFrame, expected: pa.Table, tolerances: Mapping[
         assert found.type == wanted.type, name
         if pa.types.is_floating(found.type):
             assert found.is_null().equals(wanted.is_null()), name
-            tolerance = (tolerances or {}).get(name, 1e-7)
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=tolerance, err_msg=name)
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-7, err_msg=name)
         else:
             assert found.equals(wanted), name

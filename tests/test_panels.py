@@ -1,5 +1,6 @@
 """Wide files, reshaping and the small operators on panels."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from loadloom.columns import LOAD, TS, ZONE
 from loadloom.operators import panel, reshape
+from loadloom.operators.salting import join_salted
 from loadloom.operators.shapes import hourly_pivot
 from loadloom.plans import deliveries
 from loadloom.plans.inputs import STUDY_PERIOD, Inputs
@@ -81,6 +83,15 @@ def test_columns_are_renamed_ordered_cast_and_rounded(spark):
     assert tuple(conformed.first()) == (1, 1.23)
 
 
+def test_a_flood_of_copies_is_joined_whole_by_several_tasks(spark):
+    rows = spark.range(0, 6000, numPartitions=24).selectExpr("if(id % 3 = 0, id, 0) AS key")
+    lookup = spark.range(3000).selectExpr("id AS key", "id + 1 AS found")
+    joined = join_salted(rows, lookup, ["key"], rows_per_salt=100)
+    result = collected(joined, "key")
+    assert len(result) == 6000 and result["found"].equals((result["key"] + 1).where(result["key"] < 3000))
+    assert re.search(r"hashpartitioning\(key\S+ _salt", plan_of(joined))
+
+
 def test_an_empty_hour_drops_its_day_unless_it_counts_as_zero(spark):
     slots = slot_table(spark, {1: blanked(np.ones(96), (4, 5))})
     assert hourly_pivot(slots, ZONE, LOAD).isEmpty()
