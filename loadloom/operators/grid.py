@@ -39,7 +39,9 @@ def slot_presence(readings: DataFrame, keys: Sequence[str], value: str, ts: str
 def hourly_means(readings: DataFrame, keys: Sequence[str], measures: Sequence[str], ts: str = TS) -> DataFrame:
     """One row per hour that has readings, at the hour's first slot: each measure's mean over distinct values."""
     hour = floor_slot(slot_of(ts), SLOTS_PER_HOUR).alias(SLOT)
-    return readings.groupBy(*keys, hour).agg(*map(mean_of_distinct, measures))
+    values = readings.select(*keys, hour, F.posexplode(F.array(*measures)).alias("_measure", "_value")).distinct()
+    means = (F.expr(f"avg(_value) FILTER (WHERE _measure = {at})").alias(name) for at, name in enumerate(measures))
+    return values.groupBy(*keys, SLOT).agg(*means)
 
 
 def series_bounds(df: DataFrame, keys: Sequence[str], slot: ColumnOrName = SLOT) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.sources.files import Folder
+from loadloom.sources.storage import parquet_options
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +40,7 @@ def materialize(df: DataFrame) -> DataFrame:
     statistics for everything that reads it.
     """
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.options(**parquet_options(df)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

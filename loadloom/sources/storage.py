@@ -41,6 +41,11 @@ class _Write(NamedTuple):
     name: str
 
 
+def parquet_options(df: DataFrame) -> dict[str, str]:
+    """Measurements seldom repeat, so building dictionaries for them doubles the time to write and saves little."""
+    return {f"parquet.enable.dictionary#{name}": "false" for name, kind in df.dtypes if kind == "double"}
+
+
 def without_rows(new: DataFrame, old: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``new`` that no row of ``old`` equals in the columns ``on``, NULLs included."""
     same = " AND ".join(f"new.{name} <=> old.{name}" for name in map(quoted, on))
@@ -116,7 +121,8 @@ class StoredTable:
 
     def _write(self, df: DataFrame, batch: int, kind: str, verify: Verifier | None = None) -> DataFrame:
         name = f"{batch:010d}-{kind}-{uuid.uuid4().hex}"
-        df.write.save(self._location(name), self._format, partitionBy=self._partition_by, **self._options)
+        options = self._options or parquet_options(df)
+        df.write.save(self._location(name), self._format, partitionBy=self._partition_by, **options)
         written = self._load([name], df.schema)
         if verify:
             verify(written)
