@@ -24,7 +24,7 @@ _UTC_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 def utc_literal(moment: datetime) -> Column:
     """A naive UTC ``datetime`` as a constant that Parquet scans can filter on."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def parse_utc(text: ColumnOrName) -> Column:

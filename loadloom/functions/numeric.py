@@ -1,4 +1,6 @@
-"""Missing values, integer division and rounding."""
+"""Missing values, integer division, rounding, and pieces of SQL text."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_known(names: Iterable[str]) -> str:
+    """The SQL condition that none of the columns is NULL."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true"
+
+
+def over(partition: Iterable[str], order: str, frame: str = "") -> str:
+    """The SQL clause that follows a window function."""
+    return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {quoted(order)} {frame})"
+
+
 def nan_to_null(column: ColumnOrName) -> Column:
     """NULL is the only missing value inside the library, because aggregates skip it but not NaN."""
     return F.nanvl(column, F.lit(None).cast("double"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import SLOT
 from loadloom.functions.interpolation import Anchor, nearest_value, on_line, on_parabola
 from loadloom.functions.metrics import absolute_error
-from loadloom.functions.numeric import round_aggregate
+from loadloom.functions.numeric import over, round_aggregate
 from loadloom.operators.gap_forecasts import ETS, REGRESSION, fit_before_gaps
 from loadloom.operators.gaps import GAP_LENGTH, GAP_START, gap_end
 from loadloom.operators.grid import expand, join_on_slots, spread
@@ -136,8 +136,7 @@ def compare_methods(
     paths = spread(join_on_slots(paths, typical, keys), *trial)
 
     sums = {f"{model.name}_sum": F.coalesce(model.name, truth) for model in models}
-    in_order = Window.partitionBy(*trial).orderBy(OFFSET)
-    paths = decayed_sums(paths.withColumns(sums), in_order, dict.fromkeys(sums, alpha))
+    paths = decayed_sums(paths.withColumns(sums), over(trial, OFFSET), dict.fromkeys(sums, alpha))
     step = F.struct(OFFSET, value, "profile", *(model.name for model in models), *sums)
     packed = paths.groupBy(*trial).agg(F.sort_array(F.collect_list(step)).alias("path"))
 

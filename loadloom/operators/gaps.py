@@ -6,13 +6,13 @@ run of slots in that span that have no row or no value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT
 from loadloom.functions.clock import slot_start
 from loadloom.functions.interpolation import Anchor, on_line
-from loadloom.functions.numeric import ColumnOrName, as_column, quoted, whole_div
+from loadloom.functions.numeric import ColumnOrName, all_known, as_column, quoted, whole_div
 from loadloom.operators.grid import expand, spread
 from loadloom.operators.ordered import OrderedRows, position
 from loadloom.operators.tiles import TILE, Tiling
@@ -34,12 +34,12 @@ def gap_band(length: ColumnOrName, shortest: int = SHORTEST_MIDDLE_GAP, longest:
 
 def gap_end() -> Column:
     """The last slot of a gap."""
-    return F.col(GAP_START) + F.col(GAP_LENGTH) - 1
+    return F.expr(f"{GAP_START} + {GAP_LENGTH} - 1")
 
 
 def known_rows(df: DataFrame, value: str) -> DataFrame:
     """The rows that have a value."""
-    return df.where(F.col(value).isNotNull())
+    return df.where(all_known([value]))
 
 
 def gap_runs(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -49,32 +49,28 @@ def gap_runs(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     NULL for a gap at the start or end of its series. Each tile finds the gaps inside it. The others
     follow from each tile's first and last row and first and last known row, which alone meet per series.
     """
-    slot, known = F.col(SLOT), F.col(value).isNotNull()
-    next_known = F.expr("lead(_known_at) IGNORE NULLS")
-    next_value = F.expr(f"lead({quoted(value)}) IGNORE NULLS")
-
-    tile = Tiling().window(keys)
-    first_known = F.expr("lag(_known_at) IGNORE NULLS").over(tile).isNull()
-    outermost = F.lag(slot).over(tile).isNull() | F.lead(slot).over(tile).isNull()
-    marked = Tiling().cut(slots).withColumn("_known_at", F.when(known, slot)).withColumns(
-        {
-            "_next": next_known.over(tile),
-            "_after": next_value.over(tile),
-            "_border": outermost | (known & (first_known | next_known.over(tile).isNull())),
-        }
+    tiling = Tiling()
+    tile, whole_tile = tiling.over(keys), tiling.over(keys, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    rows = tiling.cut(slots).withColumnRenamed(value, "_value").selectExpr("*", "nvl2(_value, slot, NULL) AS _known")
+    marked = rows.selectExpr(
+        "*",
+        f"lag(_known) IGNORE NULLS {tile} AS _previous",
+        f"lead(_known) IGNORE NULLS {tile} AS _next",
+        f"lead(_value) IGNORE NULLS {tile} AS _next_value",
+        f"lag(slot) {tile} IS NULL OR lead(slot) {tile} IS NULL AS _outermost",
     )
-    edges = marked.where("_border OR _next > _known_at + 1").withColumn(TILE, F.when(~F.col("_border"), F.col(TILE)))
-
-    everything = tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    start = F.when(known, slot + 1).when(slot == F.min(slot).over(everything), slot)
-    stop = F.coalesce("_next", next_known.over(tile), F.max(slot).over(everything) + 1)
-    return edges.select(
-        *keys,
-        start.alias(GAP_START),
-        (stop - start).alias(GAP_LENGTH),
-        F.col(value).alias("value_before"),
-        F.coalesce("_after", next_value.over(tile)).alias("value_after"),
-    ).where(F.col(GAP_LENGTH) > 0)
+    border = "_outermost OR (_known IS NOT NULL AND (_previous IS NULL OR _next IS NULL))"
+    # Without a tile number, the border rows of a series form one window partition of their own.
+    edges = marked.where(f"{border} OR _next > _known + 1").withColumn(TILE, F.expr(f"if({border}, NULL, {TILE})"))
+    bounded = edges.selectExpr(
+        *map(quoted, keys),
+        f"coalesce(_known + 1, if(slot = min(slot) {whole_tile}, slot, NULL)) AS {GAP_START}",
+        f"coalesce(_next, lead(_known) IGNORE NULLS {tile}, max(slot) {whole_tile} + 1) AS _stop",
+        "_value AS value_before",
+        f"coalesce(_next_value, lead(_value) IGNORE NULLS {tile}) AS value_after",
+    )
+    length = F.expr(f"_stop - {GAP_START} AS {GAP_LENGTH}")
+    return bounded.where(f"_stop > {GAP_START}").select(*keys, GAP_START, length, "value_before", "value_after")
 
 
 def gap_slots(gaps: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT, TS
-from loadloom.functions.numeric import never_null, quoted
+from loadloom.functions.numeric import all_known, never_null, quoted
 from loadloom.operators.tiles import Tiling
 from loadloom.session import shuffle_partitions
 from loadloom.sources.scratch import materialize
@@ -85,8 +85,7 @@ class OrderedRows:
     @classmethod
     def _blocked(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """One shuffle serves the window, the summaries and their join, if it already has that join's filter."""
-        joinable = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, BLOCK))
-        return cls(df.where(joinable).repartition(*keys, BLOCK), keys, order)
+        return cls(df.where(all_known([*keys, BLOCK])).repartition(*keys, BLOCK), keys, order)
 
     def annotate(self, **columns: Running) -> Self:
         """Add running columns under the given names."""

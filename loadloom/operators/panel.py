@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadloom.columns import TS
 from loadloom.functions.clock import utc_literal
-from loadloom.functions.numeric import quoted, round_to
+from loadloom.functions.numeric import all_known, quoted, round_to
 from loadloom.operators.salting import join_salted
 from loadloom.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     ``dropna`` is one predicate over all its columns, and the optimizer's work on such a predicate
     doubles with each column that is later renamed. One test per column stays linear.
     """
-    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns or df.columns))
+    return df.where(all_known(columns or df.columns))
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str], received: str = "received_at") -> DataFrame:

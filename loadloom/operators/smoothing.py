@@ -3,9 +3,10 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.numeric import quoted
 from loadloom.operators.ordered import OrderedRows, previous
 from loadloom.operators.points import POSITION, numbered
 from loadloom.operators.tiles import Tiling
@@ -22,20 +23,21 @@ def memory_of(alpha: float) -> int:
     return 1 if alpha == 1 else math.ceil(math.log(_NEGLIGIBLE_WEIGHT, 1 - alpha))
 
 
-def decayed_sums(df: DataFrame, window: WindowSpec, alphas: Mapping[str, float]) -> DataFrame:
+def decayed_sums(df: DataFrame, window: str, alphas: Mapping[str, float]) -> DataFrame:
     """Replace each named column, which has no NULL, by the sum of ``(1 - alpha)**i`` times its value i rows back.
 
     Every pass joins four sums that each cover a quarter of the new reach, so the number of passes
-    grows only with the logarithm of the memory, and all of them share one sort.
+    grows only with the logarithm of the memory, and all of them share the sort of the SQL ``window``.
     """
 
-    def extended(name: str, reach: int) -> Column:
+    def extended(name: str, reach: int) -> str:
+        column, decay = quoted(name), 1 - alphas[name]
         offsets = range(reach, min(reach * _TERMS_PER_PASS, memory_of(alphas[name])), reach)
-        return sum((F.lag(name, back, 0.0).over(window) * (1 - alphas[name]) ** back for back in offsets), F.col(name))
+        return " + ".join([column, *(f"{decay**back}D * lag({column}, {back}, 0) {window}" for back in offsets)])
 
     reach = 1
     while reach < max(map(memory_of, alphas.values())):
-        df = df.withColumns({name: extended(name, reach) for name in alphas})
+        df = df.withColumns({name: F.expr(extended(name, reach)) for name in alphas})
         reach *= _TERMS_PER_PASS
     return df
 
@@ -55,7 +57,7 @@ def ewm_at_known(points: OrderedRows, value: str, alphas: Mapping[str, float]) -
 
     tiling = Tiling(before=max(map(memory_of, alphas.values())), axis=POSITION)
     tiled = tiling.cut(numbered(points).rows()).withColumns(terms)
-    return tiling.trim(decayed_sums(tiled, tiling.window(points.keys), rates)).withColumns(means).drop(*terms)
+    return tiling.trim(decayed_sums(tiled, tiling.over(points.keys), rates)).withColumns(means).drop(*terms)
 
 
 def ewm_smooth(points: OrderedRows, value: str, alphas: Mapping[str, float]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT
-from loadloom.functions.numeric import never_null, whole_div
+from loadloom.functions.numeric import never_null, over, whole_div
 from loadloom.operators.groups import extended_schema
 
 TILE = "_tile"
@@ -49,6 +49,10 @@ class Tiling:
         """One tile with its halo, in order."""
         return Window.partitionBy(*keys, TILE).orderBy(self.axis)
 
+    def over(self, keys: Sequence[str], frame: str = "") -> str:
+        """:meth:`window` as SQL text."""
+        return over([*keys, TILE], self.axis, frame)
+
     def trim(self, tiled: DataFrame) -> DataFrame:
         """Drop the halo copies again."""
         return tiled.where(F.col(TILE) == self.tile_of(self.axis)).drop(TILE)

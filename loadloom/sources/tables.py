@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.columns import TS, ZONE
-from loadloom.functions.numeric import nan_to_null
+from loadloom.functions.numeric import all_known, quoted
 
 # The columns that the library reads from each table.
 SCHEMAS = {
@@ -34,10 +34,9 @@ def clean_rows(df: DataFrame) -> DataFrame:
     Joins would otherwise add that filter to some branches of a plan only, and branches that differ
     cannot share one scan and shuffle.
     """
-    for name in (*ZONE, TS):
-        if name in df.columns:
-            df = df.where(F.col(name).isNotNull())
-    return df.withColumns({name: nan_to_null(name) for name, kind in df.dtypes if kind == "double"})
+    required = df.where(all_known(name for name in (*ZONE, TS) if name in df.columns))
+    doubles = [name for name, kind in df.dtypes if kind == "double"]
+    return required.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in doubles})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

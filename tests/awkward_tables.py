@@ -6,17 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tests.builders import (
-    QUARTER,
-    WEEK,
-    blanked,
-    load_lines,
-    readings,
-    seasonal_load,
-    wave,
-    weather,
-    weather_lines,
-)
+from tests.builders import QUARTER, WEEK, blanked, load_lines, readings, seasonal_load, wave, weather, weather_lines
 
 START = pd.Timestamp("2019-03-20")
 NAN = float("nan")

@@ -104,6 +104,19 @@ def write_folder(path: Path, **tables: pa.Table | pd.DataFrame | Sequence[pd.Dat
     return str(path)
 
 
+def messy_folder(path: Path, load_readings: pd.DataFrame | Sequence[pd.DataFrame], **tables) -> str:
+    """As :func:`write_folder`, with the load delivered badly in ways that leave every slot's load as it is.
+
+    Rows come out of order, twice, again off the quarter-hour or without a value; some empty ones never come.
+    """
+    rows = pd.concat(load_readings if isinstance(load_readings, Sequence) else [load_readings], ignore_index=True)
+    inside = rows.duplicated("zone_id") & rows.duplicated("zone_id", keep="last")
+    absent = inside & rows["load_actual"].isna() & (rows.index % 3 == 0)
+    off_grid = rows[::7].assign(utc_timestamp=rows["utc_timestamp"] + pd.Timedelta(seconds=61))
+    delivered = pd.concat([rows[~absent], rows[::5], off_grid, rows[::11].assign(load_actual=np.nan)])
+    return write_folder(path, load_readings=delivered.sample(frac=1, random_state=0), **tables)
+
+
 def slot_table(spark: SparkSession, series: dict[int, Sequence[float]], first: int = slot_number(MONDAY)) -> DataFrame:
     """``zone_id``, ``slot`` and ``load_actual`` of series that all begin at slot ``first``. NaN becomes NULL."""
     frames = [

@@ -12,7 +12,7 @@ from loadloom.kernels.ward import ward_cuts
 from loadloom.operators.clustering import CLUSTER_COUNTS, label_name
 from loadloom.plans.shapes import cluster_load_shapes, cluster_shares_and_shapes
 from tests import textbook
-from tests.builders import collected, readings, write_folder
+from tests.builders import collected, messy_folder, readings
 
 HELD_OUT = readings(9, np.ones(7 * 24), "2030-01-01", "h")
 
@@ -29,7 +29,7 @@ def hourly(zone: int, profiles: np.ndarray) -> pd.DataFrame:
 @pytest.fixture
 def labels_of(spark, tmp_path):
     def cluster(profiles: np.ndarray) -> dict[int, np.ndarray]:
-        data_dir = write_folder(tmp_path, load_readings=[hourly(1, profiles), HELD_OUT])
+        data_dir = messy_folder(tmp_path, load_readings=[hourly(1, profiles), HELD_OUT])
         result = collected(cluster_load_shapes(spark, data_dir), *ZONE, DAY)
         return {count: result[label_name(count)].to_numpy() for count in CLUSTER_COUNTS}
 
@@ -67,7 +67,7 @@ def test_shares_and_shapes_add_up_to_the_profiles_outside_luxembourg(spark, tmp_
     profiles = np.vstack([random_profiles(29), np.full(24, 9000.0)])
     zones = [hourly(1, profiles[:10]), hourly(2, profiles[10:]), hourly(3, profiles), HELD_OUT]
     listed = pd.DataFrame({"zone_id": [1, 3, 9], "country": ["DE", "LU", "LU"]})
-    data_dir = write_folder(tmp_path, load_readings=zones, grid_zones=listed)
+    data_dir = messy_folder(tmp_path, load_readings=zones, grid_zones=listed)
     result = collected(cluster_shares_and_shapes(spark, data_dir), "k", "cluster", "hour")
 
     assert len(result) == 24 * sum(CLUSTER_COUNTS) and set(result["total_profiles"]) == {30}

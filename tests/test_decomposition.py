@@ -9,7 +9,7 @@ from loadloom.columns import LOAD, TS, ZONE
 from loadloom.kernels.loess import Season, seasonal_and_trend
 from loadloom.plans import decomposition
 from tests import textbook
-from tests.builders import TILE_BORDER, WEEK, blanked, collected, readings, seasonal_load, slot_time, wave, write_folder
+from tests.builders import TILE_BORDER, WEEK, blanked, collected, messy_folder, readings, seasonal_load, slot_time, wave
 
 
 @pytest.fixture
@@ -18,7 +18,7 @@ def decomposed(spark, tmp_path):
 
     def run(job, series: dict[int, np.ndarray], order=(TS,)) -> dict[int, pd.DataFrame]:
         zones = [readings(zone, loads, slot_time(TILE_BORDER - len(loads) // 2)) for zone, loads in series.items()]
-        result = collected(job(spark, write_folder(tmp_path, load_readings=zones)), *ZONE, *order)
+        result = collected(job(spark, messy_folder(tmp_path, load_readings=zones)), *ZONE, *order)
         return {zone: rows.reset_index(drop=True) for zone, rows in result.groupby("zone_id")}
 
     return run

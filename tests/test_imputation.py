@@ -22,10 +22,10 @@ from tests.builders import (
     WEEK,
     blanked,
     collected,
+    messy_folder,
     readings,
     seasonal_load,
     slot_table,
-    write_folder,
 )
 
 
@@ -41,7 +41,7 @@ def test_smoothing_continues_a_line_with_any_daily_pattern(spark, tmp_path):
     truth = 500 + 0.4 * np.arange(3000) + np.resize(np.random.default_rng(0).uniform(-90, 90, 96), 3000)
     young = blanked(truth[:300], (0, 4), (195, 1), (197, 2))
     zones = [readings(1, blanked(truth, (960, 96), (2904, 96))), readings(2, young)]
-    result = collected(filling.impute_exponential_smoothing(spark, write_folder(tmp_path, load_readings=zones)), TS)
+    result = collected(filling.impute_exponential_smoothing(spark, messy_folder(tmp_path, load_readings=zones)), TS)
 
     assert result.groupby("history_known")["steps_ahead"].max().to_dict() == {192: 2, 960: 96, 2808: 96}
     assert_allclose(result["predicted"], truth[positions(result[TS])], rtol=1e-4)
@@ -50,7 +50,7 @@ def test_smoothing_continues_a_line_with_any_daily_pattern(spark, tmp_path):
 def test_regression_continues_a_line_with_daily_and_weekly_waves(spark, tmp_path):
     truth = seasonal_load(6000, slope=0.3)
     zones = [readings(1, blanked(truth, (1344, 150), (5000, 150))), readings(2, blanked(truth[:1400], (1343, 5)))]
-    result = collected(filling.impute_seasonal_regression(spark, write_folder(tmp_path, load_readings=zones)), TS)
+    result = collected(filling.impute_seasonal_regression(spark, messy_folder(tmp_path, load_readings=zones)), TS)
 
     assert result["zone_id"].tolist() == [1] * 300
     assert_allclose(result["predicted"], truth[positions(result[TS])], rtol=1e-3)
@@ -81,7 +81,7 @@ def test_each_gap_gets_the_method_of_its_length_or_the_next_that_works(spark, tm
     }
     loads = blanked(truth, *methods)
     zones = [readings(1, loads), readings(2, blanked(np.arange(300), (0, 1), (10, 200))), readings(3, [np.nan] * 2)]
-    stored = filling.impute_by_gap_length(spark, write_folder(tmp_path, load_readings=zones), folder.path)
+    stored = filling.impute_by_gap_length(spark, messy_folder(tmp_path, load_readings=zones), folder.path)
     long, short, empty = (rows.reset_index() for _, rows in collected(stored, *ZONE, TS).groupby("zone_id"))
 
     fills = {"linear": pd.Series(loads).interpolate(), "profile": typical_week(loads), "regression": truth}
@@ -108,7 +108,7 @@ def test_routing_is_scored_without_seeing_the_hidden_loads(spark, tmp_path):
         [(number, 1, MONDAY + start * QUARTER, size) for number, (start, size) in enumerate(planned)],
         columns=["mask_id", "zone_id", "start_ts", "gap_size"],
     ).astype({"gap_size": "int32"})
-    data_dir = write_folder(tmp_path, load_readings=readings(1, truth), gap_masks=masks)
+    data_dir = messy_folder(tmp_path, load_readings=readings(1, truth), gap_masks=masks)
     result = collected(gap_trials.evaluate_gap_routing(spark, data_dir), "band").set_index("band")
 
     seen = blanked(truth, *bands.values())
@@ -144,7 +144,7 @@ def study_folder(spark, tmp_path_factory) -> JobFolder:
 @pytest.fixture(scope="module")
 def trials(spark, tmp_path_factory, study_folder) -> pd.DataFrame:
     one_anchor_short = readings(2, seasonal_load(1344 + 476 + 23))
-    data_dir = write_folder(tmp_path_factory.mktemp("data"), load_readings=[readings(1, STUDIED), one_anchor_short])
+    data_dir = messy_folder(tmp_path_factory.mktemp("data"), load_readings=[readings(1, STUDIED), one_anchor_short])
     return collected(gap_trials.imputation_study(spark, data_dir, study_folder.path), "trial", "n", "method")
 
 

@@ -43,6 +43,12 @@ def test_csv_files_become_a_panel_that_a_rerun_replaces(spark, tmp_path, folder)
     assert [row[TS] for row in folder.table("quarantine/load_wide").read().collect()] == ["2018-01-01T00:4"]
 
 
+def test_a_single_delivery_needs_no_dataset_and_regions_are_not_countries(spark, tmp_path):
+    lines = load_lines(1, np.ones(1)).drop(columns="dataset_id").assign(**{f"de11{GERMAN_LOAD[2:]}": 99.0})
+    german = deliveries.build_load_panel(spark, deliver(tmp_path, lines)).where("country = 'DE'")
+    assert [(row.dataset_id, row.load_actual) for row in german.collect()] == [(0, 3)]
+
+
 def test_an_absent_country_is_named(spark, tmp_path):
     data_dir = deliver(tmp_path, load_lines(1, np.ones(2)).drop(columns=GERMAN_LOAD))
     with pytest.raises(ValueError, match=GERMAN_LOAD):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadloom.operators.quality import check_row_count
 from loadloom.plans.feeds import stage_load_grid
 from loadloom.plans.runs import compare_runs
+from loadloom.session import wide_rows
 from loadloom.sources.job_folder import StageFailed
 from loadloom.sources.scratch import materialize, shared_folder
 from tests.builders import readings, write_folder
@@ -77,6 +78,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_setting_changed_for_wide_rows_is_restored_after_a_failure():
+    settings = {"spark.sql.codegen.hugeMethodLimit": "12345"}
+    session = SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__))
+    with pytest.raises(ZeroDivisionError), wide_rows(session):
+        raise ZeroDivisionError
+    assert list(settings.values()) == ["12345"]
+
+
 def test_the_grid_is_stored_by_month_and_never_doubled(spark, tmp_path, folder):
     data_dir = write_folder(tmp_path, load_readings=readings(1, [1, 2], "2018-12-31 23:30", "45min"))
     for _ in range(2):
