@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom import plans, streaming
 
 _JOB_PARAMETERS = ["spark", "data_dir"]
-_OPTION_TYPES = {int: int, str: str, str | None: str}
+# The job parameters that can be set from the command line: their type and meaning.
+_OPTIONS = {
+    "output_dir": (str, "where the job stores its tables; give the same folder again to resume"),
+    "experiment": (str, "the name under which the run is logged (default: %(default)s)"),
+    "candidates": (int, "settings to try per series (default: %(default)s)"),
+    "folds": (int, "time-ordered folds to score each setting on (default: %(default)s)"),
+    "batches": (int, "batches to cut the new rows into (default: %(default)s)"),
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -28,7 +35,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its text and number parameters."""
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="loadloom", description="Prepare, repair and forecast load series on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in find_jobs().items():
@@ -38,10 +45,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result", help="a new folder to write the result to; without it, a preview is shown")
-        for parameter in list(inspect.signature(job).parameters.values())[len(_JOB_PARAMETERS) :]:
-            if parameter.annotation in _OPTION_TYPES:
-                option, kind = f"--{parameter.name.replace('_', '-')}", _OPTION_TYPES[parameter.annotation]
-                command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name in _OPTIONS:
+                option, (kind, meaning) = f"--{parameter.name.replace('_', '-')}", _OPTIONS[parameter.name]
+                command.add_argument(option, type=kind, default=parameter.default, help=meaning)
     return parser
 
 

@@ -132,8 +132,7 @@ def compare_methods(
         (F.col(GAP_START) + offset).alias(SLOT),
         *(model.forecast(offset).alias(model.name) for model in models),
     )
-    typical = with_profile(slots, weekday_profile(slots, keys, value), keys).select(*keys, SLOT, value, "profile")
-    paths = spread(join_on_slots(paths, typical, keys), *trial)
+    paths = spread(with_profile(join_on_slots(paths, slots, keys), weekday_profile(slots, keys, value), keys), *trial)
 
     sums = {f"{model.name}_sum": F.coalesce(model.name, truth) for model in models}
     paths = decayed_sums(paths.withColumns(sums), over(trial, OFFSET), dict.fromkeys(sums, alpha))

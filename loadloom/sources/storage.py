@@ -48,8 +48,8 @@ def parquet_options(df: DataFrame) -> dict[str, str]:
 
 def without_rows(new: DataFrame, old: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``new`` that no row of ``old`` equals in the columns ``on``, NULLs included."""
-    same = " AND ".join(f"new.{name} <=> old.{name}" for name in map(quoted, on))
-    return new.alias("new").join(old.alias("old"), F.expr(same), "left_anti")
+    same = " AND ".join(f"_new.{name} <=> _old.{name}" for name in map(quoted, on))
+    return new.alias("_new").join(old.alias("_old"), F.expr(same), "left_anti")
 
 
 class StoredTable:
@@ -75,9 +75,9 @@ class StoredTable:
         """The folders that hold the current rows. All others under the table's path are superseded or unfinished."""
         return [self._location(write.name) for write in self._writes()]
 
-    def read(self) -> DataFrame:
-        """The current rows, with the column order and types they were written with."""
-        writes = self._writes()
+    def read(self, part: slice = slice(None)) -> DataFrame:
+        """The current rows, or those in a ``part`` of :meth:`locations`, under the schema they were written with."""
+        writes = self._writes()[part]
         if not writes:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(json.loads(self._markers.read_text(writes[-1].name)))
@@ -141,7 +141,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()):
         self.keys = list(keys)
-        self._newest_by = [*newest_by, _BATCH]
+        self._newest_by = list(newest_by)
         self._changes = StoredTable(spark, path)
 
     def exists(self) -> bool:
@@ -154,12 +154,19 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal a row of ``matching``, whose columns are key columns."""
-        changes = self._changes.read()
-        columns = changes.drop(_BATCH).columns
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc_nulls_last, self._newest_by))
-        return changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").select(columns)
+
+        def changes(part: slice) -> DataFrame:
+            rows = self._changes.read(part)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        if self._newest_by:
+            return self._newest(changes(slice(None)))
+        # The first write is usually most of the table. While the later ones are small, it is never shuffled.
+        first = changes(slice(1)).drop(_BATCH)
+        if len(self._changes.locations()) == 1:
+            return first
+        later = changes(slice(1, None))
+        return without_rows(first, later, self.keys).unionByName(self._newest(later))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert ``rows`` or replace those with their keys. Replaying a batch changes nothing."""
@@ -170,6 +177,10 @@ class KeyedTable:
         """Rewrite the table with only its current rows."""
         self._changes.compact(self._stamped(self.read(), self.last_batch()))
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc_nulls_last, [*self._newest_by, _BATCH]))
+        return changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age", _BATCH)
+
     @staticmethod
     def _stamped(rows: DataFrame, batch: int) -> DataFrame:
         return rows.withColumn(_BATCH, F.lit(batch).cast("long"))

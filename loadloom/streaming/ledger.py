@@ -41,12 +41,9 @@ class Ledger:
         self._table = folder.table(name, partition_by=[_MONTH])
 
     def revise(self, rows: DataFrame, batch_id: int | None, keys: Sequence[str], step: int) -> DataFrame:
-        """Record a batch and return all rows, old and new, of the series' hours or days that it touches.
-
-        Repeats are recorded and returned as they came.
-        """
+        """Record a batch and return the distinct rows, old and new, of the series' hours or days that it touches."""
         touched = Stretches(self._record(rows, batch_id), keys, step)
-        return touched.keep(self._read_days(touched.days()))
+        return touched.keep(self._read_days(touched.days()).distinct())
 
     def record_new(self, rows: DataFrame, batch_id: int) -> None:
         """Append the distinct rows that no earlier batch has brought."""
