@@ -1,4 +1,4 @@
-"""Small NumPy routines for the steps that SQL cannot state: recurrences, convolutions and linear solves.
+"""Small NumPy routines for the steps that SQL cannot state: recurrences, convolutions, solves and trees.
 
-Each one sees a bounded input that Spark prepared: one tile of a series, or a few aggregated matrices.
+Each one sees a bounded input that Spark prepared: one tile or shard of a series, or a few aggregated matrices.
 """

@@ -4,7 +4,7 @@
 series and ``slot`` (see :mod:`loadloom.functions.clock`) and may lack slots, unless it is called dense.
 Missing values are NULL, never NaN.
 
-No operator gives a whole series to one task. Those with a bounded reach work on tiles
+No task ever gets an unbounded share of a series. Operators with a bounded reach work on tiles
 (:mod:`~loadloom.operators.tiles`); those that may look back or ahead without limit work on blocks
 (:mod:`~loadloom.operators.ordered`).
 """

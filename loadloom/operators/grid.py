@@ -137,6 +137,6 @@ def upsample(
         before = Anchor(F.coalesce(known_at, left_at), F.coalesce(value, left))
         filled.append(on_line(F.col("_fine"), before, Anchor(F.col(right_at), F.col(right))).alias(name))
 
-    anchored = OrderedRows.by_slot(coarse, keys).annotate(**neighbours).rows()
+    anchored = OrderedRows.by_slot(coarse.select(*keys, SLOT, *interpolate, *carry), keys).annotate(**neighbours).rows()
     fine = expand(anchored, slot, F.coalesce(F.col("_next_row") - 1, slot), "_fine")
     return fine.select(*keys, F.col("_fine").alias(SLOT), *filled, *carry)

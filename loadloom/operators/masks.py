@@ -28,7 +28,7 @@ def overlapping_gaps(planned: DataFrame, keys: Sequence[str], tie_break: str) ->
     and ``shared_slots`` (its slots that they already cover).
     """
     start, stop, earlier_stop = F.col(GAP_START), gap_end() + 1, F.col("earlier_stop")
-    ordered = OrderedRows.by_range(planned, keys, [GAP_START, tie_break])
+    ordered = OrderedRows.by_size(planned, keys, [GAP_START, tie_break])
     collides = F.coalesce(start <= earlier_stop, F.lit(False))
     shared = F.when(collides, F.least(stop, earlier_stop) - start).otherwise(0)
     compared = ordered.annotate(earlier_stop=earlier_max(stop)).rows()

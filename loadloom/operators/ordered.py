@@ -1,6 +1,6 @@
-"""Running columns over series of any length, without sorting a series in one task.
+"""Running columns over series of any length, without ever sorting an unbounded number of rows in one task.
 
-A row number or "the last known value" can depend on rows arbitrarily far away. The series is cut
+A row number or "the last known value" can depend on rows arbitrarily far away. A long series is cut
 into consecutive blocks. Each block computes the column on its own and reports a one-row summary;
 a window over those summaries tells every block what lies before and after it.
 """
@@ -12,14 +12,18 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadloom.columns import SLOT, TS
-from loadloom.functions.numeric import all_known, never_null, quoted
+from loadloom.columns import SLOT
+from loadloom.functions.numeric import all_known, quoted
 from loadloom.operators.tiles import Tiling
 from loadloom.session import shuffle_partitions
 from loadloom.sources.scratch import materialize
 
 BLOCK = "_block"
-LARGEST_BLOCK = 200_000
+# A series of up to this many rows, over five years of quarter-hours, needs no blocks.
+LONGEST_WHOLE = 200_000
+_MOST_BROADCAST_KEYS = 500_000
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Running(NamedTuple):
@@ -36,83 +40,99 @@ class Running(NamedTuple):
     """The final column from ``within`` and ``across``."""
 
 
-def _in_equal_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Spark samples the range bounds, so the assignment is written down before anything relies on it."""
-    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+def _shuffled_by_block(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One shuffle serves the window, the summaries and their join, if it already has that join's filter."""
+    return df.where(all_known([*keys, BLOCK])).repartition(*keys, BLOCK)
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows that are unique by ``keys`` and ``order``, each assigned to a block of bounded size."""
+    """Rows that are unique by ``keys`` and ``order``. Series are ``blocked``, or ``whole`` if known to be short."""
 
-    frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    blocked: DataFrame | None = None
+    whole: DataFrame | None = None
 
     @classmethod
     def by_slot(cls, df: DataFrame, keys: Sequence[str], axis: str = SLOT) -> Self:
         """Blocks of a fixed number of slots, or of steps on another integer axis."""
-        return cls._blocked(df.withColumn(BLOCK, Tiling().tile_of(axis)), keys, [axis])
-
-    @classmethod
-    def by_range(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Blocks of equal size under any order and any skew, for the price of one more pass."""
-        return cls._blocked(_in_equal_blocks(df, keys, order), keys, order)
+        return cls(keys, [axis], _shuffled_by_block(df.withColumn(BLOCK, Tiling().tile_of(axis)), keys))
 
     @classmethod
-    def by_time(
+    def by_size(
         cls,
         df: DataFrame,
         keys: Sequence[str],
-        ts: str = TS,
-        sized_on: DataFrame | None = None,
-        largest_block: int = LARGEST_BLOCK,
+        order: Sequence[str],
+        make_unique: Change = lambda rows: rows,
+        longest_whole: int | None = None,
     ) -> Self:
-        """One block per day. Only the series with more than ``largest_block`` rows in some day are cut by range.
+        """Count the series of a stored table, and cut only the long ones into equal blocks under any order.
 
-        ``sized_on`` is a table with at least the rows of ``df`` that is cheaper to count.
+        The aggregation ``make_unique`` shares the one shuffle of the short series, and runs first for the long ones.
         """
-        day = never_null(F.unix_date(F.to_date(ts)))
-        rows_per_day = (df if sized_on is None else sized_on).groupBy(*keys, day).count()
-        crowded = materialize(rows_per_day.where(F.col("count") > largest_block).select(*keys))
-        blocked = df.withColumn(BLOCK, day)
-        if not crowded.isEmpty():
-            ranged = _in_equal_blocks(df.join(crowded, list(keys), "left_semi"), keys, [ts])
-            blocked = blocked.join(crowded, list(keys), "left_anti").unionByName(ranged)
-        return cls._blocked(blocked, keys, [ts])
-
-    @classmethod
-    def _blocked(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """One shuffle serves the window, the summaries and their join, if it already has that join's filter."""
-        return cls(df.where(all_known([*keys, BLOCK])).repartition(*keys, BLOCK), keys, order)
+        sizes = df.groupBy(*keys).count()
+        long = materialize(sizes.where(F.col("count") > (longest_whole or LONGEST_WHOLE)).select(*keys))
+        long_series = long.count()
+        if not long_series:
+            return cls(keys, order, whole=make_unique(df.repartition(*keys)))
+
+        long = F.broadcast(long) if long_series <= _MOST_BROADCAST_KEYS else long
+        short_rows, long_rows = (df.join(long, list(keys), how) for how in ("left_anti", "left_semi"))
+        ranged = make_unique(long_rows).repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
+        # Spark samples the range bounds, so the assignment is written down before anything relies on it.
+        blocked = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        return cls(keys, order, _shuffled_by_block(blocked, keys), make_unique(short_rows.repartition(*keys)))
 
     def annotate(self, **columns: Running) -> Self:
         """Add running columns under the given names."""
+        sources = {f"_{name}_source": running.source for name, running in columns.items()}
+        series = Window.partitionBy(*self.keys).orderBy(*self.order)
+
+        def in_one_piece(rows: DataFrame) -> DataFrame:
+            within = {name: columns[name].within(source, series) for name, source in zip(columns, sources)}
+            return rows.withColumns(sources).withColumns(within).drop(*sources)
+
+        return self._changed(lambda rows: self._across_blocks(rows, columns, sources), in_one_piece)
+
+    def transform(self, change: Change) -> Self:
+        """Filter or extend the rows one by one."""
+        return self._changed(change, change)
+
+    def rows(self) -> DataFrame:
+        """All rows, without their block."""
+        if self.blocked is None:
+            return self.whole
+        return self.blocked.drop(BLOCK) if self.whole is None else self.whole.unionByName(self.blocked.drop(BLOCK))
+
+    def _changed(self, blocked: Change, whole: Change) -> Self:
+        return replace(
+            self,
+            blocked=None if self.blocked is None else blocked(self.blocked),
+            whole=None if self.whole is None else whole(self.whole),
+        )
+
+    def _across_blocks(self, rows: DataFrame, columns: dict[str, Running], sources: dict[str, Column]) -> DataFrame:
         block = [*self.keys, BLOCK]
         rows_of_block = Window.partitionBy(*block).orderBy(*self.order)
         blocks_of_series = Window.partitionBy(*self.keys).orderBy(BLOCK)
         order = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
 
-        sources, within, summaries, across, merged = {}, {}, [], {}, {}
-        for name, running in columns.items():
-            source, carried = f"_{name}_source", f"_{name}_carried"
-            sources[source] = running.source
+        within, summaries, across, merged = {}, [], {}, {}
+        for (name, running), source in zip(columns.items(), sources):
+            carried = f"_{name}_carried"
             within[name] = running.within(source, rows_of_block)
             summaries.append(running.summary(F.col(source), order, F.col(name)).alias(carried))
             across[carried] = running.across(carried, blocks_of_series)
             merged[name] = running.merge(F.col(name), F.col(carried))
 
-        local = self.frame.withColumns(sources).withColumns(within)
+        local = rows.withColumns(sources).withColumns(within)
         # Spark shares a shuffle only between branches that read the same columns, so the summaries read all.
-        summaries.append(F.max(F.hash(*map(quoted, self.frame.columns))).alias("_all_columns"))
+        summaries.append(F.max(F.hash(*map(quoted, rows.columns))).alias("_all_columns"))
         summarised = local.groupBy(*block).agg(*summaries).where(F.col("_all_columns").isNotNull())
         context = summarised.drop("_all_columns").withColumns(across).hint("shuffle_hash")
-        return replace(self, frame=local.join(context, block).withColumns(merged).drop(*sources, *across))
-
-    def rows(self) -> DataFrame:
-        """The rows without their block."""
-        return self.frame.drop(BLOCK)
+        return local.join(context, block).withColumns(merged).drop(*sources, *across)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -127,7 +147,7 @@ def position() -> Running:
     """The row's place in its series, from 0."""
     return Running(
         source=F.lit(1),
-        within=lambda _, window: F.row_number().over(window) - 1,
+        within=lambda _, window: F.row_number().over(window).cast("long") - 1,
         summary=lambda source, *_: F.count(source),
         across=lambda name, window: F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0)),
         merge=lambda inside, offset: inside + offset,
@@ -136,14 +156,11 @@ def position() -> Running:
 
 def overall(aggregate: Callable[[Column | str], Column], column: Column) -> Running:
     """``F.min``, ``F.max`` or ``F.sum`` of a column over the whole series."""
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return Running(
-        source=column,
-        within=lambda *_: F.lit(None),
-        summary=lambda source, *_: aggregate(source),
-        across=lambda name, window: aggregate(name).over(window.rowsBetween(*everything)),
-        merge=lambda _, total: total,
-    )
+
+    def total(name: str, window: WindowSpec) -> Column:
+        return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    return Running(column, total, lambda source, *_: aggregate(source), total, lambda _, of_all_blocks: of_all_blocks)
 
 
 def earlier_max(column: Column) -> Running:

@@ -22,7 +22,7 @@ def point_means(readings: DataFrame, keys: Sequence[str], value: str, ts: str =
 
 def ordered_points(readings: DataFrame, keys: Sequence[str], value: str, ts: str = TS) -> OrderedRows:
     """:func:`point_means` in time order, the input of the operators below."""
-    return OrderedRows.by_time(point_means(readings, keys, value, ts), keys, ts, sized_on=readings)
+    return OrderedRows.by_size(readings, keys, [ts], lambda rows: point_means(rows, keys, value, ts))
 
 
 def numbered(points: OrderedRows) -> OrderedRows:

@@ -36,10 +36,12 @@ def assign_folds(series: OrderedRows, folds: int) -> OrderedRows:
     Of n rows, each fold tests ``n div (folds + 1)`` consecutive ones and trains on all earlier rows;
     the last fold ends with the series. Series with too few rows for that are left out.
     """
-    placed = series.annotate(_position=position(), _rows=overall(F.sum, F.lit(1))).frame
-    from_end = whole_div(F.col("_rows") - 1 - F.col("_position"), F.greatest(whole_div("_rows", folds + 1), F.lit(1)))
-    assigned = placed.where(F.col("_rows") > folds).withColumn(FOLD, F.greatest(folds - from_end, F.lit(0)).cast("int"))
-    return OrderedRows(assigned.drop("_position", "_rows"), series.keys, series.order)
+    test_rows = F.greatest(whole_div("_rows", folds + 1), F.lit(1))
+    from_end = whole_div(F.col("_rows") - 1 - F.col("_position"), test_rows)
+    fold = F.greatest(folds - from_end, F.lit(0)).cast("int")
+    return series.annotate(_position=position(), _rows=overall(F.sum, F.lit(1))).transform(
+        lambda rows: rows.where(F.col("_rows") > folds).withColumn(FOLD, fold).drop("_position", "_rows")
+    )
 
 
 def time_series_folds(series: OrderedRows, folds: int) -> DataFrame:

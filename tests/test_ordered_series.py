@@ -1,5 +1,7 @@
 """Operators that cut a series into blocks or tiles give the result of the whole series."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -19,20 +21,25 @@ _ = float("nan")
 LOADS = blanked(seasonal_load(900, noise=0.1), (0, 2), (95, 3), (200, 450), (651, 20), (895, 5))
 
 
+def in_order(spark, rows: pd.DataFrame, longest_whole: int) -> OrderedRows:
+    unique = partial(points.point_means, keys=ZONE, value=LOAD)
+    return OrderedRows.by_size(as_spark(spark, rows), ZONE, [TS], unique, longest_whole)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark) -> OrderedRows:
-    """The same loads twice: over nine days in zone 1, and within one second in zone 2."""
-    rows = as_spark(spark, pd.concat([readings(1, LOADS), readings(2, LOADS, step="1ms")]))
-    return OrderedRows.by_time(rows, ZONE, largest_block=100)
+    """The same loads in two zones. The second reports them all within a second, and three times over."""
+    return in_order(spark, pd.concat([readings(1, LOADS), *[readings(2, LOADS, step="1ms")] * 3]), len(LOADS))
 
 
 def one_per_block(spark, loads) -> OrderedRows:
-    return points.ordered_points(as_spark(spark, readings(1, loads, step="2D")), ZONE, LOAD)
+    rows = readings(1, loads).assign(slot=np.arange(len(loads)) * SMALLEST_TILE)
+    return OrderedRows.by_slot(as_spark(spark, rows), ZONE)
 
 
-def test_a_crowded_day_is_shared_among_blocks(skewed):
-    sizes = skewed.frame.groupBy(*ZONE, BLOCK).count()
-    assert sizes.select(F.max("count")).first()[0] < len(LOADS) / 2
+def test_only_the_long_series_is_shared_among_blocks(skewed):
+    sizes = collected(skewed.blocked.groupBy(*ZONE, BLOCK).count(), BLOCK)
+    assert set(sizes["zone_id"]) == {2} and sizes["count"].max() < len(LOADS) / 2
 
 
 @pytest.mark.parametrize(
