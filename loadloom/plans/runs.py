@@ -32,9 +32,13 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add new runs to the stored results, then rank all finished ones by error within experiment and zone."""
+    """Add new runs to the stored results, then rank all finished ones by error within experiment and zone.
+
+    A run is stored only once, so one that is still running waits for a later export.
+    """
     results = JobFolder(spark, output_dir).table("run_results")
-    results.append_new(Inputs(spark, data_dir).table("model_runs").drop("importances"), RUN)
+    ended = Inputs(spark, data_dir).table("model_runs").where(F.col("run_status") != "RUNNING")
+    results.append_new(ended.drop("importances"), RUN)
     return importance.compare_runs(_finished(results.read()), ["experiment_name", *ZONE]).select(
         *RUN,
         "experiment_name",

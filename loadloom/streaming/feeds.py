@@ -16,7 +16,7 @@ from loadloom.sources.files import Folder
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.storage import CSV_OPTIONS, StoredTable
 from loadloom.sources.tables import SCHEMAS, clean_rows, read_table
-from loadloom.sources.wide_files import read_wide, wide_schema
+from loadloom.sources.wide_files import check_header, read_wide, wide_schema
 
 # A backlog is worked off in at least this many batches, so that a stop never loses all progress.
 FEWEST_BATCHES = 3
@@ -49,6 +49,7 @@ def wide_stream(folder: JobFolder, data_dir: str, name: str) -> DataFrame:
     """The lines of headered wide CSV files. A file with another header stops the stream."""
     spark, path = folder.spark, f"{data_dir}/{name}.csv"
     lines = read_wide(spark, data_dir, name)
+    check_header(name, lines.columns)
     if not Folder(spark, path).is_folder():
         path = _split_archive(lines, parse_utc(TS), folder.csv_table(f"landing/{name}"))
     backlog = spark.read.schema(wide_schema(lines.columns)).csv(path)

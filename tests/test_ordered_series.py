@@ -85,6 +85,14 @@ def test_lags_and_rolling_means_cross_tile_borders(spark):
     assert_allclose(result["load_actual_1_rollmean_4"], by_zone.shift(2).rolling(4).mean())
 
 
+def test_operators_compose_under_any_keys_and_column_names(spark):
+    rows = readings(1, [1, _, 3, 4, 5, 6]).rename(columns={"zone_id": "meter", TS: "read_at", LOAD: "kw"})
+    keys = ["site", "meter"]
+    slots = grid.slot_means(as_spark(spark, rows.assign(site="north")), keys, "kw", ts="read_at")
+    result = collected(lags.add_lag_features(gaps.filled_grid(slots, keys, "kw"), keys, ["kw"], [1]), SLOT)
+    assert_allclose(result[["kw_lag_1", "kw_1_rollmean_3"]].T, [[_, 1, 2, 3, 4, 5], [_, _, _, _, 2, 3]])
+
+
 def test_gaps_are_found_wherever_they_meet_tile_borders(spark):
     """Every pattern of known and missing loads on six slots, around two borders with an empty tile between."""
     places = TILE_BORDER + np.array([-3, -1, 0, 2, 2 * SMALLEST_TILE, 2 * SMALLEST_TILE + 1])

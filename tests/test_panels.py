@@ -49,10 +49,11 @@ def test_a_single_delivery_needs_no_dataset_and_regions_are_not_countries(spark,
     assert [(row.dataset_id, row.load_actual) for row in german.collect()] == [(0, 3)]
 
 
-def test_an_absent_country_is_named(spark, tmp_path):
+@pytest.mark.parametrize("job", ["build_load_panel", "validate_wide_files", "coverage_summary"])
+def test_an_absent_country_is_named(spark, tmp_path, job):
     data_dir = deliver(tmp_path, load_lines(1, np.ones(2)).drop(columns=GERMAN_LOAD))
     with pytest.raises(ValueError, match=GERMAN_LOAD):
-        deliveries.build_load_panel(spark, data_dir)
+        getattr(deliveries, job)(spark, data_dir)
 
 
 def test_a_file_with_another_header_stops_the_job(spark, tmp_path):
