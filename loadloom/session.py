@@ -5,7 +5,7 @@ The library works with any session and leaves its settings as they were. On a cl
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,18 +49,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def wide_rows(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run actions under one changed session setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """Run actions on rows of about a hundred columns.
 
     Spark fuses such a stage into one method that is too long for the JVM to compile, and it then runs
     several times slower. Within this context those stages are generated operator by operator instead.
     """
-    before = spark.conf.get(_METHOD_LIMIT)
-    spark.conf.set(_METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
-    try:
-        yield
-    finally:
-        spark.conf.set(_METHOD_LIMIT, before)
+    return setting(spark, _METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:

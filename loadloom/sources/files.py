@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -53,5 +56,15 @@ class Folder:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def created_for_a_while(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it again when the context ends."""
+        self.create_for_this_run()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
     def _child(self, name: str):
         return self._path_type(self._path, name)

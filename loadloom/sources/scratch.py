@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.session import setting
 from loadloom.sources.files import Folder
 from loadloom.sources.storage import parquet_options
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -39,8 +44,21 @@ def materialize(df: DataFrame) -> DataFrame:
     A written table, unlike ``checkpoint()``, keeps column pruning, filter pushdown and true size
     statistics for everything that reads it.
     """
-    path = scratch_path(df.sparkSession)
-    df.write.options(**parquet_options(df)).parquet(path)
+    return _store(df, scratch_path(df.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Provide a function like :func:`materialize` whose tables last only as long as the context."""
+    folder = Folder(spark, unused_path(spark, "scratch"))
+    with folder.created_for_a_while():
+        yield lambda df: _store(df, f"{folder.path}/{uuid.uuid4().hex}")
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write and reopen a table. Nothing reads the shuffles that led to it again, so their disk is freed at once."""
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.options(**parquet_options(df)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

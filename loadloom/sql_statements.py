@@ -14,4 +14,5 @@ _PACKAGE = Path(__file__).parent
 def sql_statements() -> dict[str, str]:
     """The complete SQL of every job that has some, by the job's name."""
     shared = {path.stem: path.read_text().strip() for path in _PACKAGE.glob("plans/sql/shared/*.sql")}
-    return {path.stem: Template(path.read_text()).substitute(shared) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = sorted([*_PACKAGE.glob("plans/sql/*.sql"), *_PACKAGE.glob("streaming/sql/*.sql")])
+    return {path.stem: Template(path.read_text()).substitute(shared) for path in paths}
