@@ -24,10 +24,11 @@ def sort_into_parts(df: DataFrame, order: Sequence[Column], parts: int) -> DataF
     return ranged.select("row", F.spark_partition_id().alias("part"))
 
 
-def sum_before(stored: DataFrame, weight: Column) -> Column:
-    """The sum of ``weight`` over all earlier rows of a stored table that ``part`` and ``place`` put in order."""
-    so_far = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _sum_of_earlier_parts(stored, weight) + F.sum(weight).over(so_far) - weight
+def sum_of_earlier_parts(stored: DataFrame, weight: Column) -> Column:
+    """The sum of ``weight`` over all rows of a stored table with a smaller ``part``. It collects a number per part."""
+    totals = dict(stored.groupBy("part").agg(F.sum(weight)).collect())
+    earlier = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
+    return long_array(list(earlier))[F.col("part")]
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], weight: str, store: Store = materialize) -> DataFrame:
@@ -38,12 +39,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], weight: str, store: S
     """
     ranged = sort_into_parts(df, order, shuffle_partitions(df.sparkSession))
     stored = store(ranged.withColumn("place", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)))
-    number = _sum_of_earlier_parts(stored, F.lit(1)) + F.col("place")
-    return stored.select("row", number.alias("number"), sum_before(stored, F.col("row")[weight]).alias("offset"))
-
-
-def _sum_of_earlier_parts(stored: DataFrame, weight: Column) -> Column:
-    """Collects one number per partition."""
-    totals = dict(stored.groupBy("part").agg(F.sum(weight)).collect())
-    earlier = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
-    return long_array(list(earlier))[F.col("part")]
+    own = F.col("row")[weight]
+    so_far = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = sum_of_earlier_parts(stored, F.lit(1)) + F.col("place")
+    offset = sum_of_earlier_parts(stored, own) + F.sum(own).over(so_far) - own
+    return stored.select("row", number.alias("number"), offset.alias("offset"))
