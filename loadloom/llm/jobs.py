@@ -1,18 +1,27 @@
 """Reports on a corpus folder: each applies one operator to a whole table and sums up what it did per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm.decontamination import find_contamination
-from loadloom.llm.expressions import nulls_last, whole_text
+from loadloom.llm.expressions import bind, nulls_last, whole_text, with_fields, words
 from loadloom.llm.license_scan import scan_licenses
 from loadloom.llm.line_frequency import judge_by_line_frequency
+from loadloom.llm.maximal_repeats import remove_repeats
 from loadloom.llm.mixing import Mix, plan_mix, weights_in_turn
+from loadloom.llm.near_duplicates import group_near_duplicates
+from loadloom.llm.phrase_dedup import remove_repeated_passages
 from loadloom.llm.sharding import assign_shards, stored_size
+from loadloom.llm.token_store import read_documents, write_token_store
+from loadloom.sources.scratch import unused_path
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 TRAINING_MIX = Mix(budget=1.5, max_epochs=2)
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -64,3 +73,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, and the shards that they go to."""
     planned = plan_mix(read_corpus_table(spark, data_dir), weights_in_turn(SOURCE_WEIGHTS), TRAINING_MIX)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document loses to passages of earlier documents, and a digest of the rest."""
+
+    def summary(kept: Column) -> Column:
+        digest = F.sha2(F.concat_ws(" ", kept), 256)
+        return F.struct((F.size(kept) + F.col("n_removed")).alias("n_words"), digest.alias("kept_sha256"))
+
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir))
+    summed = with_fields(cut, bind(words(F.col("kept_text")), summary))
+    return summed.select("doc_id", "n_words", "n_removed", "kept_sha256", "removed_spans")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each document loses to long repeats anywhere in the corpus, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that stays."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir)).drop("digest")
+
+
+def token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents to a token store, and list them as read back from it."""
+    return store_and_list_tokens(read_corpus_table(spark, data_dir), output_dir)
+
+
+def store_and_list_tokens(docs: DataFrame, path: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
+    """Write a token store, and read back each document's place in it and a checksum of its ids.
+
+    Without a ``path`` the store gets a new folder under ``spark.checkpoint.dir``, which is logged. The default
+    tokenizer lies in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = path or unused_path(docs.sparkSession, "tokens")
+    write_token_store(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    logging.getLogger(__name__).info("The token store is in %s", path)
+    stored = read_documents(docs.sparkSession, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
