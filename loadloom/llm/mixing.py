@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weight: Column, mix: Mix = Mix(), shard_column:
     key = free_name(docs, "_key")
     distinct = docs.withColumn(key, _row_key(docs)).dropDuplicates([key])
     packed = distinct.select(F.col(key).alias("row_key"), F.struct(*map(quoted, docs.columns)).alias("row"))
-    dealt = packed.join(copies, "row_key").repartition("shard")
+    dealt = packed.join(copies.hint("merge"), "row_key").repartition("shard")
     shuffled = dealt.sortWithinPartitions("shard", F.xxhash64(F.lit(mix.seed), "number", "copy"))
     if shard_column:
         shuffled = shuffled.withColumn("row", F.col("row").withField(quoted(shard_column), F.col("shard")))

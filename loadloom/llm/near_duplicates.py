@@ -100,7 +100,7 @@ def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     key, doc_id = free_name(docs, "_key"), F.col("doc_id").cast("string")
     keyed = docs.withColumn(key, F.concat_ws(":", F.sha2(whole_text(), 256), doc_id))
     keys = wanted.withColumn(key, F.concat_ws(":", "digest", doc_id)).drop("doc_id", "digest")
-    return keyed.join(keys, key).dropDuplicates([key]).drop(key)
+    return keyed.join(keys.hint("merge"), key).dropDuplicates([key]).drop(key)
 
 
 def _from_shingles(similarity: Similarity, derive: Callable[[Ragged], Ragged]) -> Callable[[str], Column]:
