@@ -20,7 +20,8 @@ class SuffixArray:
 
     def __init__(self, texts: Ragged, keep_ranks: bool = False):
         rows = len(texts.lengths)
-        separators = int(texts.values.max(initial=0)) + 1 + np.arange(rows)
+        self._largest_symbol = int(texts.values.max(initial=0))
+        separators = self._largest_symbol + 1 + np.arange(rows)
         symbols = np.insert(texts.values.astype(np.int32), texts.bounds[1:], separators)
         self.texts = Ragged(symbols, texts.bounds + np.arange(rows + 1))
         self.order = np.arange(len(symbols))
@@ -60,6 +61,7 @@ class SuffixArray:
         what drops out of an interval matched exactly up to there. ``ABSENT`` in a query matches nothing.
         """
         ended = np.insert(queries.values, queries.bounds[1:], ABSENT)
+        ended[ended > self._largest_symbol] = ABSENT
         queries = Ragged(ended, queries.bounds + np.arange(len(queries.bounds)))
         needed = np.repeat(np.maximum(shortest, 1), queries.lengths)
         suffixes = np.flatnonzero(ended != ABSENT)
