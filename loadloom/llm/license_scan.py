@@ -15,8 +15,8 @@ from loadloom.llm.license_catalogue import LAST_RESORT, LEGAL_WORDS, LICENSES, R
 
 UNKNOWN = "unknown"
 
-# Closing punctuation (but not that of "v. 2"), a colon that ends its line, or a line of nothing but comment marks.
-_SENTENCE_END = r"[.!?](?<!\b[vV]\.)[\"')]?\s|:[ \t\r]*+\n|\n[ \t\r*#/;%-]*+\n"
+# Closing punctuation (but not that of "v. 2"), a colon that opens a list, or a line of nothing but comment marks.
+_SENTENCE_END = r"[.!?](?<!\b[vV]\.)[\"')]?\s|:(?:(?<=conditions:|met:)|[ \t\r]*+\n)|\n[ \t\r*#/;%-]*+\n"
 
 
 def scan_licenses(
