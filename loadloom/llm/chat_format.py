@@ -58,8 +58,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     The result has ``conv_id``, ``text`` and the ``loss_spans`` of code points in it. A conversation is usually
-    one ``whole`` row. One whose turn numbers cross a multiple of ``part_turns``, or that has more turns than that
-    or millions of characters, is rendered in parts, whose texts add up in the order of ``first_turn``.
+    one ``whole`` row. It is cut into parts where its turn numbers cross a multiple of ``part_turns`` or give out,
+    and after that many turns or millions of characters. The texts of parts add up in the order of ``first_turn``.
 
     Turns without a number come last, those with the same number go by role and text, and repeated rows are all
     rendered. A NULL role or text is empty, and the rows without ``conv_id`` form one conversation.
