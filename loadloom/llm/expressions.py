@@ -74,14 +74,15 @@ def with_findings(docs: DataFrame, findings: DataFrame, content_key: Column) ->
     """Add the columns of ``findings`` to the documents they concern; other documents get NULL.
 
     ``findings`` is unique by ``doc_id`` and ``content_key``. The content tells apart documents whose
-    id is shared or missing, and the id spreads copies of one text over many tasks.
+    id is shared or missing, and the id spreads copies of one text over many tasks. Findings grow with the
+    corpus, so they are never broadcast; texts take part in the shuffle only if something reads them after it.
     """
-    name = free_name(docs, "_findings")
-    found = F.col(name)
-    same = F.col("doc_id").eqNullSafe(found.doc_id) & (content_key == found.content_key)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
+    key, name = free_name(docs, "_key"), free_name(docs, "_findings")
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), content_key.alias("content_key")))
     added = [column for column in findings.columns if column not in ("doc_id", "content_key")]
-    return joined.withColumns({column: found[column] for column in added}).drop(name)
+    packed = findings.selectExpr(f"struct(bigint(doc_id) AS doc_id, content_key) AS {key}", f"struct(*) AS {name}")
+    joined = keyed.join(packed.hint("merge"), key, "left")
+    return joined.withColumns({column: F.col(name)[column] for column in added}).drop(key, name)
 
 
 def with_original(docs: DataFrame, *columns: str) -> DataFrame:
