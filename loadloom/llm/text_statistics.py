@@ -38,8 +38,7 @@ def _repeated_words(found: Column) -> Column:
     """Sorting brings equal phrases together, which keeps the work near linear in the length of the text."""
 
     def phrase(start: Column) -> Column:
-        text = F.concat_ws(" ", *(found[start + step] for step in range(_PHRASE_WORDS)))
-        return F.struct(text.alias("text"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *_phrase_at(found, start)).alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, index: Column) -> Column:
@@ -51,5 +50,24 @@ def _repeated_words(found: Column) -> Column:
         fresh = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(_PHRASE_WORDS)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    phrases = F.transform(F.sequence(F.lit(0), F.size(found) - _PHRASE_WORDS), phrase)
-    return bind(bind(F.sort_array(phrases), repeated_starts), covered)
+    return bind(bind(F.sort_array(F.transform(_suspect_starts(found), phrase)), repeated_starts), covered)
+
+
+def _suspect_starts(found: Column) -> Column:
+    """Where phrases start whose 32-bit hash comes twice. Numbers sort far faster than the phrases themselves."""
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_phrase_at(found, start)), 32).bitwiseOR(start)
+
+    def suspects(ordered: Column) -> Column:
+        def has_twin(one: Column, index: Column) -> Column:
+            before, after = (F.shiftright(one.bitwiseXOR(F.get(ordered, index + step)), 32) == 0 for step in (-1, 1))
+            return before | after
+
+        return F.transform(F.filter(ordered, has_twin), lambda one: one.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+    return bind(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(found) - _PHRASE_WORDS), packed)), suspects)
+
+
+def _phrase_at(found: Column, start: Column) -> list[Column]:
+    return [found[start], *(found[start + step] for step in range(1, _PHRASE_WORDS))]
