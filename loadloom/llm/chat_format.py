@@ -117,7 +117,8 @@ def _summary(conv_id: int | None, parts: Iterable[dict]) -> dict:
             learned = Escaping.unescape(part["text"][span["start"] : span["end"]])
             loss.update(learned.encode())
             loss_chars += len(learned)
-    return dict(zip(_SUMMARY.names, (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)))
+    values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return dict(zip(_SUMMARY.names, values))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

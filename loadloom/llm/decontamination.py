@@ -67,7 +67,8 @@ def longest_matches(judged: DataFrame) -> DataFrame:
     matches = judged.select("doc_id", F.inline("matches"))
     place = F.struct("length", "doc_id", "start", "item_start")
     best = F.min_by(place, F.struct(-F.col("length"), F.isnull("doc_id"), place)).alias("best")
-    return matches.groupBy("item_id").agg(best, F.count("*").alias("n_matches")).select("item_id", "best.*", "n_matches")
+    per_item = matches.groupBy("item_id").agg(best, F.count("*").alias("n_matches"))
+    return per_item.select("item_id", "best.*", "n_matches")
 
 
 def _with_earlier_matches(found: Column) -> Column:

@@ -78,7 +78,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, content_key: Column) ->
     corpus, so they are never broadcast; texts take part in the shuffle only if something reads them after it.
     """
     key, name = free_name(docs, "_key"), free_name(docs, "_findings")
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), content_key.alias("content_key")))
+    keyed = docs.withColumn(key, F.struct(F.expr("bigint(doc_id) AS doc_id"), content_key.alias("content_key")))
     added = [column for column in findings.columns if column not in ("doc_id", "content_key")]
     packed = findings.selectExpr(f"struct(bigint(doc_id) AS doc_id, content_key) AS {key}", f"struct(*) AS {name}")
     joined = keyed.join(packed.hint("merge"), key, "left")

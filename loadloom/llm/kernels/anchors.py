@@ -84,7 +84,8 @@ def cut_stretches(block: pa.Table, homes: pa.Table, anchoring: Anchoring) -> pa.
         opens |= run_starts((first - first[opens][np.cumsum(opens) - 1]) // anchoring.tile)
         row, first, stop = row[opens], first[opens], stop[np.roll(opens, -1)]
         origin = {name: lot.rows[name].take(row) for name in ("doc_id", "content_key", "copies")}
-        start, content = lot.rows["start"].to_numpy()[row] + first, lot.excerpts(row, first, stop + anchoring.window - 1)
+        start = lot.rows["start"].to_numpy()[row] + first
+        content = lot.excerpts(row, first, stop + anchoring.window - 1)
         stretches.append(pa.table({**origin, "start": start, "content": content, "home": home[opens]}))
     return pa.concat_tables(stretches)
 

@@ -59,7 +59,8 @@ def _contenders(texts: DataFrame, threshold: float) -> DataFrame:
     held = texts.select("group", F.explode("shingles").alias("shingle")).distinct()
     holders = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("holders"))
     private = holders.where("holders = 1").select("group", F.lit(-1))
-    shared = held.select("group", F.lit(1).alias("one")).union(private).groupBy("group").agg(F.sum("one").alias("shared"))
+    all_but_private = held.select("group", F.lit(1).alias("one")).union(private)
+    shared = all_but_private.groupBy("group").agg(F.sum("one").alias("shared"))
     unmatched = F.size(F.array_distinct("shingles")) - F.col("shared")
     counted = join_spread(texts, shared, "group", ["node"])
     return counted.where(unmatched <= F.ceil((1 - threshold) * F.size("shingles"))).drop("shared")

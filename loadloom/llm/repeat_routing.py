@@ -25,6 +25,7 @@ from loadloom.llm.expressions import whole_text
 from loadloom.llm.kernels.anchors import Anchoring, cut_stretches, list_anchors
 from loadloom.llm.kernels.ragged import bytes_of, lots, run_starts
 from loadloom.llm.spreading import join_spread
+from loadloom.operators.grid import spread
 from loadloom.session import shuffle_partitions
 from loadloom.sources.scratch import Store, materialize, temporary_tables
 
@@ -76,7 +77,7 @@ def search_repeats(
         stretches = _relieve_crowded(store(_send_home(texts, anchoring, _BLOCK_BYTES)), anchoring, shard_bytes, store)
         holders = F.sum("copies").alias("copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
         pieces = stretches.groupBy("home", "piece", "content").agg(*holders)
-        by_home = pieces.repartition(shuffle_partitions(docs.sparkSession), "home").sortWithinPartitions("home", "piece")
+        by_home = spread(pieces, "home").sortWithinPartitions("home", "piece")
 
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _shards(batches, shard_bytes):
@@ -91,7 +92,8 @@ def _send_home(texts: DataFrame, anchoring: Anchoring, block_bytes: int) -> Data
     size = texts.agg(F.sum(F.octet_length("content") + 1)).first()[0] or 0
     count = max(math.ceil(size / block_bytes), 2 * shuffle_partitions(texts.sparkSession))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.lit(count))).repartition("block")
-    blocks = dealt.groupBy("block", *_DOCUMENT, "start", "content").agg(F.sum("copies").alias("copies")).groupBy("block")
+    distinct = dealt.groupBy("block", *_DOCUMENT, "start", "content").agg(F.sum("copies").alias("copies"))
+    blocks = distinct.groupBy("block")
 
     anchors = blocks.applyInArrow(lambda block: list_anchors(block, anchoring), _ANCHORS)
     everywhere = Window.partitionBy("anchor")

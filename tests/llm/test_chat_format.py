@@ -101,4 +101,5 @@ def test_conversations_read_back_whole(spark, part_turns):
 
 
 def test_no_turns_give_no_text(spark):
-    assert summarize_tagged_turns(format_conversations(spark.createDataFrame([], SCHEMA), tagged_turns())).collect() == []
+    formatted = format_conversations(spark.createDataFrame([], SCHEMA), tagged_turns())
+    assert summarize_tagged_turns(formatted).collect() == []

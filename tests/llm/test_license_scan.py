@@ -65,9 +65,11 @@ CASES = [
 
 
 def test_sentences_in_the_right_order_make_a_licence(spark):
-    scanned = scan_licenses(documents(spark, [(n, case[0]) for n, case in enumerate(CASES)])).orderBy("doc_id").collect()
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(CASES)])
+    scanned = scan_licenses(docs).orderBy("doc_id").collect()
     assert [(row.licenses, row.terms) for row in scanned] == [case[1:] for case in CASES]
-    assert " ".join(scanned[3].sentence_ids) == "copyright rights-reserved bsd-grant bsd-source bsd-binary unknown bsd-as-is"
+    with_extra_clause = "copyright rights-reserved bsd-grant bsd-source bsd-binary unknown bsd-as-is"
+    assert scanned[3].sentence_ids == with_extra_clause.split()
     assert [row.n_unknown for row in scanned[:8]] == [0, 0, 0, 1, 0, 0, 0, 0]
 
 

@@ -26,7 +26,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_pieces_never_changes_the_ids(name):
-    library, caching = Tokenizer.from_file(tokenizer_file(name)), CachingTokenizer(Path(tokenizer_file(name)).read_text())
+    library = Tokenizer.from_file(tokenizer_file(name))
+    caching = CachingTokenizer(Path(tokenizer_file(name)).read_text())
 
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
