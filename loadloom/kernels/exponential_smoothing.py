@@ -1,6 +1,6 @@
 """Exponential smoothing with additive error, trend and daily season (Hyndman et al., 2002)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,53 +11,44 @@ from loadloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
 _RATES = [(level, level / 4000, share * (1 - level)) for level in (0.05, 0.3, 0.6, 0.9) for share in (0.05, 0.35)]
 # Known values from which the starting state is estimated.
 _WARM_UP = 2 * SLOTS_PER_WEEK
+_GAPS_AT_ONCE = 2048
 
 
-class SeasonalSmoother:
-    """The smoothing state under every candidate's rates, advanced a day at a time.
+class _Passes:
+    """Passes over one series that begin at different slots, each under every candidate's rates.
 
-    Within one day no seasonal term is met twice, so the day's one-step errors follow from its
-    deviations by one triangular matrix product. That replaces 96 steps of a Python loop.
+    Within one day no seasonal term is met twice, so the day's one-step errors follow from its deviations
+    by a triangular matrix. One product with it advances all running passes by up to 96 steps.
     """
 
-    def __init__(self, slots: np.ndarray, values: np.ndarray, warm_up: int, rates=_RATES):
-        self._slots, self._values, self._seen = slots, values, 0
+    def __init__(self, states: Sequence[tuple[float, float, np.ndarray]], rates: Sequence[tuple]):
         self._alpha, self._beta, self._gamma = np.array(rates).T[:, :, None]
         self._to_errors = self._error_matrices()
-        level, slope, season = self._starting_state(slots[:warm_up], values[:warm_up])
-        self._at = slots[0] - 1
-        self._level = np.full((len(rates), 1), level - slope)
-        self._slope = np.full((len(rates), 1), slope)
-        self._season = np.tile(season, (len(rates), 1))
-        self._loss = np.zeros(len(rates))
-
-    def outlook(self, start: int) -> tuple[float, np.ndarray]:
-        """Learn from the values before ``start``; return the slope, and level plus season for the week from there."""
-        stop = np.searchsorted(self._slots, start)
-        pending = self._slots[self._seen : stop]
-        if len(pending):
-            breaks = np.flatnonzero((np.diff(pending) > 1) | (pending[1:] % SLOTS_PER_DAY == 0)) + 1
-            for first, end in pairwise([self._seen, *(breaks + self._seen), stop]):
-                self._absorb(self._slots[first], self._values[first:end])
-            self._seen = stop
-        best = np.argmin(np.nan_to_num(self._loss, nan=np.inf))
-        slope = self._slope[best, 0]
-        season = self._season[best, (start + np.arange(SLOTS_PER_WEEK)) % SLOTS_PER_DAY]
-        return slope, self._level[best] + slope * (start - self._at) + season
-
-    def _absorb(self, first_slot: int, values: np.ndarray) -> None:
-        """Update the state with consecutive values of one day. Missing slots before them cause no error."""
-        count, phase = len(values), first_slot % SLOTS_PER_DAY
-        ahead = np.arange(count) + (first_slot - self._at)
-        season = self._season[:, phase : phase + count]
-        deviations = values - self._level - self._slope * ahead - season
-        errors = (self._to_errors[:, :count, :count] @ deviations[:, :, None])[:, :, 0]
-        learnt = errors * (self._alpha + self._beta * (ahead[-1] - ahead))
-        self._level += self._slope * ahead[-1] + learnt.sum(axis=1, keepdims=True)
-        self._slope += self._beta * errors.sum(axis=1, keepdims=True)
-        season += self._gamma * errors
-        self._loss += np.square(errors).sum(axis=1)
-        self._at = first_slot + count - 1
+        per_pass = (np.array(part).T for part in zip(*states))
+        self._level, self._slope, self._season = (np.repeat(part[None], len(rates), axis=0) for part in per_pass)
+        self._loss = np.zeros_like(self._level)
+
+    def absorb(self, running: slice, first_slot: int, values: np.ndarray) -> None:
+        """Update passes that stand just before ``first_slot`` with consecutive values of one day."""
+        count, phase, ahead = len(values), first_slot % SLOTS_PER_DAY, np.arange(1, len(values) + 1)
+        level, slope = self._level[:, running], self._slope[:, running]
+        season = self._season[:, phase : phase + count, running]
+        deviations = values[:, None] - season - level[:, None] - slope[:, None] * ahead[:, None]
+        errors = self._to_errors[:, :count, :count] @ deviations
+        level += slope * count + np.einsum("rs,rsp->rp", self._alpha + self._beta * (count - ahead), errors)
+        slope += self._beta * errors.sum(axis=1)
+        season += self._gamma[:, None] * errors
+        self._loss[:, running] += np.einsum("rsp,rsp->rp", errors, errors)
+
+    def skip(self, running: slice, slots: int) -> None:
+        """Missing slots cause no error; the level just follows its trend."""
+        self._level[:, running] += self._slope[:, running] * slots
+
+    def outlook(self, number: int, start: int, ahead: int) -> tuple[float, np.ndarray]:
+        """One pass's slope, and its level plus season for the week from ``start``, which is so many slots ahead."""
+        best = np.argmin(np.nan_to_num(self._loss[:, number], nan=np.inf))
+        season = self._season[best, (start + np.arange(SLOTS_PER_WEEK)) % SLOTS_PER_DAY, number]
+        return self._slope[best, number], self._level[best, number] + self._slope[best, number] * ahead + season
 
     def _error_matrices(self) -> np.ndarray:
         """Per candidate, how a deviation at one step shows in the errors of that step and later ones."""
@@ -70,35 +61,43 @@ class SeasonalSmoother:
         steps = np.arange(SLOTS_PER_DAY)
         return np.ascontiguousarray(np.tril(response[:, steps[:, None] - steps]))
 
-    @staticmethod
-    def _starting_state(slots: np.ndarray, values: np.ndarray) -> tuple[float, float, np.ndarray]:
-        """Least squares of a line plus one offset per time of day: level at the first slot, slope and season."""
-        phases, index, counts = np.unique(slots % SLOTS_PER_DAY, return_inverse=True, return_counts=True)
-        time = slots - slots[0]
-        centred = time - (np.bincount(index, time) / counts)[index]
-        slope = centred @ (values - values.mean()) / max(centred @ centred, 1.0)
-        offsets = np.bincount(index, values - slope * time) / counts
-        season = np.interp(np.arange(SLOTS_PER_DAY), phases, offsets, period=SLOTS_PER_DAY)
-        return season.mean(), slope, season - season.mean()
+
+def _starting_state(slots: np.ndarray, values: np.ndarray) -> tuple[float, float, np.ndarray]:
+    """Least squares of a line plus one offset per time of day: level before the first slot, slope and season."""
+    phases, index, counts = np.unique(slots % SLOTS_PER_DAY, return_inverse=True, return_counts=True)
+    time = slots - slots[0]
+    centred = time - (np.bincount(index, time) / counts)[index]
+    slope = centred @ (values - values.mean()) / max(centred @ centred, 1.0)
+    offsets = np.bincount(index, values - slope * time) / counts
+    season = np.interp(np.arange(SLOTS_PER_DAY), phases, offsets, period=SLOTS_PER_DAY)
+    return season.mean() - slope, slope, season - season.mean()
 
 
 def smoothing_outlooks(
-    slots: np.ndarray, values: np.ndarray, starts: np.ndarray, history: int
+    slots: np.ndarray,
+    values: np.ndarray,
+    starts: np.ndarray,
+    history: int,
+    warm_up: int = _WARM_UP,
+    rates: Sequence[tuple] = _RATES,
 ) -> Iterator[tuple[float, np.ndarray]]:
     """For each gap start, in rising order: the slope per slot, and level plus season for the week from there.
 
-    Passes begin at fixed marks, a sixth of the history apart, and every gap continues the oldest pass
-    that lies within its history. Work so grows with the slots and not with slots times gaps. A gap
-    whose known values lie mostly before that mark gets a pass of its own.
+    Every gap is fitted to all known values of its history. Gaps whose histories begin alike share a pass.
     """
-    spacing = max(history // 6, 1)
-    shared, shared_mark = None, None
-    for start in starts:
-        mark = -((history - start) // spacing) * spacing
-        oldest, marked, stop = np.searchsorted(slots, [start - history, mark, start])
-        if stop - marked < max(_WARM_UP, marked - oldest):
-            yield SeasonalSmoother(slots[oldest:stop], values[oldest:stop], _WARM_UP).outlook(start)
-            continue
-        if marked != shared_mark:
-            shared, shared_mark = SeasonalSmoother(slots[marked:], values[marked:], _WARM_UP), marked
-        yield shared.outlook(start)
+    for some in np.split(starts, range(_GAPS_AT_ONCE, len(starts), _GAPS_AT_ONCE)):
+        oldest, stops = np.searchsorted(slots, [some - history, some])
+        openings = np.column_stack([oldest, np.minimum(stops, oldest + warm_up)])
+        openings, pass_of_gap = np.unique(openings, axis=0, return_inverse=True)
+        passes = _Passes([_starting_state(slots[first:end], values[first:end]) for first, end in openings], rates)
+
+        read = slots[oldest[0] : stops[-1]]
+        breaks = oldest[0] + 1 + np.flatnonzero((np.diff(read) > 1) | (read[1:] % SLOTS_PER_DAY == 0))
+        gap = begun = 0
+        for first, end in pairwise(np.unique(np.concatenate([oldest, breaks, stops])).tolist()):
+            passes.skip(slice(pass_of_gap[gap], begun), slots[first] - slots[first - 1] - 1)
+            begun = np.searchsorted(openings[:, 0], first, "right")
+            passes.absorb(slice(pass_of_gap[gap], begun), slots[first], values[first:end])
+            while gap < len(some) and stops[gap] == end:
+                yield passes.outlook(pass_of_gap[gap], some[gap], some[gap] - slots[end - 1])
+                gap += 1

@@ -68,6 +68,14 @@ def test_a_gap_sees_its_whole_history_across_tiles_and_nothing_else(spark, model
     assert_allclose(result["predicted"][:40], result["predicted"][40:])
 
 
+@pytest.mark.parametrize("model", [ETS, REGRESSION], ids=lambda model: model.name)
+def test_a_long_gap_follows_its_line(spark, model):
+    truth = 500 + 0.2 * np.arange(5500) + 40 * np.sin(2 * np.pi * np.arange(5500) / 96)
+    slots = slot_table(spark, {1: blanked(truth, (3000, 2500))})
+    result = collected(forecast_gaps(slots, gap_runs(slots, ZONE, LOAD), ZONE, LOAD, model), SLOT)
+    assert_allclose(result["predicted"], truth[3000:], rtol=1e-3)
+
+
 def test_each_gap_gets_the_method_of_its_length_or_the_next_that_works(spark, tmp_path, folder):
     truth = seasonal_load(5000, slope=0.01)
     methods = {
