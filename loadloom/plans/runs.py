@@ -32,13 +32,13 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add new runs to the stored results, then rank all finished ones by error within experiment and zone.
+    """Add new and changed runs to the stored results, then rank the finished ones within experiment and zone.
 
-    A run is stored only once, so one that is still running waits for a later export.
+    Every run is stored once, in its latest state, so one that was still running is ranked after a later export.
     """
-    results = JobFolder(spark, output_dir).table("run_results")
-    ended = Inputs(spark, data_dir).table("model_runs").where(F.col("run_status") != "RUNNING")
-    results.append_new(ended.drop("importances"), RUN)
+    results = JobFolder(spark, output_dir).keyed_table("run_results", RUN)
+    exported = Inputs(spark, data_dir).table("model_runs").drop("importances")
+    results.upsert(exported.subtract(results.read()) if results.exists() else exported)
     return importance.compare_runs(_finished(results.read()), ["experiment_name", *ZONE]).select(
         *RUN,
         "experiment_name",

@@ -63,8 +63,12 @@ class Folder:
         try:
             yield
         finally:
-            self._files.delete(self._path, True)
+            self.remove()
             self._files.cancelDeleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the file or folder. This is only for one that the caller itself made, under a name of its own."""
+        self._files.delete(self._path, True)
+
     def _child(self, name: str):
         return self._path_type(self._path, name)

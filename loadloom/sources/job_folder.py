@@ -27,17 +27,17 @@ class JobFolder:
         self.path = path or unused_path(spark, "job")
         log.info("Writing to %s", self.path)
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> StoredTable:
         """A Parquet table."""
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, sort_by)
 
     def csv_table(self, name: str) -> StoredTable:
         """Headered CSV files without an index column, read back under the schema they were written with."""
         return StoredTable(self.spark, f"{self.path}/{name}", file_format="csv")
 
-    def keyed_table(self, name: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], time: str | None = None) -> KeyedTable:
         """A Parquet table that takes upserts."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys, newest_by)
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys, time)
 
     def stage(self, name: str, build: Callable[[], DataFrame], verify: Verifier | None = None) -> DataFrame:
         """The stored output of a stage, built only if no earlier run finished it and passed ``verify``."""

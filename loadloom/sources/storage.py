@@ -5,8 +5,10 @@ Every write goes to a folder of its own and counts only once a small marker name
     <table>/write=0000000003-part-1f2e.../        Parquet or CSV files, written by Spark
     <table>/_finished/0000000003-part-1f2e...     the marker, holding the schema
 
-So a stop leaves the previous content readable, a rerun never doubles rows, and nothing is ever
-deleted: superseded folders are left to the storage's retention rules. A table has one writer at a time.
+So a stop leaves the previous content readable and a rerun never doubles rows. Every eight batches are folded
+into one write, every eight of those again, and so on, which keeps the live folders few while a row is rewritten
+only a few times. A table object removes folded writes if it made them itself; all other superseded folders are
+left to the storage's retention rules. A table has one writer at a time.
 """
 
 import json
@@ -14,7 +16,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +34,10 @@ CSV_OPTIONS = {
 
 Verifier = Callable[[DataFrame], None]
 
-_WHOLE, _PART = "whole", "part"
+MONTH = "month_start"
+
+_WHOLE, _PART, _SINCE = "whole", "part", "since"
+_FOLDED_TOGETHER = 8
 _BATCH = "_batch"
 
 
@@ -52,16 +57,37 @@ def without_rows(new: DataFrame, old: DataFrame, on: Sequence[str]) -> DataFrame
     return new.alias("_new").join(old.alias("_old"), F.expr(same), "left_anti")
 
 
+def among_values_of(wanted: DataFrame) -> Column:
+    """A filter that reaches the scan: each column has a value that it has in ``wanted``.
+
+    The distinct values are collected, so this is for dates and bucket numbers only.
+    """
+    listed = wanted.select(*(F.collect_set(name).cast("array<string>") for name in wanted.columns)).first()
+    literals = (", ".join(f"{kind}('{one}')" for one in values) for (_, kind), values in zip(wanted.dtypes, listed))
+    return F.expr(" AND ".join(f"{name} IN ({values or 'NULL'})" for name, values in zip(wanted.columns, literals)))
+
+
 class StoredTable:
-    """A table that is replaced as a whole or appended to in numbered batches."""
+    """A table that is replaced as a whole or appended to in numbered batches.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    With ``sort_by``, each write is regrouped into few files per partition folder, sorted by those columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path
-        self._partition_by = list(partition_by)
+        self._partition_by, self._sort_by = list(partition_by), list(sort_by)
         self._format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._markers = Folder(spark, f"{path}/_finished")
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -87,29 +113,45 @@ class StoredTable:
         """Make ``df`` the whole content, unless ``verify`` rejects the written rows, and return it as read back."""
         return self._write(df, self.last_batch() + 1, _WHOLE, verify)
 
-    def append(self, df: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add rows and return them. Batch numbers rise; one that was already stored is a replay and adds nothing."""
+    def append(
+        self, df: DataFrame, batch: int | None = None, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add rows and return them. Batch numbers rise; one that was already stored is a replay and adds nothing.
+
+        ``fold`` gives what is to remain of the rows of several batches when they become one write.
+        """
         last = self.last_batch()
         batch = last + 1 if batch is None else batch
-        return self._write(df, batch, _PART) if batch > last else df
+        if batch <= last:
+            return df
+        written, span = self._write(df, batch, _PART), 1
+        while (batch + 1) % (span * _FOLDED_TOGETHER) == 0:
+            span *= _FOLDED_TOGETHER
+        if span > 1:
+            self._fold(batch + 1 - span, fold)
+        return written
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table does not hold yet."""
         self.append(without_rows(df, self.read(), keys) if self.exists() else df)
 
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Fold the batches so far into one write of ``rows`` (by default all), keeping the batch count."""
-        if len(self._writes()) > 1:
-            self._write(self.read() if rows is None else rows, self.last_batch(), _WHOLE)
+    def _fold(self, since: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """What a fold supersedes stays until the next one, so that a reader who began before it can finish."""
+        live = self._writes()
+        for name in self._own_writes - {write.name for write in live}:
+            Folder(self.spark, f"{self._markers.path}/{name}").remove()
+            Folder(self.spark, self._location(name)).remove()
+            self._own_writes.remove(name)
+        earlier = sum(write.batch < since for write in live)
+        self._write(fold(self.read(slice(earlier, None))), live[-1].batch, f"{_SINCE}{since}")
 
     def _writes(self) -> list[_Write]:
-        """The latest whole write and the parts after it."""
+        """The writes that no later one has replaced or folded."""
         writes = []
         for name in self._markers.names():
             batch, kind, _ = name.split("-")
-            if kind == _WHOLE:
-                writes.clear()
-            writes.append(_Write(int(batch), name))
+            since = int({_WHOLE: "0", _PART: batch}.get(kind, kind.removeprefix(_SINCE)))
+            writes = [*(write for write in writes if write.batch < since), _Write(int(batch), name)]
         return writes
 
     def _location(self, name: str) -> str:
@@ -122,27 +164,29 @@ class StoredTable:
     def _write(self, df: DataFrame, batch: int, kind: str, verify: Verifier | None = None) -> DataFrame:
         name = f"{batch:010d}-{kind}-{uuid.uuid4().hex}"
         options = self._options or parquet_options(df)
+        if self._sort_by:
+            df = df.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self._sort_by)
         df.write.save(self._location(name), self._format, partitionBy=self._partition_by, **options)
         written = self._load([name], df.schema)
         if verify:
             verify(written)
         self._markers.publish_text(name, df.schema.json())
+        self._own_writes.add(name)
         return written
 
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
-    A batch writes only the rows it changes, whatever the size of the table; readers take each key's
-    row with the greatest ``newest_by`` columns, and among those the one from the latest batch. Where a
-    batch brings several such rows for a key, they replace the key's earlier rows together.
-    ``compact`` now and then keeps the number of batches small.
+    A batch writes only the rows it changes, whatever the size of the table, and readers take each key's row
+    from the latest batch. Where a batch brings several rows for a key, they replace its earlier rows together.
+    With ``time``, one of the keys, the table has a folder per month and lookups read only the months they touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str | None = None):
         self.keys = list(keys)
-        self._newest_by = list(newest_by)
-        self._changes = StoredTable(spark, path)
+        self._month = {MONTH: F.trunc(F.to_date(time), "month")} if time else {}
+        self._changes = StoredTable(spark, path, list(self._month), sort_by=keys if time else ())
 
     def exists(self) -> bool:
         """Whether any batch has finished."""
@@ -154,33 +198,26 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal a row of ``matching``, whose columns are key columns."""
+        wanted = F.lit(True)
+        if matching is not None and self._month:
+            wanted = among_values_of(matching.withColumns(self._month).select(MONTH))
 
         def changes(part: slice) -> DataFrame:
-            rows = self._changes.read(part)
+            rows = self._changes.read(part).where(wanted).drop(MONTH)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        if self._newest_by:
-            return self._newest(changes(slice(None)))
         # The first write is usually most of the table. While the later ones are small, it is never shuffled.
         first = changes(slice(1)).drop(_BATCH)
         if len(self._changes.locations()) == 1:
             return first
         later = changes(slice(1, None))
-        return without_rows(first, later, self.keys).unionByName(self._newest(later))
+        return without_rows(first, later, self.keys).unionByName(self._newest(later).drop(_BATCH))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert ``rows`` or replace those with their keys. Replaying a batch changes nothing."""
         batch = self.last_batch() + 1 if batch is None else batch
-        self._changes.append(self._stamped(rows, batch), batch)
-
-    def compact(self) -> None:
-        """Rewrite the table with only its current rows."""
-        self._changes.compact(self._stamped(self.read(), self.last_batch()))
+        self._changes.append(rows.withColumns({_BATCH: F.lit(batch).cast("long"), **self._month}), batch, self._newest)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc_nulls_last, [*self._newest_by, _BATCH]))
-        return changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age", _BATCH)
-
-    @staticmethod
-    def _stamped(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.withColumn(_BATCH, F.lit(batch).cast("long"))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
+        return changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

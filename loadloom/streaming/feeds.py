@@ -14,9 +14,16 @@ from loadloom.columns import TS
 from loadloom.functions.clock import parse_utc
 from loadloom.sources.files import Folder
 from loadloom.sources.job_folder import JobFolder
-from loadloom.sources.storage import CSV_OPTIONS, StoredTable
+from loadloom.sources.storage import StoredTable
 from loadloom.sources.tables import SCHEMAS, clean_rows, read_table
-from loadloom.sources.wide_files import check_header, read_wide, wide_schema
+from loadloom.sources.wide_files import (
+    READ_OPTIONS,
+    as_single_lines,
+    check_header,
+    read_wide,
+    required_columns,
+    wide_schema,
+)
 
 # A backlog is worked off in at least this many batches, so that a stop never loses all progress.
 FEWEST_BATCHES = 3
@@ -48,9 +55,13 @@ def feed_stream(folder: JobFolder, data_dir: str, name: str, arrival: str = "rec
 def wide_stream(folder: JobFolder, data_dir: str, name: str) -> DataFrame:
     """The lines of headered wide CSV files. A file with another header stops the stream."""
     spark, path = folder.spark, f"{data_dir}/{name}.csv"
-    lines = read_wide(spark, data_dir, name)
-    check_header(name, lines.columns)
-    if not Folder(spark, path).is_folder():
-        path = _split_archive(lines, parse_utc(TS), folder.csv_table(f"landing/{name}"))
-    backlog = spark.read.schema(wide_schema(lines.columns)).csv(path)
-    return _in_batches(backlog).options(multiLine=True, **CSV_OPTIONS).csv(path)
+    feed = Folder(spark, path)
+    if feed.is_folder() and all(entry.startswith("_") for entry in feed.names()):
+        header = required_columns(name)
+    else:
+        lines = read_wide(spark, data_dir, name)
+        header = lines.columns
+        check_header(name, header)
+        if not feed.is_folder():
+            path = _split_archive(as_single_lines(lines), parse_utc(TS), folder.csv_table(f"landing/{name}"))
+    return _in_batches(spark.read.schema(wide_schema(header)).csv(path)).options(**READ_OPTIONS).csv(path)

@@ -11,6 +11,8 @@ from loadloom.functions.clock import SLOTS_PER_DAY, slot_of, utc_literal
 from loadloom.operators.points import point_means
 from loadloom.plans.inputs import Inputs
 from loadloom.sources.job_folder import JobFolder
+from loadloom.sources.scratch import temporary_tables
+from loadloom.sources.tables import SCHEMAS, clean_rows
 from loadloom.streaming.feeds import FEWEST_BATCHES
 from loadloom.streaming.ledger import Ledger
 
@@ -28,7 +30,7 @@ class CorrectedLoads:
     """One load per zone and time, with the ``action`` that made it and the winning restatement, if any."""
 
     def __init__(self, folder: JobFolder):
-        self.table = folder.keyed_table("loads", [*ZONE, TS])
+        self.table = folder.keyed_table("loads", [*ZONE, TS], time=TS)
 
     def start_from(self, readings: DataFrame) -> None:
         """Store the uncorrected loads, unless the table is already there."""
@@ -59,19 +61,45 @@ class DailyStats:
     def __init__(self, folder: JobFolder):
         self.table = folder.keyed_table("daily_stats", [*ZONE, DAY])
         self.ledger = Ledger(folder, "readings")
-        self._progress = folder.table("progress")
-
-    def pending(self, readings: DataFrame) -> DataFrame:
-        """The readings received after the last finished batch."""
-        done = self._progress.read().select(F.max("received_until")).first()[0] if self._progress.exists() else None
-        return readings if done is None else readings.where(F.col("received_at") > utc_literal(done))
+        self._progress, self._finished_files = folder.table("progress"), folder.table("finished_files")
+
+    def catch_up(self, path: str, batches: int) -> None:
+        """Take in the files of a load feed that no earlier run has finished, in batches by arrival.
+
+        Progress goes by file, not by time of arrival, so a row that lands with an old stamp is still read; a file
+        that changed counts as new. Each batch is noted once it is done, and a restart continues after it.
+        """
+        spark = self._progress.spark
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+        if self._finished_files.exists():
+            listing = listing.subtract(self._finished_files.read())
+        with temporary_tables(spark) as store:
+            files = store(listing)
+            paths, delivery = files.select(F.collect_list("path"), F.bit_xor(F.xxhash64(*files.columns))).first()
+            if not paths and self.table.exists():
+                return
+            readings = clean_rows(spark.read.schema(SCHEMAS["load_readings"]).parquet(*paths))
+            for batch in in_arrival_order(self._pending(readings, delivery), "received_at", batches):
+                self.apply(batch)
+                noted = F.lit(delivery).cast("long").alias("delivery"), F.max("received_at").alias("received_until")
+                self._progress.append(batch.select(*noted))
+            self._finished_files.append(files)
 
     def apply(self, readings: DataFrame) -> None:
-        """Take in the next batch. Progress is noted last, so a batch that was stopped halfway is redone."""
-        affected = self.ledger.revise(readings, None, ZONE, SLOTS_PER_DAY)
+        """Take in the new rows of a batch. They are recorded last, so a batch that was stopped halfway is redone."""
+        with temporary_tables(readings.sparkSession) as store:
+            fresh = store(self.ledger.unseen(readings))
+            if not self.ledger.exists():
+                self._recompute(fresh)
+            elif not fresh.isEmpty():
+                with self.ledger.touched_by(fresh, SLOTS_PER_DAY) as earlier:
+                    self._recompute(fresh.unionByName(earlier.drop(DAY)))
+            self.ledger.record(fresh, None)
+
+    def _recompute(self, whole_days: DataFrame) -> None:
         latest = F.max("received_at").alias("received_at")
-        pairs = affected.groupBy(*ZONE, DAY, TS, LOAD).agg(latest)
-        slots = pairs.groupBy(*ZONE, DAY, slot_of()).agg(F.avg(LOAD).alias(LOAD), latest)
+        pairs = whole_days.groupBy(*ZONE, TS, LOAD).agg(latest)
+        slots = pairs.groupBy(*ZONE, F.to_date(TS).alias(DAY), slot_of()).agg(F.avg(LOAD).alias(LOAD), latest)
         days = slots.groupBy(*ZONE, DAY).agg(
             F.count(LOAD).alias("known_slots"),
             F.avg(LOAD).alias("mean_load"),
@@ -79,7 +107,12 @@ class DailyStats:
             F.max("received_at").alias("last_received_at"),
         )
         self.table.upsert(days)
-        self._progress.append(readings.select(F.max("received_at").alias("received_until")))
+
+    def _pending(self, readings: DataFrame, delivery: int) -> DataFrame:
+        if not self._progress.exists():
+            return readings
+        done = self._progress.read().where(F.col("delivery") == delivery).select(F.max("received_until")).first()[0]
+        return readings if done is None else readings.where(F.col("received_at") > utc_literal(done))
 
 
 def upsert_load_corrections(
@@ -96,8 +129,7 @@ def upsert_load_corrections(
 def refresh_daily_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = FEWEST_BATCHES
 ) -> DataFrame:
-    """Bring the stored daily statistics up to date with the readings received since the last run."""
+    """Bring the stored daily statistics up to date with the readings that have landed since the last run."""
     stats = DailyStats(JobFolder(spark, output_dir))
-    for batch in in_arrival_order(stats.pending(Inputs(spark, data_dir).readings()), "received_at", batches):
-        stats.apply(batch)
+    stats.catch_up(f"{data_dir}/load_readings.parquet", batches)
     return stats.table.read()

@@ -1,74 +1,66 @@
 """The rows that a feed has delivered so far, stored by the day they describe."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.columns import DAY, TS
+from loadloom.columns import DAY, TS, ZONE
 from loadloom.functions.clock import floor_slot, slot_date, slot_of
 from loadloom.sources.job_folder import JobFolder
-from loadloom.sources.scratch import materialize
-from loadloom.sources.storage import without_rows
+from loadloom.sources.scratch import temporary_tables
+from loadloom.sources.storage import MONTH, among_values_of, without_rows
 
-_MONTH, _STRETCH = "month_start", "_stretch"
-
-
-class Stretches:
-    """The hours or days (of ``step`` slots) in which each series has one of ``rows``.
-
-    They are written down, so Spark knows their true size and filters by them without a shuffle where it can.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], step: int):
-        self._start = floor_slot(slot_of(), step)
-        self._listed = materialize(rows.select(*keys, self._start.alias(_STRETCH)).distinct())
-
-    def days(self) -> DataFrame:
-        """The ``day`` of every stretch."""
-        return self._listed.select(slot_date(_STRETCH).alias(DAY))
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that fall into a stretch of their series."""
-        placed = rows.withColumn(_STRETCH, self._start)
-        return placed.join(self._listed, self._listed.columns, "left_semi").select(rows.columns)
+_BUCKET, _STRETCH = "series_bucket", "_stretch"
+_BUCKETS = 64
 
 
 class Ledger:
-    """An append-only table with a ``day`` column. Folders by month and rows sorted by day let scans skip the rest."""
+    """An append-only table of the series ``keys`` with a ``day`` column.
 
-    def __init__(self, folder: JobFolder, name: str):
-        self._table = folder.table(name, partition_by=[_MONTH])
+    It has a folder per month, and its rows are sorted by day and by a bucket of their series, so a scan for
+    a few days of a few series skips the rest.
+    """
 
-    def revise(self, rows: DataFrame, batch_id: int | None, keys: Sequence[str], step: int) -> DataFrame:
-        """Record a batch and return the distinct rows, old and new, of the series' hours or days that it touches."""
-        touched = Stretches(self._record(rows, batch_id), keys, step)
-        return touched.keep(self._read_days(touched.days()).distinct())
+    def __init__(self, folder: JobFolder, name: str, keys: Sequence[str] = ZONE):
+        self._table = folder.table(name, partition_by=[MONTH], sort_by=[DAY, _BUCKET])
+        self._keys = list(keys)
 
-    def record_new(self, rows: DataFrame, batch_id: int) -> None:
-        """Append the distinct rows that no earlier batch has brought."""
-        fresh = rows.distinct()
-        if self._table.exists():
-            fresh = without_rows(fresh, self._read_days(rows.select(F.to_date(TS).alias(DAY))), rows.columns)
-        self._record(fresh, batch_id)
+    def exists(self) -> bool:
+        """Whether any batch has been recorded."""
+        return self._table.exists()
 
     def read(self) -> DataFrame:
         """Everything recorded."""
-        return self._table.read().drop(_MONTH)
-
-    def compact(self) -> None:
-        """Rewrite all batches as one."""
-        self._table.compact(self._table.read().hint("rebalance", DAY).sortWithinPartitions(_MONTH, DAY))
-
-    def _record(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
-        dated = rows.withColumn(DAY, F.to_date(TS)).withColumn(_MONTH, F.trunc(DAY, "month"))
-        return self._table.append(dated.sortWithinPartitions(_MONTH, DAY), batch_id)
-
-    def _read_days(self, days: DataFrame) -> DataFrame:
-        """Only the distinct dates are collected, to become filters that reach the scan."""
-        wanted = days.distinct().withColumn(_MONTH, F.trunc(DAY, "month")).collect()
-        rows = self._table.read()
-        for name in (_MONTH, DAY):
-            dates = ", ".join(sorted({f"DATE '{row[name]}'" for row in wanted}))
-            rows = rows.where(f"{name} IN ({dates or 'NULL'})")
-        return rows.drop(_MONTH)
+        return self._table.read().drop(MONTH, _BUCKET)
+
+    def record(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
+        """Append a batch, unless it is a replay, and return its rows."""
+        return self._table.append(self._placed(rows.withColumn(DAY, F.to_date(TS))), batch_id)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows that no recorded batch has brought."""
+        if not self.exists():
+            return rows.distinct()
+        return without_rows(rows.distinct(), self._near(rows.withColumn(DAY, F.to_date(TS))), rows.columns)
+
+    @contextmanager
+    def touched_by(self, rows: DataFrame, step: int) -> Iterator[DataFrame]:
+        """Provide all recorded rows in the hours or days (of ``step`` slots) in which their series has one of ``rows``.
+
+        Those stretches are written down while the context lasts, so Spark knows their true size and filters
+        by them without a shuffle where it can.
+        """
+        start = floor_slot(slot_of(), step)
+        with temporary_tables(rows.sparkSession) as store:
+            stretches = store(rows.select(*self._keys, start.alias(_STRETCH)).distinct())
+            near = self._near(stretches.withColumn(DAY, slot_date(_STRETCH)))
+            yield near.withColumn(_STRETCH, start).join(stretches, stretches.columns, "left_semi").select(near.columns)
+
+    def _placed(self, dated: DataFrame) -> DataFrame:
+        return dated.withColumns({MONTH: F.trunc(DAY, "month"), _BUCKET: F.pmod(F.hash(*self._keys), F.lit(_BUCKETS))})
+
+    def _near(self, dated: DataFrame) -> DataFrame:
+        wanted = self._placed(dated).select(MONTH, DAY, _BUCKET)
+        return self._table.read().where(among_values_of(wanted)).drop(MONTH, _BUCKET)

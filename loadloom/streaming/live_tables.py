@@ -2,11 +2,11 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadloom.columns import DAY, LOAD, SLOT, TS, WEATHER_MEASURES, ZONE
+from loadloom.columns import DATASET, DAY, LOAD, SLOT, TS, WEATHER_MEASURES, ZONE
 from loadloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_HOUR, floor_slot, slot_date, slot_of, slot_start
 from loadloom.operators.evaluation import FORECAST, forecast_metrics
 from loadloom.operators.gaps import SHORTEST_MIDDLE_GAP, gap_band, known_rows
@@ -15,27 +15,36 @@ from loadloom.operators.intervals import merge_intervals
 from loadloom.operators.reshape import stack_panels
 from loadloom.plans.deliveries import country_loads
 from loadloom.sources.job_folder import JobFolder
+from loadloom.sources.scratch import temporary_tables
 from loadloom.sources.storage import KeyedTable
 from loadloom.sources.wide_files import bad_lines
-from loadloom.streaming.ledger import Ledger, Stretches
+from loadloom.streaming.ledger import Ledger
 
 READING = (*ZONE, TS, LOAD)
+_READING_COLUMNS = f"zone_id bigint, {TS} timestamp_ntz, {LOAD} double"
 
 
 class LiveTable(ABC):
     """A stored ``table`` that any stream of the right columns can keep current. It owns its folder's checkpoint."""
 
+    columns: str
+
     def __init__(self, folder: JobFolder, table: KeyedTable | Ledger):
         self.table = table
-        self._checkpoint = f"{folder.path}/checkpoint"
+        self._spark, self._checkpoint = folder.spark, f"{folder.path}/checkpoint"
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch. Taking in the same one again, wholly or after a stop halfway, changes nothing more."""
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self.table.read()
+        """The ``columns`` as of the last finished batch; no rows before the first."""
+        empty = self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self.columns}>>")))
+        return self.table.read().where(self._shown()).select(empty.columns) if self.table.exists() else empty
+
+    def _shown(self) -> Column:
+        """Which stored rows are results rather than mere state."""
+        return F.lit(True)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that resumes from the checkpoint, ready for a trigger and ``start()``."""
@@ -50,15 +59,17 @@ class LiveTable(ABC):
 class CountryLoads(LiveTable):
     """The long table of country loads from wide lines. A row is appended once, however often it is delivered."""
 
+    columns = f"dataset_id bigint, country string, {TS} timestamp_ntz, {LOAD} double, {DAY} date"
+
     def __init__(self, folder: JobFolder):
-        super().__init__(folder, Ledger(folder, "country_loads"))
+        super().__init__(folder, Ledger(folder, "country_loads", DATASET))
         self._quarantine = folder.table("quarantine/load_wide")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             self._quarantine.append(bad_lines(batch), batch_id)
-            self.table.record_new(country_loads(batch), batch_id)
+            self.table.record(self.table.unseen(country_loads(batch)), batch_id)
         finally:
             batch.unpersist()
 
@@ -66,26 +77,33 @@ class CountryLoads(LiveTable):
 class LatestReadings(LiveTable):
     """The latest delivery of every reading. Among deliveries at the same moment the greatest load wins."""
 
+    columns = f"{_READING_COLUMNS}, received_at timestamp_ntz"
+
     def __init__(self, folder: JobFolder):
-        super().__init__(folder, folder.keyed_table("latest_readings", [*ZONE, TS], newest_by=["received_at", LOAD]))
+        super().__init__(folder, folder.keyed_table("latest_readings", [*ZONE, TS], time=TS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        per_moment = batch.groupBy(*ZONE, TS, "received_at").agg(F.max(LOAD).alias(LOAD))
-        self.table.upsert(per_moment.select(*READING, "received_at"), batch_id)
+        keys, rivals = self.table.keys, batch.select(*READING, "received_at")
+        if self.table.exists():
+            rivals = rivals.unionByName(self.table.read(matching=batch.select(*keys).distinct()))
+        winners = rivals.groupBy(*keys).agg(F.max(F.struct("received_at", LOAD)).alias("winner"))
+        self.table.upsert(winners.select(*keys, "winner.*"), batch_id)
 
 
 class HourlyLoad(LiveTable):
     """Each zone's mean load per hour, revised whenever a reading of that hour arrives."""
 
+    columns = f"zone_id bigint, hour_ts timestamp_ntz, known_slots int, {LOAD} double"
+
     def __init__(self, folder: JobFolder):
         super().__init__(folder, folder.keyed_table("hourly_load", [*ZONE, "hour_ts"]))
         self.ledger = Ledger(folder, "readings")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = self.ledger.revise(batch.select(*READING), batch_id, ZONE, SLOTS_PER_HOUR)
-        hours = slot_means(readings, ZONE, LOAD).groupBy(*ZONE, floor_slot(SLOT, SLOTS_PER_HOUR).alias(SLOT))
-        means = hours.agg(F.count(LOAD).cast("int").alias("known_slots"), F.avg(LOAD).alias(LOAD))
-        self.table.upsert(with_timestamps(means, "hour_ts"), batch_id)
+        with self.ledger.touched_by(self.ledger.record(batch.select(*READING), batch_id), SLOTS_PER_HOUR) as readings:
+            hours = slot_means(readings, ZONE, LOAD).groupBy(*ZONE, floor_slot(SLOT, SLOTS_PER_HOUR).alias(SLOT))
+            means = hours.agg(F.count(LOAD).cast("int").alias("known_slots"), F.avg(LOAD).alias(LOAD))
+            self.table.upsert(with_timestamps(means, "hour_ts"), batch_id)
 
 
 class GapAlerts(LiveTable):
@@ -95,6 +113,8 @@ class GapAlerts(LiveTable):
     the state there is, so a batch never rereads old readings.
     """
 
+    columns = "zone_id bigint, gap_start timestamp_ntz, gap_end timestamp_ntz, length bigint, band string"
+
     def __init__(self, folder: JobFolder, shortest: int = SHORTEST_MIDDLE_GAP):
         super().__init__(folder, folder.keyed_table("gap_alerts", ZONE))
         self._shortest = shortest
@@ -117,14 +137,15 @@ class GapAlerts(LiveTable):
         }
         self.table.upsert(merge_intervals(covered, ZONE, self._shortest).withColumns(alert), batch_id)
 
-    def read(self) -> DataFrame:
-        """The alerts that stand."""
-        return known_rows(self.table.read(), "next_first").drop("first", "last", "next_first")
+    def _shown(self) -> Column:
+        return F.isnotnull("next_first")
 
 
 class LoadWithWeather(LiveTable):
     """Every distinct reading with the weather of its hour, which is NULL until the weather feed delivers it."""
 
+    columns = f"{_READING_COLUMNS}, temperature double, radi_direct double, radi_diffuse double"
+
     def __init__(self, folder: JobFolder):
         super().__init__(folder, folder.keyed_table("load_with_weather", READING))
         self.ledger = Ledger(folder, "feeds")
@@ -135,27 +156,48 @@ class LoadWithWeather(LiveTable):
         return stack_panels({"load": load.select(*READING), "weather": weather}, label="feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.ledger.revise(batch, batch_id, ZONE, SLOTS_PER_HOUR)
-        readings = rows.where("feed = 'load'").select(*READING).distinct()
-        weather = hourly_means(rows.where("feed = 'weather'"), ZONE, WEATHER_MEASURES)
-        by_hour = readings.withColumn(SLOT, floor_slot(slot_of(), SLOTS_PER_HOUR))
-        self.table.upsert(join_on_slots(by_hour, weather, ZONE).drop(SLOT), batch_id)
+        with self.ledger.touched_by(self.ledger.record(batch, batch_id), SLOTS_PER_HOUR) as rows:
+            readings = rows.where("feed = 'load'").select(*READING).distinct()
+            weather = hourly_means(rows.where("feed = 'weather'"), ZONE, WEATHER_MEASURES)
+            by_hour = readings.withColumn(SLOT, floor_slot(slot_of(), SLOTS_PER_HOUR))
+            self.table.upsert(join_on_slots(by_hour, weather, ZONE).drop(SLOT), batch_id)
 
 
 class DailyForecastError(LiveTable):
     """Each zone's daily error against ``predictions``, a stored slot table of the forecasts in force.
 
-    Readings on days without a forecast are not kept.
+    Every reading is recorded, so a day can be scored again when its forecast comes late, changes or is withdrawn.
     """
 
+    columns = f"zone_id bigint, {DAY} date, scored bigint, mae double, mape double"
+
     def __init__(self, folder: JobFolder, predictions: DataFrame):
         super().__init__(folder, folder.keyed_table("forecast_error", [*ZONE, DAY]))
         self.ledger = Ledger(folder, "readings")
-        self._predictions = predictions
-        self._predicted_days = Stretches(with_timestamps(predictions), ZONE, SLOTS_PER_DAY)
+        self._predictions, self._scored_against = predictions, folder.keyed_table("forecast_days", [*ZONE, DAY])
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """As for any live table, once the days whose predictions differ from the last run's are scored again."""
+        day, none = [*ZONE, DAY], F.lit(0).cast("long")
+        digest = F.bit_xor(F.xxhash64(SLOT, FORECAST)).alias("digest")
+        changed = self._predictions.withColumn(DAY, slot_date()).groupBy(*day).agg(digest)
+        if self._scored_against.exists():
+            compared = changed.join(self._scored_against.read().withColumnRenamed("digest", "before"), day, "full")
+            changed = compared.withColumn("digest", F.coalesce("digest", none)).where("NOT digest <=> before")
+        with temporary_tables(self._spark) as store:
+            changed = store(changed.drop("before"))
+            if self.ledger.exists() and not changed.isEmpty():
+                self._score_days_of(changed.withColumn(TS, F.col(DAY).cast("timestamp_ntz")))
+            self._scored_against.upsert(changed)
+        return super().writer(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = self._predicted_days.keep(batch.select(*READING))
-        actuals = known_rows(slot_means(self.ledger.revise(relevant, batch_id, ZONE, SLOTS_PER_DAY), ZONE, LOAD), LOAD)
-        paired = join_on_slots(actuals, self._predictions, ZONE, "inner").withColumn(DAY, slot_date())
-        self.table.upsert(forecast_metrics(paired, [*ZONE, DAY], LOAD, FORECAST), batch_id)
+        self._score_days_of(self.ledger.record(batch.select(*READING), batch_id))
+
+    def _shown(self) -> Column:
+        return F.col("scored") > 0
+
+    def _score_days_of(self, rows: DataFrame) -> None:
+        with self.ledger.touched_by(rows, SLOTS_PER_DAY) as readings:
+            paired = join_on_slots(slot_means(readings, ZONE, LOAD), self._predictions, ZONE)
+            self.table.upsert(forecast_metrics(paired.withColumn(DAY, slot_date()), [*ZONE, DAY], LOAD, FORECAST))

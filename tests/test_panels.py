@@ -43,6 +43,16 @@ def test_csv_files_become_a_panel_that_a_rerun_replaces(spark, tmp_path, folder)
     assert [row[TS] for row in folder.table("quarantine/load_wide").read().collect()] == ["2018-01-01T00:4"]
 
 
+def test_damaged_lines_are_quarantined_and_give_what_can_be_read(spark, tmp_path, folder):
+    lines = load_lines(1, np.ones(4)).astype(object)
+    # Corrupted cells, made up for the test.
+    lines.loc[1, GERMAN_LOAD], lines.loc[2, "dataset_id"], lines.loc[3, "dataset_id"] = "1,234.5", "one", None
+    panel = collected(deliveries.build_load_panel(spark, deliver(tmp_path, lines), folder.path), TS, "country")
+    np.testing.assert_array_equal(panel[LOAD], [1, 2, 3, 4, 5, 6, 1, 2, np.nan, 4, 5, 6])
+    quarantined = collected(folder.table("quarantine/load_wide").read(), TS)
+    assert quarantined[TS].tolist() == lines[TS][1:].tolist() and '"1,234.5"' in quarantined["damaged_line"][0]
+
+
 def test_a_single_delivery_needs_no_dataset_and_regions_are_not_countries(spark, tmp_path):
     lines = load_lines(1, np.ones(1)).drop(columns="dataset_id").assign(**{f"de11{GERMAN_LOAD[2:]}": 99.0})
     german = deliveries.build_load_panel(spark, deliver(tmp_path, lines)).where("country = 'DE'")

@@ -10,8 +10,9 @@ from loadloom.operators.quality import check_row_count
 from loadloom.plans.feeds import stage_load_grid
 from loadloom.plans.runs import compare_runs
 from loadloom.session import wide_rows
+from loadloom.sources.files import Folder
 from loadloom.sources.job_folder import StageFailed
-from loadloom.sources.scratch import materialize, shared_folder
+from loadloom.sources.scratch import materialize, shared_folder, temporary_tables
 from tests.builders import readings, write_folder
 
 
@@ -32,13 +33,11 @@ def test_a_failed_write_leaves_the_previous_rows(spark, folder):
     assert ids(table.read()) == [0, 1]
 
 
-def test_a_replayed_batch_adds_nothing_even_after_compaction(spark, folder):
+def test_a_replayed_batch_adds_nothing_even_after_folding(spark, folder):
     table = folder.table("numbers")
-    for batch in (0, 1, 1):
+    for batch in (0, 1, *range(1, 8), 1, 7):
         table.append(spark.range(batch, batch + 1), batch)
-    table.compact()
-    table.append(spark.range(1, 2), 1)
-    assert ids(table.read()) == [0, 1]
+    assert ids(table.read()) == list(range(8))
     assert len(table.locations()) == 1
 
 
@@ -47,8 +46,27 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
     for rows in ([(1, "a"), (1, "b"), (2, "c"), (None, "d")], [(1, "e"), (None, "f"), (3, "g"), (3, "h")]):
         table.upsert(spark.createDataFrame(rows, "id int, letter string"))
     assert sorted(row.letter for row in table.read().collect()) == list("cefgh")
-    table.compact()
-    assert sorted(row.letter for row in table.read().collect()) == list("cefgh")
+    for _ in range(6):
+        table.upsert(spark.sql("SELECT 2 AS id, 'c' AS letter"))
+    assert sorted(row.letter for row in folder.table("letters").read().collect()) == list("cefgh")
+
+
+def test_many_batches_leave_few_folders_and_earlier_runs_untouched(spark, folder):
+    folder.keyed_table("numbers", ["id"]).upsert(spark.sql("SELECT 9 AS id, 0 AS batch"))
+    [of_earlier_run] = folder.table("numbers").locations()
+    table = folder.keyed_table("numbers", ["id"])
+    for batch in range(1, 74):
+        table.upsert(spark.sql(f"SELECT {batch % 3} AS id, {batch} AS batch"))
+    assert sorted(table.read().collect()) == [(0, 72), (1, 73), (2, 71), (9, 0)]
+    assert len(folder.table("numbers").locations()) == 4
+    assert len(list(Path(folder.path, "numbers").glob("write=*"))) == 4 + 8 + 1 and Path(of_earlier_run).exists()
+
+
+def test_temporary_tables_go_with_their_context(spark):
+    with temporary_tables(spark) as store:
+        [path] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Folder(spark, path).exists()
+    assert not Folder(spark, path).exists()
 
 
 def test_csv_tables_have_a_header_and_keep_their_types(spark, folder):
@@ -100,3 +118,13 @@ def test_the_grid_is_stored_by_month_and_never_doubled(spark, tmp_path, folder):
 
 def test_a_run_is_appended_once(spark, awkward_dir, folder):
     assert [compare_runs(spark, awkward_dir, folder.path).count() for _ in range(2)] == [3, 3]
+
+
+def test_a_running_run_is_stored_and_ranked_once_it_has_finished(spark, awkward_dir, tmp_path, folder):
+    exported = spark.read.parquet(f"{awkward_dir}/model_runs.parquet")
+    running = exported.withColumns({"run_status": F.lit("RUNNING"), "mae": F.lit(99.0)})
+    running.write.parquet(str(tmp_path / "model_runs.parquet"))
+    assert compare_runs(spark, str(tmp_path), folder.path).isEmpty()
+    assert folder.table("run_results").read().count() == exported.count()
+    resumed, fresh = compare_runs(spark, awkward_dir, folder.path), compare_runs(spark, awkward_dir)
+    assert set(resumed.collect()) == set(fresh.collect())

@@ -1,20 +1,23 @@
 """Live tables under late, repeated and interrupted deliveries."""
 
+import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyarrow.csv import write_csv
 from pyspark.errors import StreamingQueryException
 
-from loadloom.columns import DAY
+from loadloom.columns import DAY, LOAD, TS
 from loadloom.plans.inputs import Inputs
 from loadloom.sources.files import Folder
+from loadloom.sources.scratch import shared_folder
 from loadloom.sql_statements import sql_statements
 from loadloom.streaming import incremental, jobs
-from loadloom.streaming.live_tables import GapAlerts
-from tests.builders import MONDAY, QUARTER, as_spark, readings, write_folder
-from tests.comparison import assert_same_rows, run_sql
+from loadloom.streaming.live_tables import GapAlerts, HourlyLoad
+from tests.builders import MONDAY, QUARTER, as_arrow, as_spark, load_lines, readings, write_folder
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 
 def stop_before_next_commit(monkeypatch, table: str) -> None:
@@ -104,3 +107,64 @@ def test_a_refresh_redoes_a_stopped_batch_and_rewrites_only_touched_days(spark,
 
     assert [(day.known_slots, day.mean_load) for day in days] == [(2, 20), (1, 10), (1, 10)]
     assert spark.read.parquet(folder.table("daily_stats").locations()[-1]).count() == 1
+
+
+def deliver(data_dir: Path, name: str, rows) -> None:
+    (data_dir / "load_readings.parquet").mkdir(exist_ok=True)
+    pq.write_table(as_arrow(rows), data_dir / "load_readings.parquet" / f"{name}.parquet")
+
+
+def test_a_refresh_reads_rows_that_land_with_a_tied_or_older_stamp(spark, tmp_path, folder):
+    for number, (load, received) in enumerate([(10, 50), (30, 50), (80, 9)]):
+        rows = readings(1, [load], MONDAY + number * QUARTER).assign(received_at=MONDAY + received * QUARTER)
+        deliver(tmp_path, f"part {number}", rows)
+        [day] = incremental.refresh_daily_stats(spark, str(tmp_path), folder.path, 1).collect()
+    assert (day.known_slots, day.mean_load, day.last_received_at) == (3, 40, MONDAY + 50 * QUARTER)
+    assert incremental.refresh_daily_stats(spark, str(tmp_path), folder.path).collect() == [day]
+    assert folder.table("readings").read().count() == 3
+
+
+def test_days_are_scored_again_when_forecasts_come_late_or_are_withdrawn(spark, tmp_path, folder):
+    def errors_after_publishing(*days: int) -> list[tuple]:
+        forecasts = actual.iloc[list(days)].rename(columns={LOAD: "load_forecast"})
+        write_folder(tmp_path, load_forecasts=forecasts.assign(issued_at=MONDAY, load_forecast=0.0))
+        scored = jobs.stream_forecast_error(spark, str(tmp_path), folder.path)
+        return sorted((row.day.day, row.scored, row.mae) for row in scored.collect())
+
+    actual = readings(1, [1, 3, 10, 30], step="12h")
+    deliver(tmp_path, "all", actual)
+    assert errors_after_publishing(0) == [(1, 1, 1)]
+    assert errors_after_publishing(0, 1, 2, 3) == [(1, 2, 2), (2, 2, 20)]
+    assert errors_after_publishing(2, 3) == [(2, 2, 20)]
+
+
+@pytest.mark.parametrize("name", [name for name in sql_statements() if name.startswith("stream_")])
+def test_an_empty_feed_gives_no_rows(spark, awkward_dir, tmp_path, name):
+    for feed in ("load_readings.parquet", "weather_readings.parquet", "load_forecasts.parquet", "load_wide.csv"):
+        (tmp_path / feed).mkdir()
+    assert_same_rows(getattr(jobs, name)(spark, str(tmp_path)), run_sql(sql_statements()[name], awkward_dir)[:0])
+
+
+def test_a_correction_reads_only_its_month(spark, folder):
+    loads, rows = incremental.CorrectedLoads(folder), readings(1, [1, 2, 3], step="31D")
+    loads.start_from(as_spark(spark, rows))
+    stored = loads.table.read(matching=as_spark(spark, rows[["zone_id", TS]][1:2]))
+    assert re.search(r"PartitionFilters: .*month_start#\d+ = 2018-02-01", plan_of(stored))
+
+
+def test_a_late_reading_rereads_only_its_day_and_bucket_and_leaves_no_scratch(spark, folder):
+    hourly, scratch = HourlyLoad(folder), Folder(spark, f"{shared_folder(spark)}/loadloom")
+    before = scratch.names()
+    hourly.apply(as_spark(spark, readings(1, [1, 2, 3], step="31D")), 0)
+    with hourly.ledger.touched_by(as_spark(spark, readings(1, [5])), 4) as rows:
+        assert re.search(r"PushedFilters: .*EqualTo\(day,2018-01-01\), EqualTo\(series_bucket", plan_of(rows))
+    assert scratch.names() == before
+
+
+def test_both_halves_of_a_record_broken_over_two_lines_are_quarantined(spark, tmp_path, folder):
+    (tmp_path / "load_wide.csv").mkdir()
+    # A corrupted cell, made up for the test.
+    lines = load_lines(1, np.ones(2)).assign(cet_cest_timestamp=["broken\nin two", "whole"])
+    lines.to_csv(tmp_path / "load_wide.csv" / "0.csv", index=False)
+    assert jobs.stream_wide_ingest(spark, str(tmp_path), folder.path).count() == 6
+    assert folder.table("quarantine/load_wide").read().count() == 2
