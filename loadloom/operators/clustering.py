@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.numeric import parts_per
@@ -21,6 +21,8 @@ from loadloom.operators.shapes import HOUR_COLUMNS, load_shape
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
 MOST_CENTRES = 1024
 _CENTRE = "_centre"
+# K-means stops once no centre moves; this only keeps a fit that never settles from running for ever.
+_MOST_ITERATIONS = 1000
 
 
 def label_name(count: int) -> str:
@@ -33,7 +35,7 @@ def _assign_centres(profiles: DataFrame, most_centres: int) -> DataFrame:
     if own_centre.select(_CENTRE).distinct().limit(most_centres + 1).count() <= most_centres:
         return own_centre
     vectors = VectorAssembler(inputCols=list(HOUR_COLUMNS), outputCol="_vector").transform(profiles)
-    kmeans = KMeans(featuresCol="_vector", predictionCol=_CENTRE, k=most_centres, maxIter=3, seed=1)
+    kmeans = KMeans(featuresCol="_vector", predictionCol=_CENTRE, k=most_centres, maxIter=_MOST_ITERATIONS, seed=1)
     return kmeans.fit(vectors).transform(vectors).drop("_vector")
 
 
@@ -68,10 +70,39 @@ def cluster_load_shapes(
 
 def cluster_shares_and_shapes(clustered: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
     """Per ``k``, ``cluster`` and ``hour``: the cluster's size, its share in percent and its load shape."""
-    cuts = (F.struct(F.lit(count).alias("k"), F.col(label_name(count)).alias("cluster")) for count in counts)
-    shapes = load_shape(clustered.select(*HOUR_COLUMNS, F.inline(F.array(*cuts))), ["k", "cluster"])
+    shapes = load_shape(_per_cut(clustered, counts), ["k", "cluster"])
     totalled = shapes.withColumn("total_profiles", F.sum("days").over(Window.partitionBy("k", "hour")))
     percent = (parts_per("days", "total_profiles", 10_000) / 100).alias("percent")
     return totalled.select(
         "k", "cluster", "hour", "total_profiles", F.col("days").alias("profiles"), percent, "mean_load", "value"
     )
+
+
+def cluster_centres(clustered: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+    """Per ``k`` and ``cluster``: its number of ``profiles`` and their mean as the array ``centre``."""
+    centre = F.array(*map(F.avg, HOUR_COLUMNS)).alias("centre")
+    return _per_cut(clustered, counts).groupBy("k", "cluster").agg(F.count("*").alias("profiles"), centre)
+
+
+def nearest_clusters(profiles: DataFrame, centres: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+    """Each profile once per ``k``, with the ``cluster``, ``centre`` and ``distance`` of the nearest centre.
+
+    Ties go to the lowest label, and ``train_profiles`` counts the profiles that the centres came from.
+    """
+
+    def measured(option: Column) -> Column:
+        squares = F.zip_with(F.array(*HOUR_COLUMNS), option.centre, lambda load, mean: F.pow(load - mean, 2))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square, F.sqrt)
+        return F.struct(distance.alias("distance"), option.cluster.alias("cluster"), option.centre.alias("centre"))
+
+    options = F.collect_list(F.struct("cluster", "centre")).alias("options")
+    cuts = centres.where(F.col("k").isin(*counts)).groupBy("k").agg(F.sum("profiles").alias("train_profiles"), options)
+    paired = profiles.withColumn("k", F.explode(F.lit(list(counts)))).join(F.broadcast(cuts), "k")
+    nearest = paired.withColumn("nearest", F.array_min(F.transform("options", measured)))
+    found = "nearest.cluster", "nearest.centre", "nearest.distance"
+    return nearest.select(*profiles.columns, "k", "train_profiles", *found)
+
+
+def _per_cut(clustered: DataFrame, counts: Sequence[int]) -> DataFrame:
+    cuts = (F.struct(F.lit(count).alias("k"), F.col(label_name(count)).alias("cluster")) for count in counts)
+    return clustered.select(*HOUR_COLUMNS, F.inline(F.array(*cuts)))

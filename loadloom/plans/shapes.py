@@ -1,7 +1,6 @@
 """What a day of load looks like: by zone, by country, by weather and by cluster."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadloom.columns import COUNTRY, DATASET_COUNTRY, DAY, LOAD, TEMPERATURE, ZONE
 from loadloom.functions.weather import REGIME, degree_day_flags
@@ -56,19 +55,32 @@ def holdout_last_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.holdout_last_days(complete_days(known_rows(Inputs(spark, data_dir).readings(), LOAD), ZONE))
 
 
-def _training_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = splits.holdout_last_days(materialize(day_profiles(spark, data_dir)))
-    return profiles.where(F.col("split") == "train").drop("split")
+def _split_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The profiles to cluster, and those of the held-out dates."""
+    profiles = materialize(splits.holdout_last_days(materialize(day_profiles(spark, data_dir))))
+    return profiles.where("split = 'train'").drop("split"), profiles.where("split = 'holdout'").drop("split")
 
 
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone-day before the held-out dates, labelled among two to six nested clusters of load profiles."""
-    profiles = materialize(_training_profiles(spark, data_dir))
+    profiles, _ = _split_profiles(spark, data_dir)
     return clustering.cluster_load_shapes(profiles, [*ZONE, DAY]).drop(*HOUR_COLUMNS)
 
 
 def cluster_shares_and_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's share of the profiles and its normalised shape, leaving out zones whose clock is offset."""
-    placed = Inputs(spark, data_dir).with_country(_training_profiles(spark, data_dir))
+    placed = Inputs(spark, data_dir).with_country(_split_profiles(spark, data_dir)[0])
     profiles = materialize(filter_series(placed, COUNTRY, exclude=list(CLOCK_OFFSETS)))
     return clustering.cluster_shares_and_shapes(clustering.cluster_load_shapes(profiles, [*ZONE, DAY]))
+
+
+def assign_holdout_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate the clusters on unseen days: each held-out profile's nearest stored centre in every cut.
+
+    The centres and sizes are the stage ``cluster_centres``, so a later run assigns new days without clustering.
+    """
+    train, held_out = _split_profiles(spark, data_dir)
+    centres = JobFolder(spark, output_dir).stage(
+        "cluster_centres", lambda: clustering.cluster_centres(clustering.cluster_load_shapes(train, [*ZONE, DAY]))
+    )
+    return clustering.nearest_clusters(held_out, centres).drop(*HOUR_COLUMNS)

@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 from loadloom.columns import DAY, ZONE
 from loadloom.kernels.ward import ward_cuts
 from loadloom.operators.clustering import CLUSTER_COUNTS, label_name
-from loadloom.plans.shapes import cluster_load_shapes, cluster_shares_and_shapes
+from loadloom.plans.shapes import assign_holdout_profiles, cluster_load_shapes, cluster_shares_and_shapes
 from tests import textbook
 from tests.builders import collected, messy_folder, readings
 
@@ -75,3 +75,22 @@ def test_shares_and_shapes_add_up_to_the_profiles_outside_luxembourg(spark, tmp_
     weighted = (result["profiles"] * result["mean_load"] / 30).groupby([result["k"], result["hour"]]).sum()
     assert_allclose(weighted, np.tile(profiles.mean(axis=0), len(CLUSTER_COUNTS)), atol=0.01)
     assert result["value"].isna().equals(result["mean_load"] == 9000)
+
+
+def test_held_out_days_go_to_the_nearest_centre_of_the_earlier_days(spark, tmp_path, labels_of):
+    profiles, held_out = random_profiles(30), random_profiles(7)
+    labels = labels_of(profiles)
+    data_dir = messy_folder(tmp_path / "later", load_readings=hourly(1, np.vstack([profiles, held_out])))
+    result = collected(assign_holdout_profiles(spark, data_dir), "k", DAY)
+
+    assert result["train_profiles"].tolist() == [30] * 7 * len(CLUSTER_COUNTS)
+    for count, rows in result.groupby("k"):
+        centres = np.array([profiles[labels[count] == label].mean(axis=0) for label in range(count)])
+        distances = np.linalg.norm(held_out[:, None] - centres, axis=2)
+        assert rows["cluster"].tolist() == distances.argmin(axis=1).tolist()
+        assert_allclose(rows["distance"], distances.min(axis=1))
+        assert_allclose(np.stack(rows["centre"]), centres[rows["cluster"]])
+
+
+def test_no_day_is_assigned_without_earlier_days(spark, tmp_path):
+    assert assign_holdout_profiles(spark, messy_folder(tmp_path, load_readings=HELD_OUT)).isEmpty()
