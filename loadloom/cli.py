@@ -6,10 +6,13 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom import plans, streaming
+from loadloom.plans.inputs import Scope
 
 _JOB_PARAMETERS = ["spark", "data_dir"]
 # The job parameters that can be set from the command line: their type and meaning.
@@ -19,6 +22,7 @@ _OPTIONS = {
     "candidates": (int, "settings to try per series (default: %(default)s)"),
     "folds": (int, "time-ordered folds to score each setting on (default: %(default)s)"),
     "batches": (int, "batches to cut the new rows into (default: %(default)s)"),
+    "weeks": (int, "weekly retrainings to replay (default: %(default)s)"),
 }
 
 
@@ -48,13 +52,40 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _OPTIONS:
                 option, (kind, meaning) = f"--{parameter.name.replace('_', '-')}", _OPTIONS[parameter.name]
-                command.add_argument(option, type=kind, default=parameter.default, help=meaning)
+                required = parameter.default is parameter.empty
+                command.add_argument(option, type=kind, default=parameter.default, required=required, help=meaning)
+            elif parameter.name in ("scope", "preparation"):
+                command.set_defaults(**{parameter.name: parameter.default})
+                _add_scope_options(command, getattr(parameter.default, "scope", parameter.default))
     return parser
 
 
+def _add_scope_options(command: argparse.ArgumentParser, default: Scope) -> None:
+    def series(text: str) -> int | str:
+        return text.upper() if text.isalpha() else int(text)
+
+    command.add_argument("--series", nargs="+", type=series, help="zone ids, or countries of wide files (default: all)")
+    for name, moment in zip(("start", "end"), default.period):
+        meaning = f"the UTC time at which the readings used {name}, inclusive (default: {moment or 'no bound'})"
+        command.add_argument(f"--{name}", type=datetime.fromisoformat, default=moment, help=meaning)
+
+
+def parse_arguments(argv: Sequence[str] | None) -> dict:
+    """The ``job``, the ``result`` path, and the job's arguments by name."""
+    arguments = vars(build_parser().parse_args(argv))
+    if "series" in arguments:
+        series = arguments.pop("series")
+        scope = Scope(series and tuple(series), (arguments.pop("start"), arguments.pop("end")))
+        if "scope" in arguments:
+            arguments["scope"] = scope
+        else:
+            arguments["preparation"] = replace(arguments["preparation"], scope=scope)
+    return arguments
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in the session that ``spark-submit`` provides, or else in a local one."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = parse_arguments(argv)
     job, result_path = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loadloom").setLevel(logging.INFO)

@@ -140,3 +140,14 @@ def upsample(
     anchored = OrderedRows.by_slot(coarse.select(*keys, SLOT, *interpolate, *carry), keys).annotate(**neighbours).rows()
     fine = expand(anchored, slot, F.coalesce(F.col("_next_row") - 1, slot), "_fine")
     return fine.select(*keys, F.col("_fine").alias(SLOT), *filled, *carry)
+
+
+def carry_forward(coarse: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Every slot within ``bounds`` with the last known ``value`` at or before it, so that no slot sees the future."""
+    slot, edges = F.col(SLOT), F.expr(f"stack(2, first_slot, true, last_slot + 1, false) AS ({SLOT}, _open)")
+    rows = coarse.select(*keys, SLOT, value).unionByName(bounds.select(*keys, edges), allowMissingColumns=True)
+    # Within a slot, the value sorts after the edge of the bounds.
+    ordered = OrderedRows.by_slot(rows.withColumn("_at", 2 * slot + F.isnull("_open").cast("int")), keys, "_at")
+    marked = ordered.annotate(_was_open=previous(F.col("_open")), _last=previous(F.col(value)), _next=following(slot))
+    fine = expand(marked.rows().where(F.coalesce("_open", "_was_open")), slot, F.col("_next") - 1, "_fine")
+    return fine.select(*keys, F.col("_fine").alias(SLOT), F.coalesce(value, "_last").alias(value))

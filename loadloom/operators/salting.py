@@ -31,3 +31,10 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_
     salted = salted.withColumn("_salt", F.col("_salt") % width).drop("_salts")
     repeated = lookup.join(crowded, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return salted.join(repeated.drop("_salts").hint("merge"), [*on, "_salt"], "left").drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], most_broadcast: int = 1_000_000) -> DataFrame:
+    """Left-join rows to a narrow stored ``lookup``: broadcast if its count is small, else :func:`join_salted`."""
+    if lookup.count() <= most_broadcast:
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return join_salted(rows, lookup, on)

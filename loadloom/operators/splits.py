@@ -1,6 +1,6 @@
 """Splits that always test later than they train."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.columns import DAY
@@ -30,33 +30,38 @@ def holdout_last_days(df: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     return df.withColumn("split", F.when(F.col(DAY) < first_held_day, "train").otherwise("holdout"))
 
 
-def assign_folds(series: OrderedRows, folds: int) -> OrderedRows:
-    """Add ``fold``: the one of ``folds`` expanding folds that tests the row, or 0 if all train on it.
+def assign_folds(series: OrderedRows, folds: int, test_size: int | None = None, gap: int = 0) -> OrderedRows:
+    """Add ``fold``, the one of ``folds`` expanding folds that tests the row or else 0, and ``trains_from``.
 
-    Of n rows, each fold tests ``n div (folds + 1)`` consecutive ones and trains on all earlier rows;
-    the last fold ends with the series. Series with too few rows for that are left out.
+    Of n rows, each fold tests ``test_size`` consecutive ones, by default ``n div (folds + 1)``, and the last fold
+    ends with the series. A fold trains on all earlier rows but the ``gap`` just before its test; ``trains_from``
+    is the first fold that trains on the row. Series with too few rows for that are left out.
     """
-    test_rows = F.greatest(whole_div("_rows", folds + 1), F.lit(1))
-    from_end = whole_div(F.col("_rows") - 1 - F.col("_position"), test_rows)
-    fold = F.greatest(folds - from_end, F.lit(0)).cast("int")
+    test_rows = F.lit(test_size) if test_size else F.greatest(whole_div("_rows", folds + 1), F.lit(1))
+
+    def fold_at(place: Column) -> Column:
+        later = F.col("_rows") - 1 - place
+        return F.when(later < 0, folds).otherwise(F.greatest(folds - whole_div(later, test_rows), F.lit(0))).cast("int")
+
+    roles = {FOLD: fold_at(F.col("_position")), "trains_from": fold_at(F.col("_position") + gap) + 1}
     return series.annotate(_position=position(), _rows=overall(F.sum, F.lit(1))).transform(
-        lambda rows: rows.where(F.col("_rows") > folds).withColumn(FOLD, fold).drop("_position", "_rows")
+        lambda rows: rows.where(F.col("_rows") > folds * test_rows + gap).withColumns(roles).drop("_position", "_rows")
     )
 
 
-def time_series_folds(series: OrderedRows, folds: int) -> DataFrame:
+def time_series_folds(series: OrderedRows, folds: int, test_size: int | None = None, gap: int = 0) -> DataFrame:
     """Per series and fold of :func:`assign_folds`: how many rows train and test, and where each part ends."""
     keys, time = series.keys, series.order[0]
-    blocks = assign_folds(series, folds).rows().groupBy(*keys, FOLD).agg(
-        F.count("*").alias("test_rows"), F.min(time).alias("test_start"), F.max(time).alias("test_end")
+    assigned = assign_folds(series, folds, test_size, gap).rows()
+    blocks = assigned.groupBy(*keys, F.col(FOLD).alias("tested_by"), "trains_from").agg(
+        F.count("*").alias("rows"), F.min(time).alias("start"), F.max(time).alias("end")
+    )
+    per_fold = blocks.withColumn(FOLD, F.explode(F.lit(list(range(1, folds + 1))))).groupBy(*keys, FOLD)
+    trains, tests = f"FILTER (WHERE trains_from <= {FOLD})", f"FILTER (WHERE tested_by = {FOLD})"
+    return per_fold.agg(
+        F.expr(f"sum(`rows`) {trains} AS train_rows"),
+        F.expr(f"sum(`rows`) {tests} AS test_rows"),
+        F.expr(f"max(`end`) {trains} AS train_end"),
+        F.expr(f"min(`start`) {tests} AS test_start"),
+        F.expr(f"max(`end`) {tests} AS test_end"),
     )
-    earlier = Window.partitionBy(*keys).orderBy(FOLD).rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.select(
-        *keys,
-        FOLD,
-        F.sum("test_rows").over(earlier).alias("train_rows"),
-        "test_rows",
-        F.max("test_end").over(earlier).alias("train_end"),
-        "test_start",
-        "test_end",
-    ).where(F.col(FOLD) > 0)

@@ -1,5 +1,6 @@
 """The tables of a data folder in the forms that jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,8 +13,9 @@ from loadloom.operators.evaluation import forecast_values
 from loadloom.operators.gaps import GAP_LENGTH, GAP_START
 from loadloom.operators.grid import dense_grid, hourly_means, reading_bounds, slot_means, slot_presence
 from loadloom.operators.ordered import OrderedRows
-from loadloom.operators.panel import filter_time_range
+from loadloom.operators.panel import filter_series, filter_time_range
 from loadloom.operators.points import ordered_points
+from loadloom.operators.salting import join_lookup
 from loadloom.sources.files import Folder
 from loadloom.sources.holidays import national_holidays
 from loadloom.sources.tables import read_table
@@ -24,13 +26,30 @@ Period = tuple[datetime | None, datetime | None]
 STUDY_PERIOD: Period = (datetime(2015, 1, 1), datetime(2019, 4, 30))
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The ``series`` (zone ids, or countries of wide files) and the ``period`` that a job works on; by default all."""
+
+    series: tuple | None = None
+    period: Period = (None, None)
+
+    def keep(self, readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The readings within the scope. The last of ``keys`` names the series."""
+        return filter_series(filter_time_range(readings, *self.period), keys[-1], self.series)
+
+    def inputs(self, spark: SparkSession, data_dir: str) -> "Inputs":
+        """The long feeds within the scope."""
+        return Inputs(spark, data_dir, self.period, self.series)
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy views of a data folder. ``period`` bounds the load and weather readings."""
+    """Lazy views of a data folder. ``period`` and ``zones`` bound the load and weather readings."""
 
     spark: SparkSession
     data_dir: str
     period: Period = (None, None)
+    zones: tuple[int, ...] | None = None
 
     def table(self, name: str) -> DataFrame:
         """A whole input table."""
@@ -38,7 +57,7 @@ class Inputs:
 
     def readings(self) -> DataFrame:
         """The load feed as delivered."""
-        return filter_time_range(self.table("load_readings"), *self.period)
+        return self._bounded("load_readings")
 
     def slots(self) -> DataFrame:
         """Each zone's load per quarter-hour that has readings."""
@@ -62,7 +81,7 @@ class Inputs:
 
     def weather_readings(self) -> DataFrame:
         """The weather feed as delivered."""
-        return filter_time_range(self.table("weather_readings"), *self.period)
+        return self._bounded("weather_readings")
 
     def weather(self, *measures: str) -> DataFrame:
         """Each zone's weather per hour that has readings: the named measures, or all."""
@@ -85,5 +104,8 @@ class Inputs:
 
     def with_country(self, df: DataFrame, unlisted: str | None = None) -> DataFrame:
         """Add each zone's ``country``; zones that are not listed get ``unlisted``."""
-        placed = df.join(self.table("grid_zones"), list(ZONE), "left")
+        placed = join_lookup(df, self.table("grid_zones"), ZONE)
         return placed if unlisted is None else placed.fillna({COUNTRY: unlisted})
+
+    def _bounded(self, name: str) -> DataFrame:
+        return Scope(self.zones, self.period).keep(self.table(name), ZONE)

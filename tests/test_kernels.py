@@ -7,11 +7,11 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
 from loadloom.kernels import ridge
-from loadloom.kernels.exponential_smoothing import SeasonalSmoother, smoothing_outlooks
+from loadloom.kernels.exponential_smoothing import smoothing_outlooks
 from loadloom.kernels.loess import Season, seasonal_and_trend
 from loadloom.kernels.search import RANDOM_TRIALS, GuidedSearch
 from loadloom.kernels.seasonal_regression import regression_outlooks
-from loadloom.kernels.trees import boost
+from loadloom.kernels.trees import bin_edges, binned, boost
 from loadloom.kernels.ward import ward_cuts
 from loadloom.kernels.wavelet import halve
 from tests import textbook
@@ -38,7 +38,7 @@ def test_smoothing_by_days_equals_the_recurrence():
         level, slope = level + slope + alpha * error, slope + beta * error
         season[slot % 96] += gamma * error
 
-    found_slope, week = SeasonalSmoother(*known_points(values), 192, [(alpha, beta, gamma)]).outlook(900)
+    [(found_slope, week)] = smoothing_outlooks(*known_points(values), np.array([900]), 900, 192, [(alpha, beta, gamma)])
     assert found_slope == pytest.approx(slope)
     assert_allclose(week, level + slope + season[np.arange(900, 900 + WEEK) % 96])
 
@@ -55,6 +55,35 @@ def test_an_outlook_reads_only_its_own_history(outlooks):
     assert_allclose(among_others[2][1], week)
 
 
+@pytest.mark.parametrize("outlooks", [smoothing_outlooks, regression_outlooks])
+def test_an_outlook_learns_from_the_oldest_slot_of_its_history(outlooks):
+    values, starts = seasonal_load(4000, noise=0.05), np.array([2900, 3013])
+    altered = values.copy()
+    altered[1013] *= 100
+    (_, (_, week)), (_, (_, moved)) = (outlooks(*known_points(one), starts, 2000) for one in (values, altered))
+    assert np.abs(moved - week).max() > 1
+
+
+def test_gaps_fitted_together_equal_gaps_fitted_alone():
+    starts = np.array([200, 260, 700, 702, 1500, 1700, 2400, 5000, 5300])
+    slots, values = known_points(blanked(seasonal_load(5400, noise=0.05), *((at, 1) for at in starts), (2400, 2300)))
+    for start, (slope, week) in zip(starts, smoothing_outlooks(slots, values, starts, 1000, 300), strict=True):
+        [(own_slope, own_week)] = smoothing_outlooks(slots, values, np.array([start]), 1000, 300)
+        assert_allclose([slope, *week], [own_slope, *own_week])
+
+
+def test_the_regression_takes_other_seasons_and_follows_a_bend():
+    slots = np.arange(11 * WEEK)
+    truth = 900 + 0.2 * np.abs(slots - 8 * WEEK) + 50 * np.sin(2 * np.pi * slots / 8)
+
+    def worst_error(**options) -> float:
+        [(slope, week)] = regression_outlooks(slots, truth, np.array([10 * WEEK]), 17_280, **options)
+        return np.abs(week + slope * np.arange(WEEK) - truth[-WEEK:]).max()
+
+    assert worst_error(seasons={8: 1}, change_every=WEEK) < 3
+    assert worst_error(seasons={8: 1}) > 45 and worst_error(change_every=WEEK) > 45
+
+
 @pytest.mark.parametrize("outlooks", [smoothing_outlooks, regression_outlooks])
 @pytest.mark.parametrize("every", [1, 4], ids=["quarter-hourly", "hourly"])
 def test_a_constant_series_stays_constant(outlooks, every):
@@ -120,8 +149,7 @@ def test_trees_learn_an_interaction_and_what_a_missing_value_means():
     features = np.random.default_rng(4).integers(0, 10, (3000, 4)).astype(float)
     features[::5, 2] = np.nan
     truth = 10.0 * ((features[:, 0] > 4) & (features[:, 1] < 3)) + 5 * np.isnan(features[:, 2])
-    trains = np.arange(3000) < 2500
-    chosen = {"n_estimators": 60, "max_depth": 3, "learning_rate": 0.2, "subsample": 0.8}
-    predicted, splits = boost(features, np.where(trains, truth, np.nan), trains, 1, **chosen)
-    assert_allclose(predicted, truth[2500:], atol=0.01)
-    assert splits[:3].all() and not splits[3]
+    bins = binned(features, bin_edges(features[:2500]))
+    forest = boost(bins[:, :2500], truth[:2500], 1, n_estimators=60, max_depth=3, learning_rate=0.2, subsample=0.8)
+    assert_allclose(forest.predict(bins[:, 2500:]), truth[2500:], atol=0.01)
+    assert forest.splits(4)[:3].all() and not forest.splits(4)[3]
