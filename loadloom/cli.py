@@ -8,12 +8,15 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom import plans, streaming
 from loadloom.plans.inputs import Scope
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _JOB_PARAMETERS = ["spark", "data_dir"]
 # The job parameters that can be set from the command line: their type and meaning.
 _OPTIONS = {
@@ -26,23 +29,27 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that starts from a session and a data folder."""
+def jobs_of(module: ModuleType) -> Jobs:
+    """Every public function of a module that starts from a session and a data folder."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = {name: one for name, one in functions if one.__module__ == module.__name__ and not name.startswith("_")}
+    return {name: one for name, one in own.items() if list(inspect.signature(one).parameters)[:2] == _JOB_PARAMETERS}
+
+
+def find_jobs() -> Jobs:
+    """All jobs on load and weather."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                is_own = function.__module__ == listed.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == _JOB_PARAMETERS:
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(listed.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="loadloom", description="Prepare, repair and forecast load series on Spark.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job, by default those of :func:`find_jobs`, described by the job's docstring."""
+    parser = argparse.ArgumentParser(prog="loadloom", description="Run one job over a data folder on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -70,9 +77,9 @@ def _add_scope_options(command: argparse.ArgumentParser, default: Scope) -> None
         command.add_argument(f"--{name}", type=datetime.fromisoformat, default=moment, help=meaning)
 
 
-def parse_arguments(argv: Sequence[str] | None) -> dict:
+def parse_arguments(argv: Sequence[str] | None, jobs: Jobs | None = None) -> dict:
     """The ``job``, the ``result`` path, and the job's arguments by name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     if "series" in arguments:
         series = arguments.pop("series")
         scope = Scope(series and tuple(series), (arguments.pop("start"), arguments.pop("end")))
@@ -83,9 +90,9 @@ def parse_arguments(argv: Sequence[str] | None) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job in the session that ``spark-submit`` provides, or else in a local one."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, jobs)
     job, result_path = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loadloom").setLevel(logging.INFO)
