@@ -112,6 +112,7 @@ SENTENCES = {
     **{f"names-{name}": _NOTICE.format(names=entry.names) for name, entry in LICENSES.items()},
     "rights-reserved": "(?:copyright ... )?all rights reserved",
     "copyright": r"copyright (?:c |copyright )?\d{4}[^\n]*",
+    "link": r"https? [^\n]*",
 }
 
 # Earlier rules take their sentences first, so longer forms of a licence stand before shorter ones.
@@ -120,7 +121,7 @@ RULES = (
     Rule("ISC", "isc-grant"),
     Rule("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorsement bsd-as-is?"),
     Rule("BSD-2-Clause", "bsd-grant bsd-source bsd-binary bsd-as-is"),
-    Rule("Apache-2.0", "apache-grant apache-copy? apache-as-is? apache-see?"),
+    Rule("Apache-2.0", "apache-grant apache-copy? link? apache-as-is? apache-see?"),
     Rule("MPL-2.0", "mpl-grant mpl-copy?"),
     Rule("GPL-2.0", "gpl2-grant gnu-as-is? gnu-copy?"),
     Rule("GPL-3.0", "gpl3-grant gnu-as-is? gnu-copy?"),
