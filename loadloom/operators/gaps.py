@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from loadloom.columns import SLOT
 from loadloom.functions.clock import slot_start
 from loadloom.functions.interpolation import Anchor, on_line
-from loadloom.functions.numeric import ColumnOrName, all_known, as_column, quoted, whole_div
+from loadloom.functions.numeric import ColumnOrName, all_known, as_column, over, quoted, whole_div
 from loadloom.operators.grid import expand, spread
-from loadloom.operators.ordered import OrderedRows, position
-from loadloom.operators.tiles import TILE, Tiling
+from loadloom.operators.tiles import Tiling
 
 GAP_START = "gap_start"
 GAP_LENGTH = "gap_length"
@@ -49,8 +48,14 @@ def gap_runs(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     NULL for a gap at the start or end of its series. Each tile finds the gaps inside it. The others
     follow from each tile's first and last row and first and last known row, which alone meet per series.
     """
+    return _gaps_by_series(slots, keys, value).drop("first_slot")
+
+
+def _gaps_by_series(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """:func:`gap_runs` with each series' ``first_slot``, laid out by series."""
     tiling = Tiling()
-    tile, whole_tile = tiling.over(keys), tiling.over(keys, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    tile, series = tiling.over(keys), over(keys, SLOT)
+    whole_series = over(keys, SLOT, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     rows = tiling.cut(slots).withColumnRenamed(value, "_value").selectExpr("*", "nvl2(_value, slot, NULL) AS _known")
     marked = rows.selectExpr(
         "*",
@@ -60,17 +65,16 @@ def gap_runs(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         f"lag(slot) {tile} IS NULL OR lead(slot) {tile} IS NULL AS _outermost",
     )
     border = "_outermost OR (_known IS NOT NULL AND (_previous IS NULL OR _next IS NULL))"
-    # Without a tile number, the border rows of a series form one window partition of their own.
-    edges = marked.where(f"{border} OR _next > _known + 1").withColumn(TILE, F.expr(f"if({border}, NULL, {TILE})"))
-    bounded = edges.selectExpr(
+    bounded = marked.where(f"{border} OR _next > _known + 1").selectExpr(
         *map(quoted, keys),
-        f"coalesce(_known + 1, if(slot = min(slot) {whole_tile}, slot, NULL)) AS {GAP_START}",
-        f"coalesce(_next, lead(_known) IGNORE NULLS {tile}, max(slot) {whole_tile} + 1) AS _stop",
+        f"min(slot) {whole_series} AS first_slot",
+        f"coalesce(_known + 1, if(slot = min(slot) {whole_series}, slot, NULL)) AS {GAP_START}",
+        f"coalesce(_next, lead(_known) IGNORE NULLS {series}, max(slot) {whole_series} + 1) AS _stop",
         "_value AS value_before",
-        f"coalesce(_next_value, lead(_value) IGNORE NULLS {tile}) AS value_after",
+        f"coalesce(_next_value, lead(_value) IGNORE NULLS {series}) AS value_after",
     )
-    length = F.expr(f"_stop - {GAP_START} AS {GAP_LENGTH}")
-    return bounded.where(f"_stop > {GAP_START}").select(*keys, GAP_START, length, "value_before", "value_after")
+    gaps = bounded.where(f"_stop > {GAP_START}").withColumn(GAP_LENGTH, F.expr(f"_stop - {GAP_START}"))
+    return gaps.select(*keys, GAP_START, GAP_LENGTH, "value_before", "value_after", "first_slot")
 
 
 def gap_slots(gaps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,12 +105,11 @@ def unbroken_series(slots: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return known_rows(filled_grid(slots, keys, value, between_known), value).drop("imputed")
 
 
-def find_gaps(slots: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def find_gaps(slots: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each series' gaps numbered from 1, with their bounds as times and as positions from 0."""
-    gaps = OrderedRows.by_slot(gap_runs(slots, keys, value), keys, GAP_START).annotate(earlier_gaps=position())
-    return gaps.rows().join(bounds, list(keys)).select(
+    return _gaps_by_series(slots, keys, value).select(
         *keys,
-        (F.col("earlier_gaps") + 1).alias("gap_id"),
+        F.expr(f"bigint(row_number() {over(keys, GAP_START)}) AS gap_id"),
         slot_start(GAP_START).alias("start_ts"),
         slot_start(gap_end()).alias("end_ts"),
         (F.col(GAP_START) - F.col("first_slot")).alias("first_pos"),

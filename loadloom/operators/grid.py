@@ -1,4 +1,8 @@
-"""From raw readings to slot tables, and between resolutions."""
+"""From raw readings to slot tables, and between resolutions.
+
+However often a series reports, its slot table has at most 35,136 rows a year. So once readings are combined into
+slots, one shuffle by series is safe, and densifying, filling and lagging all work within that layout.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import SLOT, TS
 from loadloom.functions.clock import SLOTS_PER_HOUR, floor_slot, slot_of, slot_start
 from loadloom.functions.interpolation import Anchor, on_line
-from loadloom.functions.numeric import ColumnOrName, as_column, quoted
+from loadloom.functions.numeric import ColumnOrName, as_column, over, quoted
 from loadloom.operators.ordered import OrderedRows, following, previous
 from loadloom.session import shuffle_partitions
 
@@ -89,9 +93,31 @@ def every_slot(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     return shared_out.select(*keys, F.explode(F.sequence("first_slot", last)).alias(SLOT))
 
 
-def dense_grid(slots: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every slot within ``bounds``; those without a row are NULL in all other columns."""
-    return join_on_slots(every_slot(bounds, keys), slots, keys)
+def dense_grid(slots: DataFrame, keys: Sequence[str], carried: DataFrame | None = None) -> DataFrame:
+    """Every slot from each series' first row to its last; those without a row are NULL in all other columns.
+
+    Each column of a second slot table, ``carried``, is added with its last known value at or before the slot,
+    so that no slot sees the future.
+    """
+    rows, added = slots.withColumn("_own", F.col(SLOT)), []
+    values = [quoted(name) for name in slots.columns if name not in (*keys, SLOT)]
+    if carried is not None:
+        added = [quoted(name) for name in carried.columns if name not in (*keys, SLOT)]
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+    # Within a slot the series' own row comes last, and so is the one that lists the slots up to the next.
+    ordered = spread(rows, *keys).withColumn("_order", F.expr(f"2 * {SLOT} + nvl2(_own, 1, 0)"))
+    so_far = over(keys, "_order", "ROWS UNBOUNDED PRECEDING")
+    series = over(keys, "_order", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    stretches = ordered.selectExpr(
+        *map(quoted, keys),
+        *values,
+        *(f"last({name}) IGNORE NULLS {so_far} AS {name}" for name in added),
+        "_own",
+        f"greatest(min(_own) {series}, {SLOT}) AS _first",
+        f"max(_own) {series} - greatest(max(_own) {series} + 1 - lead({SLOT}) {over(keys, '_order')}, 0) AS _last",
+    )
+    own_values = (f"if({SLOT} = _own, {name}, NULL) AS {name}" for name in values)
+    return expand(stretches, "_first", "_last").selectExpr(*map(quoted, keys), SLOT, *own_values, *added)
 
 
 def with_timestamps(slots: DataFrame, ts: str = TS) -> DataFrame:
@@ -137,17 +163,7 @@ def upsample(
         before = Anchor(F.coalesce(known_at, left_at), F.coalesce(value, left))
         filled.append(on_line(F.col("_fine"), before, Anchor(F.col(right_at), F.col(right))).alias(name))
 
-    anchored = OrderedRows.by_slot(coarse.select(*keys, SLOT, *interpolate, *carry), keys).annotate(**neighbours).rows()
+    series = spread(coarse.select(*keys, SLOT, *interpolate, *carry), *keys)
+    anchored = OrderedRows(keys, [SLOT], whole=series).annotate(**neighbours).rows()
     fine = expand(anchored, slot, F.coalesce(F.col("_next_row") - 1, slot), "_fine")
     return fine.select(*keys, F.col("_fine").alias(SLOT), *filled, *carry)
-
-
-def carry_forward(coarse: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every slot within ``bounds`` with the last known ``value`` at or before it, so that no slot sees the future."""
-    slot, edges = F.col(SLOT), F.expr(f"stack(2, first_slot, true, last_slot + 1, false) AS ({SLOT}, _open)")
-    rows = coarse.select(*keys, SLOT, value).unionByName(bounds.select(*keys, edges), allowMissingColumns=True)
-    # Within a slot, the value sorts after the edge of the bounds.
-    ordered = OrderedRows.by_slot(rows.withColumn("_at", 2 * slot + F.isnull("_open").cast("int")), keys, "_at")
-    marked = ordered.annotate(_was_open=previous(F.col("_open")), _last=previous(F.col(value)), _next=following(slot))
-    fine = expand(marked.rows().where(F.coalesce("_open", "_was_open")), slot, F.col("_next") - 1, "_fine")
-    return fine.select(*keys, F.col("_fine").alias(SLOT), F.coalesce(value, "_last").alias(value))

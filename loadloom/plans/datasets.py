@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import DAILY_TEMPERATURES, DAY, LOAD, SLOT, TEMPERATURE, WEATHER_MEASURES, ZONE
 from loadloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_date
 from loadloom.functions.weather import REGIME, degree_day_flags
-from loadloom.operators.grid import downsample, join_on_slots, upsample, with_timestamps
+from loadloom.operators.grid import downsample, join_on_slots, upsample, with_slots, with_timestamps
 from loadloom.operators.periods import daily_extremes, join_days
 from loadloom.operators.quality import check_row_count, null_counts, spanned_slots
 from loadloom.plans.inputs import STUDY_PERIOD, Inputs
@@ -33,7 +33,8 @@ def build_quarter_hour_dataset(spark: SparkSession, data_dir: str, output_dir: s
     weather = upsample(hourly, ZONE, WEATHER_MEASURES, [*DAILY_TEMPERATURES, *REGIME])
 
     def verify(stored: DataFrame) -> None:
-        lost_hours = join_on_slots(hourly, weather, ZONE, "left_anti")
+        # Every upsampled row has its flags, so a slot without them received no weather.
+        lost_hours = join_on_slots(with_slots(stored.where(F.isnull(REGIME[0]))), hourly, ZONE, "left_semi")
         check_row_count("Weather hours lost by upsampling", 0, lost_hours.count())
         check_row_count("Attaching weather", spanned_slots(inputs.bounds()), stored.count())
         folder.report("missing_loads", null_counts(stored, ZONE, [LOAD]))

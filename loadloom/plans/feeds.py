@@ -34,7 +34,7 @@ def stack_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_load_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every zone's dense quarter-hour grid in folders by year and month. A rerun replaces it."""
     inputs = Inputs(spark, data_dir)
-    grid = dense_grid(slot_means(inputs.readings(), ZONE, LOAD), inputs.bounds(), ZONE).fillna({"readings": 0})
+    grid = dense_grid(slot_means(inputs.readings(), ZONE, LOAD), ZONE).fillna({"readings": 0})
     month = ["year", "month"]
     # Rebalancing gives small months one file each and splits large ones over many tasks.
     dated = with_timestamps(grid).withColumns(calendar_columns(month)).hint("rebalance", *month)

@@ -73,7 +73,7 @@ class Inputs:
 
     def grid(self) -> DataFrame:
         """Each zone's load in every quarter-hour from its first reading to its last."""
-        return dense_grid(self.slots(), self.bounds(), ZONE)
+        return dense_grid(self.slots(), ZONE)
 
     def points(self) -> OrderedRows:
         """Each zone's load per exact reading time, in order."""
