@@ -43,7 +43,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     Words ignore ASCII case and punctuation. A match is a longest verbatim run: its ``start`` and ``length`` in
     words, the ``item_id`` as text, and the ``item_start``. Empty items match nothing and repeated ones count
-    once. An item without an id hits words but is not listed in ``item_ids``.
+    once. An item without an id hits words but is not listed in ``item_ids``. A NULL or empty text is never
+    contaminated, repeated rows get the same verdict, and an empty benchmark contaminates nothing.
     """
     found = docs.withColumn("matches", F.array().cast(_MATCHES))
     for number, block in enumerate(_benchmark_blocks(benchmark, overlap.benchmark_bytes)):

@@ -27,7 +27,8 @@ def scan_licenses(
     ``sentence_ids`` lists its legal sentences in order, with ``unknown`` for those in no catalogue;
     ``n_unknown`` counts these, and a rule never matches across one. ``licenses`` names each recognised
     licence once, in text order. ``terms`` is the most restrictive among them; without any it is ``unknown``
-    if the text has legal sentences and otherwise ``none``, as for an empty text.
+    if the text has legal sentences and otherwise ``none``, as for a NULL or empty text. Rows are judged one by
+    one, so ids, repeated rows and other columns play no part.
     """
     return with_fields(docs, bind(_sentence_ids(whole_text(), sentences), lambda ids: _verdict(ids, rules)))
 

@@ -35,7 +35,8 @@ def judge_by_line_frequency(docs: DataFrame, host: str = "source", limits: LineL
     which holds for documents that neither fail the base rules nor are depleted. Lines are compared without
     regard to case, punctuation, spacing and the value of numbers; one without letters or digits always
     stays. Equal texts count as one document, so that mirrors of a page do not erase it, and documents
-    without a host form a host of their own.
+    without a host form a host of their own. A NULL or empty text has no words and is not kept, repeated rows
+    get the same verdict, and an empty table stays empty.
     """
     content_key = F.xxhash64(host, whole_text())
     with temporary_tables(docs.sparkSession) as store:

@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, shortest: int = 400, shard_bytes: int = SHAR
 
     Every occurrence goes, overlapping ones and those in repeated rows included, and strings are judged on the
     input. ``removed_spans`` and ``n_removed`` are in bytes. A cut may fall inside a character; in ``kept_text``
-    the remains of one become the replacement character.
+    the remains of one become the replacement character. A NULL text keeps no bytes, ids play no part, and an
+    empty table stays empty.
     """
     spans = index_repeats(docs, shortest, shard_bytes).routed.in_documents("spans")
     cut = remove_spans(docs, spans, by_words=False)

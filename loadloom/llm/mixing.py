@@ -56,7 +56,8 @@ def plan_mix(docs: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
     ``weight`` is computed per source from ``source``, ``source_size`` and ``source_rank``, where documents
     without a source form the last one. A source's ``target`` is its weighted share of the budget; what exceeds
     its epochs is shared among the others. Documents are taken whole, so a source misses its target by at most
-    half a document. Empty documents, and sources whose weight is not positive, are never taken.
+    half a document. NULL and empty texts, and sources whose weight is not positive, are never taken. Each of
+    several repeated rows is a document of its own, and an empty table gives an empty plan.
     """
     sizes = docs.select(
         "doc_id",

@@ -47,7 +47,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     A class is everything that chains of near duplicates connect. Exactly one of its rows is kept, that with
     the smallest id, which is the class's id too; it is NULL only if no member has one. Words are split at
-    ASCII white space and compared without ASCII case. Texts without words are grouped only with equal texts.
+    ASCII white space and compared without ASCII case. Texts without words are grouped only with equal texts,
+    where NULL equals empty. Repeated rows share a class, other columns are ignored, and an empty table has no classes.
     """
     sketch = _from_shingles(similarity, lambda found: order_sketches(found, similarity.repetitions, similarity.samples))
     sketched = docs.select("doc_id", F.sha2(whole_text(), 256).alias("digest"), sketch("text").alias("sketch"))

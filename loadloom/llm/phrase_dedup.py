@@ -36,7 +36,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
 
     ``removed_spans`` and ``n_removed`` are in words, which are split at ASCII white space and compared
     unchanged; the spacing of what stays is kept. Runs are judged on the input. Repeats within a document
-    or among rows with one id stay, and a document without an id neither loses nor claims anything.
+    or among rows with one id stay, and a document without an id neither loses nor claims anything. A NULL text
+    keeps the empty text, and an empty table stays empty.
     """
     later = F.filter("spans", lambda span: span.first_doc < F.col("doc_id"))
     cut = remove_spans(docs, _occurrences(docs, window, shard_bytes).withColumn("spans", later), by_words=True)

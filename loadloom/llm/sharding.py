@@ -23,6 +23,7 @@ def assign_shards(
     The line is cut at equal byte targets and a row goes where its middle falls, so no shard misses its
     target by more than the largest row. Shards may stay empty if a row outweighs the target. Rows that tie
     take consecutive places in any order. ``size`` is :func:`stored_size` unless given, and at least 1.
+    A NULL text has size 1, a NULL id comes last, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

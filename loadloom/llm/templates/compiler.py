@@ -142,9 +142,12 @@ class _Compiler:
                 raise TemplateError(f"Unknown filter {function[1:]!r}")
             case Apply(function, operands):
                 operands = tuple(self.fold(operand, variables) for operand in operands)
-                if all(isinstance(operand, Constant) for operand in operands):
+                if not all(isinstance(operand, Constant) for operand in operands):
+                    return Apply(function, operands)
+                try:
                     return Constant(self._functions[function](*(operand.value for operand in operands)))
-                return Apply(function, operands)
+                except (TypeError, ZeroDivisionError) as error:
+                    raise TemplateError(f"Cannot apply {function!r}: {error}") from error
             case Choice(test, then, otherwise):
                 test = self.fold(test, variables)
                 if isinstance(test, Constant):

@@ -43,8 +43,9 @@ def write_token_store(
     """Encode every text, follow it by ``end_id``, and write the ids to a new folder in the order of ``doc_id``.
 
     ``tokenizer_file`` is a local file of the ``tokenizers`` library. A shard covers up to ``shard_bytes`` of
-    text, or one longer document. An empty text is just the end id. Rows that share an id are all stored,
-    ordered by a hash of their text, and columns other than ``doc_id`` and ``text`` are ignored.
+    text, or one longer document. A NULL or empty text is just the end id. Rows that share an id are all stored,
+    ordered by a hash of their text, and those without one come last. Other columns are ignored, and an empty
+    table gives an empty store.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -51,6 +51,7 @@ def test_constants_and_dead_branches_are_folded_away():
         "{{ m | eval }}",
         "{{ self }}",
         "{{ 'a' * 9 }}",
+        "{{ '%9999999d' % 1 }}",
         "{{ messages[0] }}",
         "{% import os %}",
         "{% if m %}",
