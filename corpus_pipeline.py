@@ -1,7 +1,8 @@
 """From raw documents to a compressed stream of training tokens, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder.
-All but the last return documents in the columns that they came with.
+All but the last return documents in the columns that they came with, whatever those are called.
+Texts of any length are read whole, and every stage turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,43 @@ from loadloom.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each host's boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Strip each host's boilerplate lines, and drop short, repetitive and depleted documents.
+
+    NULL and empty texts go. Repeated rows stay or go together, and rows without a source form one host.
+    """
     kept = filter_by_line_frequency(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    That with the smallest id stays, where NULL comes last. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the folder's benchmark contaminates."""
+    """Drop the documents that the folder's benchmark contaminates.
+
+    Only the text decides, so repeated rows stay or go together; NULL and empty texts stay.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share, in shuffled shards."""
+    """Repeat or leave out documents until every source has its share, in shuffled shards.
+
+    Texts without words go. Rows without a source form the last source, and repeated rows count one by one.
+    """
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS), TRAINING_MIX, shard_column=None)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and list each row of the mix as read back from it."""
+    """Write the token store, and list each row of the mix as read back from it.
+
+    A document that the mix repeats is stored as often. A NULL text is just the end id, and a NULL id comes last.
+    """
     return store_and_list_tokens(docs)
 
 
