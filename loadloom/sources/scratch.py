@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,19 @@ Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may do without one; it gets a temporary folder that lasts as long as the application.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadloom-"))
+    own = Folder(spark, Path(tempfile.gettempdir(), f"loadloom-{uuid.uuid4().hex}").as_uri())
+    own.create_for_this_run()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 

@@ -10,6 +10,7 @@ from loadloom.columns import DAY, LOAD, TS, ZONE
 from loadloom.functions.clock import SLOTS_PER_DAY, slot_of, utc_literal
 from loadloom.operators.points import point_means
 from loadloom.plans.inputs import Inputs
+from loadloom.sources.files import Folder
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.scratch import temporary_tables
 from loadloom.sources.tables import SCHEMAS, clean_rows
@@ -78,7 +79,8 @@ class DailyStats:
             paths, delivery = files.select(F.collect_list("path"), F.bit_xor(F.xxhash64(*files.columns))).first()
             if not paths and self.table.exists():
                 return
-            readings = clean_rows(spark.read.schema(SCHEMAS["load_readings"]).parquet(*paths))
+            partitioned = {"basePath": path} if Folder(spark, path).is_folder() else {}
+            readings = clean_rows(spark.read.schema(SCHEMAS["load_readings"]).options(**partitioned).parquet(*paths))
             for batch in in_arrival_order(self._pending(readings, delivery), "received_at", batches):
                 self.apply(batch)
                 noted = F.lit(delivery).cast("long").alias("delivery"), F.max("received_at").alias("received_until")

@@ -145,6 +145,11 @@ def test_an_empty_feed_gives_no_rows(spark, awkward_dir, tmp_path, name):
     assert_same_rows(getattr(jobs, name)(spark, str(tmp_path)), run_sql(sql_statements()[name], awkward_dir)[:0])
 
 
+def test_a_refresh_of_an_empty_feed_gives_no_rows(spark, tmp_path):
+    (tmp_path / "load_readings.parquet").mkdir()
+    assert incremental.refresh_daily_stats(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_correction_reads_only_its_month(spark, folder):
     loads, rows = incremental.CorrectedLoads(folder), readings(1, [1, 2, 3], step="31D")
     loads.start_from(as_spark(spark, rows))
