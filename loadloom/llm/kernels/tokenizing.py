@@ -33,7 +33,8 @@ class CachingTokenizer:
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
         self._pieces = pa.array([], pa.large_binary())
-        self._ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids = Ragged(np.zeros(0, self._id_type), np.zeros(1, np.int64))
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text."""
@@ -58,6 +59,8 @@ class CachingTokenizer:
         ids = Ragged(np.append(old.values, new.values), np.append(old.bounds, old.bounds[-1] + new.bounds[1:]))
         if self._pieces.nbytes < _REMEMBERED_BYTES:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new_pieces]), ids
+            # The outgrown copy fits nothing that is allocated later, and Arrow would hold on to it.
+            pa.default_memory_pool().release_unused()
         return ids.take(places)
 
     def _encode_pieces(self, pieces: Ragged) -> Ragged:
@@ -68,11 +71,11 @@ class CachingTokenizer:
         return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), pieces.bounds))
 
     def _ask_library(self, texts: Ragged) -> Ragged:
-        ids, lengths = [np.zeros(0, np.uint32)], []
+        ids, lengths = [np.zeros(0, self._id_type)], []
         for lot in lots(texts.lengths, _BYTES_PER_CALL):
             strings = as_binary(texts.part(lot)).cast(pa.large_string()).to_pylist()
             encoded = [one.ids for one in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(encoded), self._id_type))
             lengths.extend(map(len, encoded))
         return Ragged(np.concatenate(ids), bounds_of(np.array(lengths, np.int64)))
 

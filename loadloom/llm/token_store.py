@@ -20,6 +20,7 @@ from loadloom.llm.kernels.grammar import Grammar, compress
 from loadloom.llm.kernels.ragged import Ragged, as_binary, bounds_of, bytes_of, lots
 from loadloom.llm.kernels.tokenizing import CachingTokenizer
 from loadloom.llm.prefix_sums import sort_into_parts, sum_of_earlier_parts
+from loadloom.session import setting
 
 _SHARD = pa.schema(
     {
@@ -56,7 +57,7 @@ def write_token_store(
             texts = bytes_of(batch["text"])
             for lot in lots(texts.lengths, shard_bytes):
                 encoded = tokenizer.encode(texts.part(lot))
-                ids = np.insert(encoded.values, encoded.bounds[1:], end_id)
+                ids = np.insert(encoded.values.astype(np.uint32), encoded.bounds[1:], end_id)
                 listing = batch["part"][0], offset, len(ids), batch["doc_id"][lot].to_pylist(), encoded.lengths + 1
                 shard = *listing, *(field.tobytes() for field in compress(ids))
                 yield pa.record_batch([[value] for value in shard], schema=_SHARD)
@@ -67,7 +68,9 @@ def write_token_store(
     size, cores = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1, context.defaultParallelism
     parts = cores * math.ceil(size / _PART_BYTES / cores)
     ordered = sort_into_parts(texts, [nulls_last("doc_id"), F.xxhash64("text")], parts).select("part", "row.*")
-    ordered.mapInArrow(encode, from_arrow_schema(_SHARD)).write.options(**_FILE_OPTIONS).parquet(path)
+    # A batch ends with the row that fills it, so it usually makes one shard, and a worker holds no more text than that.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(shard_bytes * 9 // 10)):
+        ordered.mapInArrow(encode, from_arrow_schema(_SHARD)).write.options(**_FILE_OPTIONS).parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -103,5 +106,6 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
 def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
     for batch in batches:
-        for shard in batch.to_pylist():
+        for row in range(len(batch)):
+            [shard] = batch.slice(row, 1).to_pylist()
             yield shard, Grammar.from_bytes(*(shard[field] for field in Grammar._fields))
