@@ -15,7 +15,7 @@ from loadloom.llm.mixing import Mix, plan_mix, weights_in_turn
 from loadloom.llm.near_duplicates import group_near_duplicates
 from loadloom.llm.phrase_dedup import remove_repeated_passages
 from loadloom.llm.sharding import assign_shards, stored_size
-from loadloom.llm.token_store import read_documents, write_token_store
+from loadloom.llm.token_store import TokenStore, write_token_store
 from loadloom.sources.scratch import unused_path
 
 SHARDS = 8
@@ -118,5 +118,5 @@ def store_and_list_tokens(docs: DataFrame, path: str | None = None, tokenizer_fi
     path = path or unused_path(docs.sparkSession, "tokens")
     write_token_store(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     logging.getLogger(__name__).info("The token store is in %s", path)
-    stored = read_documents(docs.sparkSession, path)
+    stored = TokenStore(docs.sparkSession, path).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

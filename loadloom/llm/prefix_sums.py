@@ -24,23 +24,36 @@ def sort_into_parts(df: DataFrame, order: Sequence[Column], parts: int) -> DataF
     return ranged.select("row", F.spark_partition_id().alias("part"))
 
 
-def sum_of_earlier_parts(stored: DataFrame, weight: Column) -> Column:
-    """The sum of ``weight`` over all rows of a stored table with a smaller ``part``. It collects a number per part."""
-    totals = dict(stored.groupBy("part").agg(F.sum(weight)).collect())
-    earlier = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
-    return long_array(list(earlier))[F.col("part")]
+def part_bounds(stored: DataFrame, *weights: Column) -> list[list[int]]:
+    """For each weight, its sum before every ``part`` of a stored table and over all. It collects a row per part."""
+    totals = {part: sums for part, *sums in stored.groupBy("part").agg(*map(F.sum, weights)).collect()}
+    per_part = [totals.get(part, [0] * len(weights)) for part in range(max(totals, default=0) + 1)]
+    return [list(accumulate(sums, initial=0)) for sums in zip(*per_part)]
 
 
-def running_totals(df: DataFrame, order: Sequence[Column], weight: str, store: Store = materialize) -> DataFrame:
-    """Each row as the struct ``row``, with the ``number`` of rows and the ``offset`` in weight that precede it.
+def start_of_part(bounds: Sequence[int]) -> Column:
+    """The entry of :func:`part_bounds` for the row's ``part``."""
+    return long_array(bounds)[F.col("part")]
 
-    The sorted rows are stored, so that totals and rows agree even if tasks are retried. Only a reader
-    of ``offset`` pays for another shuffle.
-    """
-    ranged = sort_into_parts(df, order, shuffle_partitions(df.sparkSession))
-    stored = store(ranged.withColumn("place", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)))
-    own = F.col("row")[weight]
+
+def row_numbers(df: DataFrame, order: Sequence[Column], store: Store = materialize) -> DataFrame:
+    """Each row as the struct ``row``, with the ``number`` of rows that precede it."""
+    stored = _stored_in_order(df, order, store)
+    [rows] = part_bounds(stored, F.lit(1))
+    return stored.select("row", (start_of_part(rows) + F.col("place")).alias("number"))
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], weight: str, store: Store = materialize) -> DataFrame:
+    """Like :func:`row_numbers`, with the ``offset`` in weight too. Only a reader of that pays for another shuffle."""
+    stored, own = _stored_in_order(df, order, store), F.col("row")[weight]
+    rows, weights = part_bounds(stored, F.lit(1), own)
     so_far = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    number = sum_of_earlier_parts(stored, F.lit(1)) + F.col("place")
-    offset = sum_of_earlier_parts(stored, own) + F.sum(own).over(so_far) - own
+    number = start_of_part(rows) + F.col("place")
+    offset = start_of_part(weights) + F.sum(own).over(so_far) - own
     return stored.select("row", number.alias("number"), offset.alias("offset"))
+
+
+def _stored_in_order(df: DataFrame, order: Sequence[Column], store: Store) -> DataFrame:
+    """Sorted rows with their ``place`` in their part, stored so that totals and rows agree if tasks are retried."""
+    ranged = sort_into_parts(df, order, shuffle_partitions(df.sparkSession))
+    return store(ranged.withColumn("place", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)))

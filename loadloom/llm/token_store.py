@@ -1,11 +1,12 @@
 """Store a corpus as one stream of token ids, compressed by a grammar per shard and readable from any position.
 
 A store is a folder of Parquet files with one row per shard. A shard holds whole documents: their ``doc_ids``
-and ``lengths``, and the four binary fields of its :class:`~loadloom.llm.kernels.grammar.Grammar`. Its place
-in the stream is the ``offset`` within its ``part`` plus the ``n_tokens`` of all earlier parts.
+and ``lengths``, and the four binary fields of its :class:`~loadloom.llm.kernels.grammar.Grammar`. It covers
+the ids from ``begin`` up to ``end`` of its ``part``, and the parts follow each other in the stream.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,14 +20,14 @@ from loadloom.llm.expressions import nulls_last, whole_text
 from loadloom.llm.kernels.grammar import Grammar, compress
 from loadloom.llm.kernels.ragged import Ragged, as_binary, bounds_of, bytes_of, lots
 from loadloom.llm.kernels.tokenizing import CachingTokenizer
-from loadloom.llm.prefix_sums import sort_into_parts, sum_of_earlier_parts
+from loadloom.llm.prefix_sums import part_bounds, sort_into_parts, start_of_part
 from loadloom.session import setting
 
 _SHARD = pa.schema(
     {
         "part": pa.int32(),
-        "offset": pa.int64(),
-        "n_tokens": pa.int64(),
+        "begin": pa.int64(),
+        "end": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "lengths": pa.list_(pa.int64()),
         **dict.fromkeys(Grammar._fields, pa.binary()),
@@ -52,16 +53,16 @@ def write_token_store(
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, offset = CachingTokenizer(definition.value), 0
+        tokenizer, end = CachingTokenizer(definition.value), 0
         for batch in batches:
             texts = bytes_of(batch["text"])
             for lot in lots(texts.lengths, shard_bytes):
                 encoded = tokenizer.encode(texts.part(lot))
                 ids = np.insert(encoded.values.astype(np.uint32), encoded.bounds[1:], end_id)
-                listing = batch["part"][0], offset, len(ids), batch["doc_id"][lot].to_pylist(), encoded.lengths + 1
+                begin, end = end, end + len(ids)
+                listing = batch["part"][0], begin, end, batch["doc_id"][lot].to_pylist(), encoded.lengths + 1
                 shard = *listing, *(field.tobytes() for field in compress(ids))
                 yield pa.record_batch([[value] for value in shard], schema=_SHARD)
-                offset += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # A task pays for each distinct word once, so parts are large, and as many as fill all cores evenly.
@@ -73,35 +74,50 @@ def write_token_store(
         ordered.mapInArrow(encode, from_arrow_schema(_SHARD)).write.options(**_FILE_OPTIONS).parquet(path)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32-bit integers."""
+class TokenStore:
+    """A written store. Opening it adds up the parts once; a range then fetches only the row groups that it touches."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, grammar in _grammars(batches):
-            bounds = bounds_of(np.array(shard["lengths"]))
-            ids = as_binary(Ragged(grammar.decode().view(np.uint8), 4 * bounds)).cast(pa.binary())
-            columns = [shard["doc_ids"], shard["start"] + bounds[:-1], shard["lengths"], ids]
-            yield pa.record_batch(columns, schema=_DOCUMENT)
+    def __init__(self, spark: SparkSession, path: str):
+        stored = spark.read.schema(from_arrow_schema(_SHARD)).parquet(path)
+        [self._bounds] = part_bounds(stored, F.col("end") - F.col("begin"))
+        self._shards = stored.withColumn("start", start_of_part(self._bounds) + F.col("begin"))
 
-    return read_shards(spark, path).mapInArrow(decode, from_arrow_schema(_DOCUMENT))
+    @property
+    def n_tokens(self) -> int:
+        """The length of the stream."""
+        return self._bounds[-1]
 
+    def documents(self) -> DataFrame:
+        """Each document's ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32-bit integers."""
 
-def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from ``start`` up to ``stop``, as a row of ``start`` and ``ids`` for each shard that it touches."""
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, grammar in _grammars(batches):
+                bounds = bounds_of(np.array(shard["lengths"]))
+                ids = as_binary(Ragged(grammar.decode().view(np.uint8), 4 * bounds)).cast(pa.binary())
+                columns = [shard["doc_ids"], shard["start"] + bounds[:-1], shard["lengths"], ids]
+                yield pa.record_batch(columns, schema=_DOCUMENT)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, grammar in _grammars(batches):
-            ids = grammar.decode(start - shard["start"], stop - shard["start"])
-            yield pa.record_batch({"start": [max(start, shard["start"])], "ids": [ids.tobytes()]})
+        return self._shards.mapInArrow(decode, from_arrow_schema(_DOCUMENT))
 
-    first, end = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return read_shards(spark, path).where(first < end).mapInArrow(decode, "start bigint, ids binary")
+    def read_range(self, start: int, stop: int) -> DataFrame:
+        """The stream from ``start`` up to ``stop``, as a row of ``start`` and ``ids`` for each shard it touches."""
 
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, grammar in _grammars(batches):
+                ids = grammar.decode(start - shard["start"], stop - shard["start"])
+                yield pa.record_batch({"start": [max(start, shard["start"])], "ids": [ids.tobytes()]})
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The stored shards, each with its ``start`` in the stream."""
-    shards = spark.read.schema(from_arrow_schema(_SHARD)).parquet(path)
-    return shards.withColumn("start", sum_of_earlier_parts(shards, F.col("n_tokens")) + F.col("offset"))
+        return self.shards(start, stop).mapInArrow(decode, "start bigint, ids binary")
+
+    def shards(self, start: int, stop: int) -> DataFrame:
+        """The shards that overlap a range, each with its ``start``. The filter is on stored columns only."""
+        start, stop = max(start, 0), min(stop, self.n_tokens)
+        if start >= stop:
+            return self._shards.where(F.lit(False))
+        part, first, last = F.col("part"), bisect_right(self._bounds, start) - 1, bisect_left(self._bounds, stop) - 1
+        ends_later = (part > first) | (F.col("end") > start - self._bounds[first])
+        begins_earlier = (part < last) | (F.col("begin") < stop - self._bounds[last])
+        return self._shards.where(part.between(first, last) & ends_later & begins_earlier)
 
 
 def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:

@@ -1,6 +1,7 @@
 """The token store against the tokenizer itself, and round trips of the grammar."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 from loadloom.llm.kernels.grammar import Grammar, compress
 from loadloom.llm.kernels.ragged import bytes_of
 from loadloom.llm.kernels.tokenizing import CachingTokenizer
-from loadloom.llm.token_store import read_documents, read_range, read_shards, write_token_store
+from loadloom.llm.token_store import TokenStore, write_token_store
+from tests.comparison import plan_of
 from tests.llm.corpora import documents, odd_rows, prose
 
 FRAGMENTS = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "The", "é", "à", "語", "😀"]
@@ -60,7 +62,8 @@ def test_repeats_shrink_whatever_the_alphabet(distinct):
 def test_the_store_gives_back_every_row_in_id_order(spark, tmp_path):
     rows, path = [(n * 37 % 101, prose(n, 30 + n, 60)) for n in range(100)] + odd_rows(), str(tmp_path / "store")
     write_token_store(documents(spark, rows, clashing=True), path, tokenizer_file(), shard_bytes=4000)
-    stored = sorted(read_documents(spark, path).collect(), key=lambda row: row.start)
+    store = TokenStore(spark, path)
+    stored = sorted(store.documents().collect(), key=lambda row: row.start)
 
     library = Tokenizer.from_file(tokenizer_file())
     expected = [(row[0], [*library.encode(row[1] or "", add_special_tokens=False).ids, 0]) for row in rows]
@@ -69,11 +72,18 @@ def test_the_store_gives_back_every_row_in_id_order(spark, tmp_path):
     assert [row.doc_id for row in stored] == [*sorted(row[0] for row in rows if row[0] is not None), None, None]
     assert [row.start for row in stored] == np.cumsum([0] + [row.n_tokens for row in stored])[:-1].tolist()
 
-    pieces = sorted(read_range(spark, path, 1234, 9876).collect())
-    assert 1 < len(pieces) < read_shards(spark, path).count()
-    assert b"".join(piece.ids for piece in pieces) == b"".join(row.ids for row in stored)[4 * 1234 : 4 * 9876]
+    stream, total = b"".join(row.ids for row in stored), store.n_tokens
+    edges = [*sorted(row.start for row in store.shards(0, total).collect()), total]
+    for start, stop in [(1234, 9876), (edges[1], edges[-2]), (-5, 1), (total - 1, total + 5), (9, 9)]:
+        pieces = sorted(store.read_range(start, stop).collect())
+        assert len(pieces) == sum(max(begin, start) < min(end, stop) for begin, end in zip(edges, edges[1:]))
+        assert b"".join(piece.ids for piece in pieces) == stream[4 * max(start, 0) : 4 * stop]
+    assert 1 < store.shards(1234, 9876).count() < len(edges) - 1
+    [pushed] = re.findall("PushedFilters: .*", plan_of(store.read_range(1234, 9876)))
+    assert "GreaterThan(end," in pushed and "LessThan(begin," in pushed
 
 
 def test_an_empty_corpus_gives_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path / "store"), tokenizer_file())
-    assert read_documents(spark, str(tmp_path / "store")).collect() == []
+    store = TokenStore(spark, str(tmp_path / "store"))
+    assert store.n_tokens == 0 and store.documents().collect() == store.read_range(0, 9).collect() == []
