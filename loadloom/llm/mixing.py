@@ -10,15 +10,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numeric import quoted
 from loadloom.llm.expressions import free_name, nulls_last, quotient, whole_text, word_count
-from loadloom.llm.prefix_sums import running_totals
+from loadloom.llm.prefix_sums import row_numbers, running_totals
 from loadloom.llm.splitting_tree import split_quotas
 from loadloom.llm.spreading import join_spread
-from loadloom.sources.scratch import materialize, temporary_tables
+from loadloom.sources.scratch import Store, materialize, temporary_tables
 
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _PRIME = (1 << 61) - 1
@@ -56,8 +56,8 @@ def plan_mix(docs: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
     ``weight`` is computed per source from ``source``, ``source_size`` and ``source_rank``, where documents
     without a source form the last one. A source's ``target`` is its weighted share of the budget; what exceeds
     its epochs is shared among the others. Documents are taken whole, so a source misses its target by at most
-    half a document. NULL and empty texts, and sources whose weight is not positive, are never taken. Each of
-    several repeated rows is a document of its own, and an empty table gives an empty plan.
+    half a document. NULL and empty texts, and sources whose weight is not a positive number, are never taken.
+    Each of several repeated rows is a document of its own, and an empty table gives an empty plan.
     """
     sizes = docs.select(
         "doc_id",
@@ -68,7 +68,7 @@ def plan_mix(docs: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
     with temporary_tables(docs.sparkSession) as store:
         order = [F.col("source_key"), F.xxhash64(F.lit(mix.seed), "row_key")]
         lined_up = materialize(running_totals(store(sizes), order, "size", store).select("row.*", "number", "offset"))
-    sources = materialize(_source_quotas(lined_up, weight, mix))
+        sources = materialize(_source_quotas(lined_up, weight, mix, store))
     rows = materialize(join_spread(lined_up, sources.drop("begin", "end"), "source_key", ["number"]))
 
     dealt = _taken_blocks(rows, mix).join(_block_shards(sources, mix), ["source_rank", "block"])
@@ -101,25 +101,34 @@ def _row_key(docs: DataFrame) -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(content))
 
 
-def _source_quotas(lined_up: DataFrame, weight: Column, mix: Mix) -> DataFrame:
-    """One row per source with its target, and its blocks as a range among those of all sources."""
-    by_name = Window.orderBy("source_key")
+def _source_quotas(lined_up: DataFrame, weight: Column, mix: Mix, store: Store) -> DataFrame:
+    """One row per source with its target, and its blocks as a range among those of all sources.
+
+    Nothing bounds the number of sources, so they too are ranked and added up part by part.
+    """
     totals = lined_up.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.min("offset").alias("origin"))
-    named = {"source": F.col("source_key.value"), "source_rank": F.row_number().over(by_name) - 1}
-    sources = totals.withColumns(named).withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-
-    # Sources fill up in the order of cap over weight. Supposing that all before one are full gives a
-    # number of words per unit of weight for the rest, and the largest of these numbers is the true one.
-    cap, share, everything = mix.max_epochs * F.col("source_size"), F.col("weight"), Window.partitionBy()
-    fullness, rank = F.coalesce(F.try_divide(cap, share), F.lit(math.inf)), F.col("source_rank")
-    full_before = F.sum(cap).over(Window.orderBy(fullness, rank)) - cap
-    weight_left = F.sum(share).over(Window.orderBy(fullness.desc(), rank.desc()))
-    level = F.try_divide(mix.budget * F.sum("source_size").over(everything) - full_before, weight_left)
-    target = F.least(cap, share * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-    targets = sources.withColumn("level", level).withColumn("target", target).drop("level", "weight")
-
-    quota = F.ceil(F.col("target") / mix.block_words)
-    return targets.withColumns({"begin": F.sum(quota).over(by_name) - quota, "end": F.sum(quota).over(by_name)})
+    ranked = row_numbers(totals, [F.col("source_key")], store)
+    named = ranked.selectExpr("row.*", "row.source_key.value AS source", "int(number) AS source_rank")
+    # Decimals add up alike in any order, so reruns agree to the last digit.
+    sources = named.withColumn("weight", F.greatest(weight.cast("decimal(38, 18)"), F.lit(0)))
+
+    target = F.least(mix.max_epochs * F.col("source_size"), _words_per_weight(sources, mix) * F.col("weight"))
+    quotas = sources.withColumns({"target": target, "quota": F.ceil(target / mix.block_words)})
+    ranges = running_totals(quotas, [F.col("source_rank")], "quota", store)
+    return ranges.selectExpr("row.*", "offset AS begin", "offset + row.quota AS end").drop("weight", "quota")
+
+
+def _words_per_weight(sources: DataFrame, mix: Mix) -> float:
+    """Share the budget by weight, and what exceeds a source's epochs among the others, until none is above."""
+    size, weight, level = F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        full = mix.max_epochs * size <= level * weight
+        sums = size, F.when(full, size).otherwise(0), F.when(~full, weight)
+        all_words, full_words, open_weight = sources.agg(*map(F.sum, sums)).first()
+        raised = (mix.budget * all_words - mix.max_epochs * full_words) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _taken_blocks(rows: DataFrame, mix: Mix) -> DataFrame:

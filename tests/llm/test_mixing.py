@@ -51,6 +51,15 @@ def test_the_mix_follows_its_plan_however_the_input_is_partitioned(spark):
     assert_passes_through(mixed, {"shard"})
 
 
+def test_hundreds_of_sources_fill_up_one_after_another(spark):
+    sizes = {f"host{n:04}": 1 + n * n % 97 for n in range(500)}
+    docs = documents(spark, [(n, "word " * size, name) for n, (name, size) in enumerate(sizes.items())])
+    weights = dict(zip(sizes, [0.7, 0.1, 3, 0.2, 0] * 100))
+    plan = plan_mix(docs, weights_in_turn([0.7, 0.1, 3, 0.2, math.nan]), Mix(budget=1.5, max_epochs=2))
+    expected = water_filled(sizes, weights, 1.5 * sum(sizes.values()))
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), F.lit(1)).collect() == []
 
