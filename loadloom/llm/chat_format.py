@@ -7,13 +7,15 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadloom.llm.expressions import nulls_last, quotient, whole_text
+from loadloom.llm.expressions import nulls_last, whole_text
+from loadloom.llm.prefix_sums import row_numbers, running_totals
 from loadloom.llm.templates.compiler import ChatTemplate
 from loadloom.llm.templates.escaping import Escaping
+from loadloom.operators.salting import join_lookup
 
 TAGGED_TURNS = """
 {%- for message in messages -%}
@@ -46,6 +48,7 @@ _SUMMARY = pa.schema(
 )
 _PART_CHARS = 1 << 22
 _ROWS_PER_BATCH = 1024
+_SORTED_CHARS = 256
 
 
 def tagged_turns(add_generation_prompt: bool = False) -> ChatTemplate:
@@ -58,23 +61,19 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     The result has ``conv_id``, ``text`` and the ``loss_spans`` of code points in it. A conversation is usually
-    one ``whole`` row. It is cut into parts where its turn numbers cross a multiple of ``part_turns`` or give out,
-    and after that many turns or millions of characters. The texts of parts add up in the order of ``first_turn``.
+    one ``whole`` row. It is cut into parts after every ``part_turns`` turns or millions of characters, and many
+    tasks share the work however its turns are numbered. The texts of parts add up in the order of ``first_turn``.
 
-    Turns without a number come last, those with the same number go by role and text, and repeated rows are all
-    rendered. A NULL role or text is empty, and the rows without ``conv_id`` form one conversation.
+    Turns without a number come last. Those with the same number go by role and text, and texts that agree in 256
+    characters by their hash. Repeated rows are all rendered, a NULL role or text is empty, the rows without
+    ``conv_id`` form one conversation, and an empty table gives no rows.
     """
-    placed = turns.withColumn("stretch", quotient(F.col("turn"), part_turns)).select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id"), nulls_last("stretch").alias("stretch")).alias("key"),
-        nulls_last("turn").alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    )
-    conversation = Window.partitionBy("key.conv_id")
-    before = F.sum("count").over(conversation.orderBy("key.stretch")) - F.col("count")
-    counts = placed.groupBy("key").count()
-    extents = counts.select("key", before.alias("before"), F.sum("count").over(conversation).alias("total"))
-    ordered = placed.repartition("key").join(extents, "key").sortWithinPartitions("key", "turn", "role", "text")
+    rows = turns.select(
+        F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")
+    ).withColumn("conversation", nulls_last("conv_id"))
+    lengths = rows.groupBy("conversation").agg(F.count("*").alias("total"))
+    long = running_totals(lengths.where(F.col("total") > part_turns), [F.col("conversation")], "total")
+    marked = join_lookup(rows, long.select("row.*", "offset"), ["conversation"])
 
     def render(rows: Iterable[dict]) -> Iterator[dict]:
         for (conv_id, first, total), stretch in groupby(rows, itemgetter("conv_id", "before", "total")):
@@ -84,8 +83,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
                 yield dict(zip(_PART.names, (conv_id, first, len(part) == total, text, spans)))
                 first += len(part)
 
-    rows = ordered.select("key.conv_id", "before", "total", "role", "text")
-    return rows.mapInArrow(lambda batches: _batches(render(_rows(batches)), _PART), from_arrow_schema(_PART))
+    def rendered(ordered: DataFrame) -> DataFrame:
+        bare = ordered.select("conv_id", "before", "total", "role", "text")
+        return bare.mapInArrow(lambda batches: _batches(render(_rows(batches)), _PART), from_arrow_schema(_PART))
+
+    whole = rendered(_ordered_whole(marked.where("total IS NULL")))
+    return whole.union(rendered(_ordered_in_parts(marked.where("total IS NOT NULL"), part_turns)))
 
 
 def summarize_tagged_turns(formatted: DataFrame) -> DataFrame:
@@ -105,6 +108,25 @@ def summarize_tagged_turns(formatted: DataFrame) -> DataFrame:
     return formatted.where("whole").mapInArrow(summarize, schema).union(in_parts.mapInArrow(summarize, schema))
 
 
+def _turn_order() -> list[Column]:
+    """Spark samples sort keys to choose ranges, so the key that breaks ties must be short however long the text."""
+    return [nulls_last("turn"), F.col("role"), F.left("text", F.lit(_SORTED_CHARS)), F.xxhash64("text")]
+
+
+def _ordered_whole(rows: DataFrame) -> DataFrame:
+    """Bring the turns of each short conversation together and into order."""
+    extent = {"before": F.lit(0), "total": F.count("*").over(Window.partitionBy("conv_id"))}
+    return rows.withColumns(extent).sortWithinPartitions("conv_id", *_turn_order())
+
+
+def _ordered_in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Number the turns of all long conversations through, each from its ``offset``, and deal them out in parts."""
+    numbered = row_numbers(rows, [F.col("conversation"), *_turn_order()]).select("row.*", "number")
+    position = F.col("number") - F.col("offset")
+    parts = numbered.withColumn("before", position - position % part_turns)
+    return parts.repartition("conv_id", "before").sortWithinPartitions("number")
+
+
 def _summary(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

@@ -11,6 +11,7 @@ from loadloom.llm.chat_format import format_conversations, summarize_tagged_turn
 from loadloom.llm.templates.compiler import ChatTemplate
 from loadloom.llm.templates.escaping import Escaping
 from loadloom.llm.templates.syntax import Constant, For, Name, TemplateError, Write
+from loadloom.session import setting
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 MESSAGES = [{"role": "system", "text": " Be brief "}, {"role": "user", "text": "Hi"}, {"role": "bot", "text": "Hé😀"}]
@@ -92,7 +93,7 @@ def test_conversations_read_back_whole(spark, part_turns):
     formatted = format_conversations(turns, tagged_turns(), part_turns)
     summaries = {row.conv_id: row for row in summarize_tagged_turns(formatted).collect()}
 
-    assert formatted.where("conv_id = 1").count() == {1024: 1, 4: 14}[part_turns]
+    assert formatted.where("conv_id = 1").count() == {1024: 1, 4: 13}[part_turns]
     assert summaries.keys() == conversations.keys()
     for conv_id, own in conversations.items():
         said = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
@@ -101,6 +102,21 @@ def test_conversations_read_back_whole(spark, part_turns):
         assert summaries[conv_id][1:5] == expected
 
 
+def test_a_long_conversation_is_shared_out_however_its_turns_are_numbered(spark):
+    numbering = {1: [0] * 300, 2: [None] * 300, None: range(0, 300 * 10**12, 10**12)}
+    texts = [f"{n:03}" for n in range(100)] + ["same"] * 200
+    rows = [(conv_id, turn, "user", text) for conv_id, turns in numbering.items() for turn, text in zip(turns, texts)]
+    template = ChatTemplate("[" + looping("{{ loop.index }}/{{ loop.length }}:{{ m.text }} ") + "]")
+    formatted = format_conversations(spark.createDataFrame(rows[::-1], SCHEMA), template, part_turns=20)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        parts = sorted(formatted.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.first_turn)
+
+    for conv_id in numbering:
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert [part.first_turn for part in own] == list(range(0, 300, 20)) and len({part.task for part in own}) > 1
+        assert "".join(part.text for part in own) == template.render([{"text": text} for text in texts])[0]
+
+
 def test_no_turns_give_no_text(spark):
     formatted = format_conversations(spark.createDataFrame([], SCHEMA), tagged_turns())
     assert summarize_tagged_turns(formatted).collect() == []
