@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.llm.expressions import whole_text
+from loadloom.llm.expressions import quotient, whole_text
 from loadloom.llm.kernels.anchors import Anchoring, cut_stretches, list_anchors
 from loadloom.llm.kernels.ragged import bytes_of, lots, run_starts
 from loadloom.llm.spreading import join_spread
@@ -30,6 +30,7 @@ from loadloom.session import shuffle_partitions
 from loadloom.sources.scratch import Store, materialize, temporary_tables
 
 SHARD_BYTES = 1 << 20
+BLOCKS_PER_BAND = 1 << 16
 
 _ANCHORS = "block bigint, anchor bigint, home bigint, repeated boolean"
 _STRETCHES = "doc_id bigint, content_key bigint, copies bigint, start bigint, content binary, home bigint"
@@ -74,7 +75,7 @@ def search_repeats(
         whole_text().cast("binary").alias("content"),
     )
     with temporary_tables(docs.sparkSession) as store:
-        stretches = _relieve_crowded(store(_send_home(texts, anchoring, _BLOCK_BYTES)), anchoring, shard_bytes, store)
+        stretches = _relieve_crowded(_send_home(texts, anchoring, _BLOCK_BYTES, store), anchoring, shard_bytes, store)
         holders = F.sum("copies").alias("copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
         pieces = stretches.groupBy("home", "piece", "content").agg(*holders)
         by_home = spread(pieces, "home").sortWithinPartitions("home", "piece")
@@ -87,7 +88,7 @@ def search_repeats(
         return Routed(findings, materialize(stretches.select(*_DOCUMENT, "copies", "start", "piece")))
 
 
-def _send_home(texts: DataFrame, anchoring: Anchoring, block_bytes: int) -> DataFrame:
+def _send_home(texts: DataFrame, anchoring: Anchoring, block_bytes: int, store: Store) -> DataFrame:
     """The stretches of ``texts``. These are shuffled once, into blocks that each name an anchor at most once."""
     size = texts.agg(F.sum(F.octet_length("content") + 1)).first()[0] or 0
     count = max(math.ceil(size / block_bytes), 2 * shuffle_partitions(texts.sparkSession))
@@ -96,12 +97,26 @@ def _send_home(texts: DataFrame, anchoring: Anchoring, block_bytes: int) -> Data
     blocks = distinct.groupBy("block")
 
     anchors = blocks.applyInArrow(lambda block: list_anchors(block, anchoring), _ANCHORS)
+    homes = _homes(anchors) if count <= BLOCKS_PER_BAND else _homes_by_bands(store(anchors))
+    answered = blocks.cogroup(homes.groupBy("block"))
+    stretches = answered.applyInArrow(lambda block, found: cut_stretches(block, found, anchoring), _STRETCHES)
+    return store(stretches.withColumns({"piece": F.unhex(F.sha2("content", 256)), "size": F.octet_length("content")}))
+
+
+def _homes(anchors: DataFrame) -> DataFrame:
+    """The rows of the anchors that occur more than once, each with the smallest home that its anchor has anywhere."""
     everywhere = Window.partitionBy("anchor")
     repeated = F.col("repeated") | (F.count("*").over(everywhere) > 1)
-    homes = anchors.withColumns({"home": F.min("home").over(everywhere), "repeated": repeated}).where("repeated")
-    answered = blocks.cogroup(homes.drop("repeated").groupBy("block"))
-    stretches = answered.applyInArrow(lambda block, found: cut_stretches(block, found, anchoring), _STRETCHES)
-    return stretches.withColumns({"piece": F.unhex(F.sha2("content", 256)), "size": F.octet_length("content")})
+    agreed = anchors.withColumns({"home": F.min("home").over(everywhere), "repeated": repeated})
+    return agreed.where("repeated").drop("repeated")
+
+
+def _homes_by_bands(anchors: DataFrame) -> DataFrame:
+    """The same where an anchor could be in too many blocks for one task: each band of blocks sends a single row."""
+    banded = anchors.withColumn("band", quotient(F.col("block"), BLOCKS_PER_BAND))
+    repeated = F.bool_or("repeated") | (F.count("*") > 1)
+    bands = banded.groupBy("anchor", "band").agg(F.min("home").alias("home"), repeated.alias("repeated"))
+    return banded.drop("home", "repeated").join(_homes(bands), ["anchor", "band"]).drop("band")
 
 
 def _relieve_crowded(stretches: DataFrame, anchoring: Anchoring, shard_bytes: int, store: Store) -> DataFrame:
@@ -111,7 +126,7 @@ def _relieve_crowded(stretches: DataFrame, anchoring: Anchoring, shard_bytes: in
         return stretches
     marked = store(join_spread(stretches, crowded, "home", _DOCUMENT, "left"))
     exact = anchoring._replace(choices=1, tile=min(_CROWDED_TILE, anchoring.window))
-    relieved = store(_send_home(marked.where("load IS NOT NULL"), exact, _CROWDED_BLOCK_BYTES))
+    relieved = _send_home(marked.where("load IS NOT NULL"), exact, _CROWDED_BLOCK_BYTES, store)
     return marked.where("load IS NULL").drop("load").unionByName(relieved)
 
 

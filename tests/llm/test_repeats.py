@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadloom.llm import repeat_routing
 from loadloom.llm.kernels.anchors import Anchoring
 from loadloom.llm.kernels.interval_tree import maximal_repeats
 from loadloom.llm.kernels.phrase_automaton import locate, recurring_passages
@@ -88,6 +89,13 @@ def test_a_passage_in_every_document_does_not_crowd_a_shard(spark):
     assert routed.places.select("doc_id").distinct().count() == 400
 
 
+def test_bands_of_blocks_route_every_stretch_as_a_single_band_does(spark, monkeypatch):
+    docs = documents(spark, repetitive_rows())
+    expected = bag(index_repeats(docs).routed.places)
+    monkeypatch.setattr(repeat_routing, "BLOCKS_PER_BAND", 2)
+    assert expected and bag(index_repeats(docs).routed.places) == expected
+
+
 def test_a_passage_is_located_in_every_document(spark):
     rows = [(5, f"one two {PASSAGE}"), (3, f"{PASSAGE} three {PASSAGE}"), (4, BASE)]
     found = find_repeated_passages(documents(spark, rows))
