@@ -1,12 +1,14 @@
 """Find benchmark text in a training corpus with suffix arrays, and remove the documents that hold it.
 
 Each task cuts its documents into shards, builds a suffix array over the words of each, and binary-searches
-every suffix of every benchmark item in it. The corpus is never shuffled.
+every suffix of every benchmark item in it. The corpus is not shuffled, unless the benchmark takes several
+blocks; then it is shuffled once, to meet the matches that were stored for them.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.expressions import bind, covered_length, with_fields, with_original
+from loadloom.llm.expressions import bind, covered_length, with_fields, with_findings, with_original
 from loadloom.llm.kernels.ragged import Ragged, as_lists, bytes_of, lots
 from loadloom.llm.kernels.suffix_array import ABSENT, SuffixArray
 from loadloom.llm.kernels.words import folded_words
-from loadloom.sources.scratch import checkpoint
+from loadloom.sources.scratch import materialize
 
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
 
@@ -46,10 +48,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     once. An item without an id hits words but is not listed in ``item_ids``. A NULL or empty text is never
     contaminated, repeated rows get the same verdict, and an empty benchmark contaminates nothing.
     """
-    found = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, block in enumerate(_benchmark_blocks(benchmark, overlap.benchmark_bytes)):
-        searched = bind(_searcher(block, overlap)("text"), _with_earlier_matches)
-        found = with_fields(checkpoint(found) if number else found, searched)
+    blocks = _benchmark_blocks(benchmark, overlap.benchmark_bytes)
+    searched = bind(_searcher(next(blocks), overlap)("text"), _with_earlier_matches)
+    found = with_fields(_with_stored_matches(docs, blocks, overlap), searched)
 
     item_ids = F.sort_array(F.array_distinct(F.array_compact(F.col("matches.item_id"))))
     hit = F.col("n_hit")
@@ -59,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    judged = find_contamination(with_original(docs, "text"), benchmark, overlap)
+    judged = find_contamination(with_original(docs, "doc_id", "text"), benchmark, overlap)
     return judged.where(~F.col("contaminated")).select("original.*")
 
 
@@ -72,6 +73,20 @@ def longest_matches(judged: DataFrame) -> DataFrame:
     return per_item.select("item_id", "best.*", "n_matches")
 
 
+def _with_stored_matches(docs: DataFrame, blocks: Iterator[Broadcast], overlap: Overlap) -> DataFrame:
+    """Add the ``matches`` of these blocks. Each has a pass of its own, which stores the matches but no text."""
+    content_key, nothing, stored = F.xxhash64("text"), F.array().cast(_MATCHES), []
+    for block in blocks:
+        found = with_fields(docs.select("doc_id", "text"), _searcher(block, overlap)("text")).where("size(matches) > 0")
+        stored.append(materialize(found.select("doc_id", content_key.alias("content_key"), "matches").distinct()))
+        block.destroy()
+    if not stored:
+        return docs.withColumn("matches", nothing)
+    per_document = reduce(DataFrame.union, stored).groupBy("doc_id", "content_key")
+    findings = per_document.agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    return with_findings(docs, findings, content_key).withColumn("matches", F.coalesce("matches", nothing))
+
+
 def _with_earlier_matches(found: Column) -> Column:
     return F.struct(found.n_words.alias("n_words"), F.sort_array(F.concat("matches", found.matches)).alias("matches"))
 
