@@ -18,6 +18,8 @@ INPUT_TABLES = (*SCHEMAS, "load_wide", "weather_wide")
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
+        # DuckDB underestimates unnested grids and would run their as-of joins as nested loops.
+        connection.execute("SET asof_loop_join_threshold = 0")
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
