@@ -63,3 +63,11 @@ def test_a_crowded_zone_is_combined_before_it_meets_in_a_task(spark, data_dir, s
 def test_tree_features_are_built_where_their_zone_lies(spark, data_dir, small_tasks, stored_plans):
     assert JOBS["forecast_from_tuned_models"](spark, data_dir).count() == 2 * WEEK
     assert "_tile" not in str(shuffled_by(stored_plans["model_table"] + stored_plans["tree_forecasts"]))
+
+
+def test_replayed_histories_are_neither_stored_nor_shuffled(spark, data_dir, monkeypatch):
+    expected, stored = replay.replay_weekly_forecasts(spark, data_dir, weeks=2).toArrow(), []
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(replay, "materialize", lambda df: stored.append(df) or layout.materialize(df))
+    assert_same_rows(replay.replay_weekly_forecasts(spark, data_dir, weeks=2), expected)
+    assert len(expected) and not any("slot" in df.columns or "_tile" in str(shuffled_by(plan_of(df))) for df in stored)
