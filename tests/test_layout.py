@@ -60,6 +60,14 @@ def test_a_crowded_zone_is_combined_before_it_meets_in_a_task(spark, data_dir, s
     assert slots.select("zone_id", F.spark_partition_id()).distinct().count() == 42
 
 
+def test_the_lag_bank_moves_load_and_weather_once_each(spark, sample_dir, monkeypatch):
+    expected = JOBS["lag_feature_bank"](spark, sample_dir).toArrow()
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", Inputs(spark, sample_dir).readings().count() - 1)
+    bank = JOBS["lag_feature_bank"](spark, sample_dir)
+    assert shuffled_by(plan_of(bank)) == ["zone_id, 4"] * 2
+    assert_same_rows(bank, expected)
+
+
 def test_tree_features_are_built_where_their_zone_lies(spark, data_dir, small_tasks, stored_plans):
     assert JOBS["forecast_from_tuned_models"](spark, data_dir).count() == 2 * WEEK
     assert "_tile" not in str(shuffled_by(stored_plans["model_table"] + stored_plans["tree_forecasts"]))
