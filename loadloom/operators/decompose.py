@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from loadloom.columns import SLOT
 from loadloom.functions.numeric import never_null
 from loadloom.kernels.loess import Season, seasonal_and_trend
+from loadloom.operators.gaps import known_rows
 from loadloom.operators.tiles import Tiling
-from loadloom.sources.scratch import materialize
 
 _PHASE = "_phase"
 
@@ -51,23 +51,19 @@ def _centred_averages(series: DataFrame, keys: Sequence[str], value: str, period
     return tiling.trim(summed.withColumns({_average_name(period): average(period) for period in periods})).drop("_sum")
 
 
-def _season(averaged: DataFrame, keys: Sequence[str], signal: str, period: int, min_slots: int) -> DataFrame:
-    """Per phase, the mean of ``signal`` minus its trend, centred on zero, for series of at least ``min_slots``."""
-    detrended = F.col(signal) - F.col(_average_name(period))
-    phases = averaged.where(detrended.isNotNull()).groupBy(*keys, _phase(period).alias(_PHASE))
-    means = phases.agg(F.avg(detrended).alias("mean"), F.count("*").alias("slots"))
-    cycle = Window.partitionBy(*keys)
-    centred = means.select(
-        *keys,
-        _PHASE,
-        (F.col("mean") - F.avg("mean").over(cycle)).alias(_seasonal_name(period)),
-        (F.sum("slots").over(cycle) + period // 2 * 2).alias("length"),
-    )
-    return centred.where(F.col("length") >= min_slots).drop("length")
+def _with_season(averaged: DataFrame, keys: Sequence[str], signal: str, period: int, min_slots: int) -> DataFrame:
+    """Add the mean of ``signal`` minus its trend at the row's phase, centred on zero; NULL under ``min_slots``.
 
-
-def _with_season(rows: DataFrame, season: DataFrame, keys: Sequence[str], period: int, how: str) -> DataFrame:
-    return rows.withColumn(_PHASE, _phase(period)).join(season, [*keys, _PHASE], how).drop(_PHASE)
+    These windows stay within a series, so rows that lie by series get every season without a shuffle.
+    """
+    detrended, series = F.col(signal) - F.col(_average_name(period)), Window.partitionBy(*keys)
+    phase = Window.partitionBy(*keys, _PHASE).orderBy(SLOT)
+    mean = F.avg(detrended).over(phase.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    means = averaged.withColumn(_PHASE, _phase(period)).withColumns({"_mean": mean, "_nth": F.row_number().over(phase)})
+    centre = F.avg(F.when(F.col("_nth") == 1, F.col("_mean"))).over(series)
+    length = F.count(detrended).over(series) + period // 2 * 2
+    season = F.when(length >= min_slots, F.col("_mean") - centre)
+    return means.withColumn(_seasonal_name(period), season).drop(_PHASE, "_mean", "_nth")
 
 
 def _with_residual(parts: DataFrame, keys: Sequence[str], value: str, seasonals: Sequence[str]) -> DataFrame:
@@ -78,7 +74,7 @@ def _with_residual(parts: DataFrame, keys: Sequence[str], value: str, seasonals:
 def decompose_classical(series: DataFrame, keys: Sequence[str], value: str, period: int) -> DataFrame:
     """A moving-average ``trend``, a fixed ``seasonal`` and ``resid``, for series of at least two periods."""
     averaged = _centred_averages(series, keys, value, [period])
-    parts = _with_season(averaged, _season(averaged, keys, value, period, 2 * period), keys, period, "inner")
+    parts = known_rows(_with_season(averaged, keys, value, period, 2 * period), _seasonal_name(period))
     named = parts.withColumnsRenamed({_average_name(period): "trend", _seasonal_name(period): "seasonal"})
     return _with_residual(named, keys, value, ["seasonal"])
 
@@ -90,17 +86,15 @@ def _multi_seasonal_averages(series: DataFrame, keys: Sequence[str], value: str,
     has the shorter seasons taken out. Any other (a year) is estimated from the previous moving
     average, which the shorter seasons have already left.
     """
-    averaged = materialize(_centred_averages(series, keys, value, periods))
-    parts, columns, trend = averaged, {}, F.lit(None)
+    parts, columns, trend = _centred_averages(series, keys, value, periods), {}, F.lit(None)
     for index, period in enumerate(periods):
         shorter, name = periods[:index], _seasonal_name(period)
         nested = all(period % other == 0 for other in shorter)
-        season = _season(averaged, keys, value if nested else _average_name(shorter[-1]), period, 2 * period + 1)
-        parts = _with_season(parts, season, keys, period, "left" if shorter else "inner")
+        parts = _with_season(parts, keys, value if nested else _average_name(shorter[-1]), period, 2 * period + 1)
         contained = sum(columns.values(), F.lit(0.0)) if nested else 0.0
         columns[name] = F.coalesce(F.col(name) - contained, F.lit(0.0))
         trend = F.when(F.col(name).isNotNull(), F.col(_average_name(period))).otherwise(trend)
-    return parts.withColumns({**columns, "trend": trend})
+    return known_rows(parts, _seasonal_name(periods[0])).withColumns({**columns, "trend": trend})
 
 
 def _loess_components(

@@ -17,7 +17,8 @@ SEASONS = (96, 672, 34968)
 
 
 def _load_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unbroken_series(Inputs(spark, data_dir).slots(), ZONE, LOAD)
+    inputs = Inputs(spark, data_dir).by_zone()
+    return unbroken_series(inputs.slots(), ZONE, LOAD, inputs.layout.tasks)
 
 
 def decompose_classical(spark: SparkSession, data_dir: str) -> DataFrame:

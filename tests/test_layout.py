@@ -79,3 +79,9 @@ def test_replayed_histories_are_neither_stored_nor_shuffled(spark, data_dir, mon
     monkeypatch.setattr(replay, "materialize", lambda df: stored.append(df) or layout.materialize(df))
     assert_same_rows(replay.replay_weekly_forecasts(spark, data_dir, weeks=2), expected)
     assert len(expected) and not any("slot" in df.columns or "_tile" in str(shuffled_by(plan_of(df))) for df in stored)
+
+
+def test_seasons_need_no_shuffle_of_their_own(spark, data_dir, small_tasks):
+    assert not re.search("_phase|_tile", str(shuffled_by(plan_of(JOBS["decompose_multi_seasonal"](spark, data_dir)))))
+    expected = run_sql(sql_statements()["decompose_classical"], data_dir)
+    assert_same_rows(JOBS["decompose_classical"](spark, data_dir), expected)
