@@ -85,3 +85,11 @@ def test_seasons_need_no_shuffle_of_their_own(spark, data_dir, small_tasks):
     assert not re.search("_phase|_tile", str(shuffled_by(plan_of(JOBS["decompose_multi_seasonal"](spark, data_dir)))))
     expected = run_sql(sql_statements()["decompose_classical"], data_dir)
     assert_same_rows(JOBS["decompose_classical"](spark, data_dir), expected)
+
+
+def test_resolutions_are_compared_without_storing_features(spark, data_dir, monkeypatch):
+    expected, stored = forecasting.compare_resolutions(spark, data_dir).toArrow(), []
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(forecasting, "materialize", lambda df: stored.extend(df.columns) or layout.materialize(df))
+    assert_same_rows(forecasting.compare_resolutions(spark, data_dir), expected)
+    assert len(expected) == 2 and "slot" not in stored
