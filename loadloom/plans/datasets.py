@@ -10,6 +10,7 @@ from loadloom.operators.grid import downsample, join_on_slots, upsample, with_sl
 from loadloom.operators.periods import daily_extremes, join_days
 from loadloom.operators.quality import check_row_count, null_counts, spanned_slots
 from loadloom.plans.inputs import STUDY_PERIOD, Inputs
+from loadloom.session import joins_in_place
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.scratch import materialize
 
@@ -26,11 +27,11 @@ def build_quarter_hour_dataset(spark: SparkSession, data_dir: str, output_dir: s
     The daily temperatures pool all zones over whole days. The job fails if upsampling loses a weather
     hour or the join changes the number of slots.
     """
-    folder, inputs = JobFolder(spark, output_dir), Inputs(spark, data_dir, STUDY_PERIOD)
-    unbounded = Inputs(spark, data_dir).weather(TEMPERATURE).withColumn(DAY, slot_date())
+    folder, inputs = JobFolder(spark, output_dir), Inputs(spark, data_dir, STUDY_PERIOD).by_zone()
+    unbounded = Inputs(spark, data_dir).by_zone().weather(TEMPERATURE).withColumn(DAY, slot_date())
     whole_days = materialize(daily_extremes(unbounded, TEMPERATURE))
     hourly = materialize(join_days(inputs.weather(), whole_days).withColumns(degree_day_flags(TEMPERATURE)))
-    weather = upsample(hourly, ZONE, WEATHER_MEASURES, [*DAILY_TEMPERATURES, *REGIME])
+    weather = upsample(hourly, ZONE, WEATHER_MEASURES, [*DAILY_TEMPERATURES, *REGIME], inputs.layout.tasks)
 
     def verify(stored: DataFrame) -> None:
         # Every upsampled row has its flags, so a slot without them received no weather.
@@ -40,7 +41,8 @@ def build_quarter_hour_dataset(spark: SparkSession, data_dir: str, output_dir: s
         folder.report("missing_loads", null_counts(stored, ZONE, [LOAD]))
 
     dataset = with_timestamps(join_on_slots(inputs.grid(), weather, ZONE))
-    return folder.table("quarter_hour_dataset").replace(dataset, verify)
+    with joins_in_place(spark):
+        return folder.table("quarter_hour_dataset").replace(dataset, verify)
 
 
 def build_hourly_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

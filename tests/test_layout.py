@@ -93,3 +93,9 @@ def test_resolutions_are_compared_without_storing_features(spark, data_dir, monk
     monkeypatch.setattr(forecasting, "materialize", lambda df: stored.extend(df.columns) or layout.materialize(df))
     assert_same_rows(forecasting.compare_resolutions(spark, data_dir), expected)
     assert len(expected) == 2 and "slot" not in stored
+
+
+def test_weather_is_attached_where_the_load_lies(spark, data_dir, small_tasks, stored_plans):
+    name = "build_quarter_hour_dataset"
+    assert_same_rows(JOBS[name](spark, data_dir), run_sql(sql_statements()[name], data_dir))
+    assert not any(by.startswith("zone_id, slot") for by in shuffled_by(stored_plans["quarter_hour_dataset"]))
