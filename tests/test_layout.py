@@ -99,3 +99,16 @@ def test_weather_is_attached_where_the_load_lies(spark, data_dir, small_tasks, s
     name = "build_quarter_hour_dataset"
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(sql_statements()[name], data_dir))
     assert not any(by.startswith("zone_id, slot") for by in shuffled_by(stored_plans["quarter_hour_dataset"]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "time_series_folds",
+    ],
+)
+def test_points_get_as_many_tasks_as_their_rows_need(spark, data_dir, small_tasks, name):
+    result = JOBS[name](spark, data_dir)
+    shuffles = set(shuffled_by(plan_of(result)))
+    assert {"zone_id, 4", "zone_id, _block, 4"} <= shuffles and "zone_id, _tile, 3" not in shuffles
+    assert_same_rows(result, run_sql(sql_statements()[name], data_dir))
