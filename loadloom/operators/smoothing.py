@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numeric import quoted
+from loadloom.operators.layout import dealt
 from loadloom.operators.ordered import OrderedRows, previous
 from loadloom.operators.points import POSITION, numbered
-from loadloom.operators.tiles import Tiling
+from loadloom.operators.tiles import TILE, Tiling
 
 # A weight this small beside a weight of 1 is lost in double precision.
 _NEGLIGIBLE_WEIGHT = 1e-19
@@ -47,6 +48,10 @@ def ewm_at_known(points: OrderedRows, value: str, alphas: Mapping[str, float]) -
 
     A value i points back weighs ``(1 - alpha)**i``. Missing points count in i but carry no weight.
     """
+    return _smoothed(points, value, alphas).rows()
+
+
+def _smoothed(points: OrderedRows, value: str, alphas: Mapping[str, float]) -> OrderedRows:
     known = F.col(value).isNotNull()
     terms, rates, means = {}, {}, {}
     for name, alpha in alphas.items():
@@ -56,13 +61,17 @@ def ewm_at_known(points: OrderedRows, value: str, alphas: Mapping[str, float]) -
         means[name] = F.when(known, F.col(total) / F.col(weight))
 
     tiling = Tiling(before=max(map(memory_of, alphas.values())), axis=POSITION)
-    tiled = tiling.cut(numbered(points).rows()).withColumns(terms)
-    return tiling.trim(decayed_sums(tiled, tiling.over(points.keys), rates)).withColumns(means).drop(*terms)
+
+    def smooth(rows: DataFrame, tasks: int | None) -> DataFrame:
+        tiled = dealt(tiling.cut(rows), tasks, *points.keys, TILE).withColumns(terms)
+        return tiling.trim(decayed_sums(tiled, tiling.over(points.keys), rates)).withColumns(means).drop(*terms)
+
+    return numbered(points).in_tiles(smooth)
 
 
 def ewm_smooth(points: OrderedRows, value: str, alphas: Mapping[str, float]) -> DataFrame:
     """:func:`ewm_at_known`, where missing points repeat the previous result however many they are."""
-    smoothed = OrderedRows.by_slot(ewm_at_known(points, value, alphas), points.keys, POSITION)
+    smoothed = _smoothed(points, value, alphas).regrouped()
     earlier = {f"_{name}_earlier": name for name in alphas}
     carried = smoothed.annotate(**{alias: previous(F.col(name)) for alias, name in earlier.items()}).rows()
     repeated = carried.withColumns({name: F.coalesce(name, alias) for alias, name in earlier.items()})
