@@ -111,6 +111,7 @@ def test_weather_is_attached_where_the_load_lies(spark, data_dir, small_tasks, s
         "ewm_smooth",
         "interpolate_linear",
         "interpolate_nearest",
+        "interpolate_quadratic",
     ],
 )
 def test_points_get_as_many_tasks_as_their_rows_need(spark, data_dir, small_tasks, name):
