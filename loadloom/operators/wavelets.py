@@ -52,13 +52,19 @@ def wavelet_decompose(slots: DataFrame, keys: Sequence[str], value: str, levels:
 
 
 def wavelet_features(
-    slots: DataFrame, keys: Sequence[str], value: str, levels: int = LEVELS, horizon: int = SLOTS_PER_WEEK
+    slots: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: int = LEVELS,
+    horizon: int = SLOTS_PER_WEEK,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A dense grid with ``detail_<level>``: the wavelet detail as it stood ``horizon`` slots earlier.
 
     No later value enters. Gaps repeat the last value instead of aiming at the next, the filters look
     only backwards, and each detail is divided by its own root mean square over the four weeks before.
     A level is NULL until its filter, of ``7 * (2**level - 1)`` slots, fits into the series.
+    Slots that already lie by series in ``tasks`` are not shuffled.
     """
     names = [f"detail_{level}" for level in range(1, levels + 1)]
 
@@ -72,6 +78,6 @@ def wavelet_features(
             features[name] = (detail / np.sqrt(np.maximum(power, floor * floor))).shift(horizon)
         return pd.DataFrame(features)[rows[SLOT].between(own.start, own.stop - 1)]
 
-    grid = filled_grid(slots, keys, value, fill=F.col("value_before"))
+    grid = filled_grid(slots, keys, value, fill=F.col("value_before"), tasks=tasks)
     schema = f"{SLOT} bigint, " + ", ".join(f"{name} double" for name in [value, *names])
     return Tiling(before=OVERLAP * 2**levels + _SCALE_SLOTS + horizon).apply(grid, keys, transform, schema)

@@ -49,4 +49,5 @@ def wavelet_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wavelet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot with ten normalised wavelet details that use only loads at least a week old."""
-    return with_timestamps(wavelets.wavelet_features(Inputs(spark, data_dir).slots(), ZONE, LOAD))
+    inputs = Inputs(spark, data_dir).by_zone()
+    return with_timestamps(wavelets.wavelet_features(inputs.slots(), ZONE, LOAD, tasks=inputs.layout.tasks))

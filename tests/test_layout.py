@@ -101,6 +101,14 @@ def test_weather_is_attached_where_the_load_lies(spark, data_dir, small_tasks, s
     assert not any(by.startswith("zone_id, slot") for by in shuffled_by(stored_plans["quarter_hour_dataset"]))
 
 
+def test_wavelet_tiles_stay_with_their_zone(spark, data_dir, monkeypatch):
+    expected = JOBS["wavelet_features"](spark, data_dir).toArrow()
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", ROWS_PER_TASK)
+    result = JOBS["wavelet_features"](spark, data_dir)
+    assert "_tile" not in str(shuffled_by(plan_of(result)))
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [
