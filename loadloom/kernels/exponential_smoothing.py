@@ -14,6 +14,20 @@ _WARM_UP = 2 * SLOTS_PER_WEEK
 _GAPS_AT_ONCE = 2048
 
 
+def _error_matrices(rates: Sequence[tuple]) -> np.ndarray:
+    """Per candidate, how a deviation at one step shows in the errors of that step and later ones."""
+    alpha, beta, _ = np.array(rates).T
+    response, level, slope = np.zeros((len(rates), SLOTS_PER_DAY)), np.zeros(len(rates)), np.zeros(len(rates))
+    for step in range(SLOTS_PER_DAY):
+        response[:, step] = error = (step == 0) - level - slope
+        level, slope = level + slope + alpha * error, slope + beta * error
+    steps = np.arange(SLOTS_PER_DAY)
+    return np.ascontiguousarray(np.tril(response[:, steps[:, None] - steps]))
+
+
+_USUAL_MATRICES = _error_matrices(_RATES)
+
+
 class _Passes:
     """Passes over one series that begin at different slots, each under every candidate's rates.
 
@@ -23,7 +37,7 @@ class _Passes:
 
     def __init__(self, states: Sequence[tuple[float, float, np.ndarray]], rates: Sequence[tuple]):
         self._alpha, self._beta, self._gamma = np.array(rates).T[:, :, None]
-        self._to_errors = self._error_matrices()
+        self._to_errors = _USUAL_MATRICES if list(rates) == _RATES else _error_matrices(rates)
         per_pass = (np.array(part).T for part in zip(*states))
         self._level, self._slope, self._season = (np.repeat(part[None], len(rates), axis=0) for part in per_pass)
         self._loss = np.zeros_like(self._level)
@@ -50,17 +64,6 @@ class _Passes:
         season = self._season[best, (start + np.arange(SLOTS_PER_WEEK)) % SLOTS_PER_DAY, number]
         return self._slope[best, number], self._level[best, number] + self._slope[best, number] * ahead + season
 
-    def _error_matrices(self) -> np.ndarray:
-        """Per candidate, how a deviation at one step shows in the errors of that step and later ones."""
-        response = np.zeros((len(self._alpha), SLOTS_PER_DAY))
-        level, slope = np.zeros_like(self._alpha), np.zeros_like(self._alpha)
-        for step in range(SLOTS_PER_DAY):
-            error = (step == 0) - level - slope
-            level, slope = level + slope + self._alpha * error, slope + self._beta * error
-            response[:, step] = error[:, 0]
-        steps = np.arange(SLOTS_PER_DAY)
-        return np.ascontiguousarray(np.tril(response[:, steps[:, None] - steps]))
-
 
 def _starting_state(slots: np.ndarray, values: np.ndarray) -> tuple[float, float, np.ndarray]:
     """Least squares of a line plus one offset per time of day: level before the first slot, slope and season."""

@@ -4,25 +4,32 @@ A trial's window is its gap with one slot before and two after, which is what th
 Trials never affect each other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.columns import SLOT
+from loadloom.functions.clock import SLOTS_PER_WEEK
 from loadloom.functions.interpolation import Anchor, nearest_value, on_line, on_parabola
 from loadloom.functions.metrics import absolute_error
-from loadloom.functions.numeric import over, round_aggregate
+from loadloom.functions.numeric import round_aggregate, whole_div
+from loadloom.kernels.gap_errors import INTERPOLATIONS, window_errors
 from loadloom.operators.gap_forecasts import ETS, REGRESSION, fit_before_gaps
 from loadloom.operators.gaps import GAP_LENGTH, GAP_START, gap_end
 from loadloom.operators.grid import expand, join_on_slots, spread
+from loadloom.operators.groups import extended_schema
 from loadloom.operators.impute import WEEK_SLOT, weekday_profile, with_profile
-from loadloom.operators.smoothing import decayed_sums
+from loadloom.operators.layout import tasks_for
 
 OFFSET = "slot_offset"
 SLOTS_BEFORE, SLOTS_AFTER = 1, 2
 _OUTER_SLOTS = SLOTS_BEFORE + SLOTS_AFTER
+_TRIALS_AT_ONCE = 96
+_DOUBLES = pa.list_(pa.float64())
 
 
 def _is_hidden() -> Column:
@@ -112,6 +119,10 @@ def backtest_imputation(
     return _score(hidden, gaps.columns, value, {**fills, "profile": F.col("profile")})
 
 
+def _elements(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False)
+
+
 def compare_methods(
     slots: DataFrame, anchors: DataFrame, keys: Sequence[str], value: str, sizes: Sequence[int], alpha: float = 0.5
 ) -> DataFrame:
@@ -120,43 +131,41 @@ def compare_methods(
     Beside the four of :func:`backtest_imputation` these are two forecasts from the slots before the anchor,
     spliced between the true outer values, and both of those smoothed with ``alpha``. A shorter gap's
     forecast is the start of a longer one's, so each anchor is fitted, fetched and smoothed only once.
+    Its window stays one row of arrays, which is scored where it was fitted. ``slots`` should be stored.
     """
-    models, decay = (ETS, REGRESSION), 1 - alpha
-    trial, offset, size, truth = [*keys, "trial", GAP_START], F.col(OFFSET), F.col(GAP_LENGTH), F.col(value)
+    models, sizes, trial = (ETS, REGRESSION), list(sizes), [*keys, "trial", GAP_START]
+    names, offsets = [model.name for model in models], range(-SLOTS_BEFORE, max(sizes) + SLOTS_AFTER)
+    methods = [*INTERPOLATIONS, *names, "profile", *(f"{name}_smooth" for name in names)]
 
+    listed = F.collect_list(F.struct(WEEK_SLOT, "profile")).alias("week")
+    weeks = weekday_profile(slots, keys, value).groupBy(*keys).agg(listed)
+    weeks = weeks.select(*keys, f"week.{WEEK_SLOT}", "week.profile")
     longest = anchors.select(*keys, "trial", F.col(SLOT).alias(GAP_START), F.lit(max(sizes)).alias(GAP_LENGTH))
-    fits = fit_before_gaps(slots, longest, keys, value, models)
-    paths = expand(fits, F.lit(-SLOTS_BEFORE), size + SLOTS_AFTER - 1, OFFSET).select(
-        *trial,
-        OFFSET,
-        (F.col(GAP_START) + offset).alias(SLOT),
-        *(model.forecast(offset).alias(model.name) for model in models),
-    )
-    paths = spread(with_profile(join_on_slots(paths, slots, keys), weekday_profile(slots, keys, value), keys), *trial)
-
-    sums = {f"{model.name}_sum": F.coalesce(model.name, truth) for model in models}
-    paths = decayed_sums(paths.withColumns(sums), over(trial, OFFSET), dict.fromkeys(sums, alpha))
-    step = F.struct(OFFSET, value, "profile", *(model.name for model in models), *sums)
-    packed = paths.groupBy(*trial).agg(F.sort_array(F.collect_list(step)).alias("path"))
-
-    path = F.col("path")
-    windows = (
-        packed.withColumn(GAP_LENGTH, F.explode(F.lit(list(sizes))))
-        .withColumns({"_first": path[0], "_last_hidden": path[size]})
-        .withColumns({"_after": path[size + 1], "_beyond": path[size + 2]})
-        .select("*", F.inline(F.slice(path, 1, size + _OUTER_SLOTS)))
-    )
-    before, after, beyond = (F.col(name)[value] for name in ("_first", "_after", "_beyond"))
-    fills = _interpolations(before, after, beyond) | {model.name: F.col(model.name) for model in models}
-    fills = {method: F.when(_is_hidden(), fill).otherwise(truth) for method, fill in fills.items()}
-    fills["profile"] = F.col("profile")
-
-    total_weights = F.lit([(1 - decay**terms) / alpha for terms in range(1, max(sizes) + _OUTER_SLOTS + 1)])
-    for model in models:
-        at_seam = after + decay * F.col("_last_hidden")[f"{model.name}_sum"]
-        total = F.when(offset < size, F.col(f"{model.name}_sum")).when(offset == size, at_seam)
-        fills[f"{model.name}_smooth"] = total.otherwise(beyond + decay * at_seam) / total_weights[offset + SLOTS_BEFORE]
-    return _score(windows, [*trial, GAP_LENGTH], value, fills).drop("scored")
+    gaps, tasks = longest.join(weeks, list(keys), "left"), tasks_for(slots.sparkSession, slots.count())
+    fits = fit_before_gaps(slots, gaps, keys, value, models, window=offsets, tasks=tasks)
+
+    def score(some: pa.RecordBatch) -> pa.RecordBatch:
+        steps, week = np.array(offsets), np.full((len(some), SLOTS_PER_WEEK), np.nan)
+        owners = np.arange(len(some)).repeat(some[WEEK_SLOT].value_lengths().to_numpy())
+        week[owners, _elements(some[WEEK_SLOT])] = _elements(some["profile"])
+        profile = np.take_along_axis(week, (some[GAP_START].to_numpy()[:, None] + steps) % SLOTS_PER_WEEK, axis=1)
+        ahead, truth = steps[SLOTS_BEFORE:-SLOTS_AFTER], _elements(some["window_values"]).reshape(len(some), -1)
+        forecasts = [
+            _elements(some[f"{name}_week"]).reshape(len(some), -1)[:, ahead % SLOTS_PER_WEEK]
+            + np.outer(some[f"{name}_slope"].to_numpy(zero_copy_only=False), ahead)
+            for name in names
+        ]
+        errors = window_errors(truth, forecasts, profile, sizes, alpha).reshape(len(some), -1)
+        return some.select(trial).append_column("errors", pa.array(list(errors), _DOUBLES, from_pandas=True))
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (score(batch.slice(first, _TRIALS_AT_ONCE)) for first in range(0, len(batch), _TRIALS_AT_ONCE))
+
+    scored = fits.mapInArrow(score_all, extended_schema(fits, trial, "errors array<double>"))
+    size, method = F.lit(sizes)[whole_div("_place", len(methods))], F.lit(methods)[F.col("_place") % len(methods)]
+    each = scored.select(*trial, F.posexplode("errors").alias("_place", "mae"))
+    return each.select(*trial, size.alias(GAP_LENGTH), method.alias("method"), "mae")
 
 
 def summarize_trials(trials: DataFrame, size: str) -> DataFrame:

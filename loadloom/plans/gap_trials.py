@@ -94,14 +94,14 @@ def imputation_study(
     Each part of the study is exported as CSV and returned as read back; ``method_summary`` stores the
     mean and deviation of the error per size and method.
     """
-    folder = JobFolder(spark, output_dir)
-    slots = materialize(Inputs(spark, data_dir).slots())
+    folder, inputs = JobFolder(spark, output_dir), Inputs(spark, data_dir).by_zone()
+    slots = materialize(inputs.slots())
     sizes = sorted({size for part in parts.values() for size in part})
-    places = materialize(anchors.sample_clean_anchors(slots, ZONE, LOAD, max(sizes)))
+    places = materialize(anchors.sample_clean_anchors(inputs.layout.place(slots), ZONE, LOAD, max(sizes)))
     scores = backtest.compare_methods(slots, places, ZONE, LOAD, sizes)
     anchor_ts = slot_start(GAP_START).alias("anchor_ts")
     trials = materialize(scores.select(*ZONE, F.col(GAP_LENGTH).alias("n"), "trial", "method", anchor_ts, "mae"))
-    exported = {name: folder.csv_table(name).replace(trials.where(F.col("n").isin(*parts[name]))) for name in parts}
-    results = stack_panels(exported).select(trials.columns)
-    folder.table("method_summary").replace(backtest.summarize_trials(results, "n"))
-    return results
+    by_part = {name: trials.where(F.col("n").isin(*parts[name])) for name in parts}
+    exported = {name: folder.csv_table(name).replace(rows) for name, rows in by_part.items()}
+    folder.table("method_summary").replace(backtest.summarize_trials(stack_panels(by_part), "n"))
+    return stack_panels(exported).select(trials.columns)
