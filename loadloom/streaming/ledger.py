@@ -1,21 +1,35 @@
 """The rows that a feed has delivered so far, stored by the day they describe."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.columns import DAY, TS, ZONE
-from loadloom.functions.clock import floor_slot, slot_date, slot_of
+from loadloom.functions.clock import SLOTS_PER_DAY, slot_of
+from loadloom.functions.numeric import whole_div
+from loadloom.operators.layout import Change, SeriesLayout, tasks_for
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.scratch import temporary_tables
-from loadloom.sources.storage import MONTH, among_values_of, without_rows
+from loadloom.sources.storage import COMPACT, MONTH, StoredTable, among_values_of, without_rows
 
-_BUCKET, _STRETCH = "series_bucket", "_stretch"
+IS_NEW = "is_new"
+ZONE_DAY = (*ZONE, DAY)
+
+_BUCKET, _STRETCHES = "series_bucket", "_stretches"
 _BUCKETS = 64
 
 
+def by_day(batch: DataFrame, ranged: bool = False) -> SeriesLayout:
+    """The layout in which a large batch moves once, to the task of its day and zone."""
+    return SeriesLayout((DAY, *ZONE), tasks_for(batch.sparkSession, batch.count()), ranged)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(DAY, F.to_date(TS))
+
+
 class Ledger:
     """An append-only table of the series ``keys`` with a ``day`` column.
 
@@ -24,7 +38,7 @@ class Ledger:
     """
 
     def __init__(self, folder: JobFolder, name: str, keys: Sequence[str] = ZONE):
-        self._table = folder.table(name, partition_by=[MONTH], sort_by=[DAY, _BUCKET])
+        self._table = StoredTable(folder.spark, f"{folder.path}/{name}", [MONTH], [DAY, _BUCKET], compression=COMPACT)
         self._keys = list(keys)
 
     def exists(self) -> bool:
@@ -35,28 +49,44 @@ class Ledger:
         """Everything recorded."""
         return self._table.read().drop(MONTH, _BUCKET)
 
-    def record(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
+    def record(self, rows: DataFrame, batch_id: int | None, in_place: bool = False) -> DataFrame:
         """Append a batch, unless it is a replay, and return its rows."""
-        return self._table.append(self._placed(rows.withColumn(DAY, F.to_date(TS))), batch_id)
+        return self._table.append(self._placed(_dated(rows)), batch_id, in_place=in_place)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that no recorded batch has brought."""
         if not self.exists():
             return rows.distinct()
-        return without_rows(rows.distinct(), self._near(rows.withColumn(DAY, F.to_date(TS))), rows.columns)
+        return without_rows(rows.distinct(), self._near(_dated(rows)), rows.columns)
 
     @contextmanager
     def touched_by(self, rows: DataFrame, step: int) -> Iterator[DataFrame]:
         """Provide all recorded rows in the hours or days (of ``step`` slots) in which their series has one of ``rows``.
 
-        Those stretches are written down while the context lasts, so Spark knows their true size and filters
-        by them without a shuffle where it can.
+        Those stretches are written down while the context lasts, as a row per day with a bit for each, so Spark
+        knows their true size and filters by them without a shuffle where it can.
         """
-        start = floor_slot(slot_of(), step)
+        day, place = [*self._keys, DAY], whole_div(slot_of() % SLOTS_PER_DAY, step).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
         with temporary_tables(rows.sparkSession) as store:
-            stretches = store(rows.select(*self._keys, start.alias(_STRETCH)).distinct())
-            near = self._near(stretches.withColumn(DAY, slot_date(_STRETCH)))
-            yield near.withColumn(_STRETCH, start).join(stretches, stretches.columns, "left_semi").select(near.columns)
+            days = store(_dated(rows).groupBy(*day).agg(F.bit_or(bit).alias(_STRETCHES)))
+            near = self._near(days)
+            yield near.join(days, day).where(bit.bitwiseAND(F.col(_STRETCHES)) != 0).select(near.columns)
+
+    @contextmanager
+    def revised(self, batch: DataFrame, step: int, combine: Change, layout: SeriesLayout) -> Iterator[DataFrame]:
+        """Provide what ``combine`` makes of a batch and of the recorded rows in the hours or days that it touches.
+
+        It is given the columns ``day`` and ``is_new`` too, and works within the keys of the ``layout``.
+        """
+        rows = _dated(batch).withColumn(IS_NEW, F.lit(True))
+        with temporary_tables(batch.sparkSession) as store, ExitStack() as held:
+            if self.exists():
+                earlier = held.enter_context(self.touched_by(batch, step))
+                # A layout reads its rows more than once.
+                earlier = store(earlier) if layout.tasks else earlier
+                rows = rows.unionByName(earlier.withColumn(IS_NEW, F.lit(False)))
+            yield layout.reduce(rows, combine, store)
 
     def _placed(self, dated: DataFrame) -> DataFrame:
         return dated.withColumns({MONTH: F.trunc(DAY, "month"), _BUCKET: F.pmod(F.hash(*self._keys), F.lit(_BUCKETS))})

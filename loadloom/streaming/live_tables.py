@@ -14,16 +14,21 @@ from loadloom.operators.grid import hourly_means, join_on_slots, slot_means, wit
 from loadloom.operators.intervals import merge_intervals
 from loadloom.operators.reshape import stack_panels
 from loadloom.plans.deliveries import country_loads
+from loadloom.session import joins_in_place, small_scans
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.scratch import temporary_tables
 from loadloom.sources.storage import KeyedTable
 from loadloom.sources.wide_files import bad_lines
-from loadloom.streaming.ledger import Ledger
+from loadloom.streaming.ledger import ZONE_DAY, Ledger, by_day
 
 READING = (*ZONE, TS, LOAD)
 _READING_COLUMNS = f"zone_id bigint, {TS} timestamp_ntz, {LOAD} double"
 
 
+def _zone_and_day() -> list[Column]:
+    return [*map(F.col, ZONE), F.to_date(TS)]
+
+
 class LiveTable(ABC):
     """A stored ``table`` that any stream of the right columns can keep current. It owns its folder's checkpoint."""
 
@@ -52,7 +57,8 @@ class LiveTable(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in whatever has arrived since the last run, stop, and return the table."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        with small_scans(self._spark):
+            self.writer(stream).trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
 
@@ -147,7 +153,7 @@ class LoadWithWeather(LiveTable):
     columns = f"{_READING_COLUMNS}, temperature double, radi_direct double, radi_diffuse double"
 
     def __init__(self, folder: JobFolder):
-        super().__init__(folder, folder.keyed_table("load_with_weather", READING))
+        super().__init__(folder, folder.keyed_table("load_with_weather", READING, cell=_zone_and_day()))
         self.ledger = Ledger(folder, "feeds")
 
     @staticmethod
@@ -156,11 +162,15 @@ class LoadWithWeather(LiveTable):
         return stack_panels({"load": load.select(*READING), "weather": weather}, label="feed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.ledger.touched_by(self.ledger.record(batch, batch_id), SLOTS_PER_HOUR) as rows:
-            readings = rows.where("feed = 'load'").select(*READING).distinct()
-            weather = hourly_means(rows.where("feed = 'weather'"), ZONE, WEATHER_MEASURES)
-            by_hour = readings.withColumn(SLOT, floor_slot(slot_of(), SLOTS_PER_HOUR))
-            self.table.upsert(join_on_slots(by_hour, weather, ZONE).drop(SLOT), batch_id)
+        def attach(rows: DataFrame) -> DataFrame:
+            readings = rows.where("feed = 'load'").select(*READING, DAY).distinct()
+            weather = hourly_means(rows.where("feed = 'weather'"), ZONE_DAY, WEATHER_MEASURES)
+            return join_on_slots(readings.withColumn(SLOT, floor_slot(slot_of(), SLOTS_PER_HOUR)), weather, ZONE_DAY)
+
+        layout = by_day(batch)
+        with joins_in_place(batch.sparkSession), self.ledger.revised(batch, SLOTS_PER_HOUR, attach, layout) as revised:
+            self.table.upsert(revised.drop(DAY, SLOT), batch_id)
+        self.ledger.record(batch, batch_id, in_place=bool(layout.tasks))
 
 
 class DailyForecastError(LiveTable):
