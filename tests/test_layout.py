@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.cli import find_jobs
-from loadloom.operators import layout, ordered
+from loadloom.operators import layout, ordered, series_models
+from loadloom.operators.tuning import Tuning
 from loadloom.plans import forecasting, replay
 from loadloom.plans.inputs import Inputs
 from loadloom.sources.storage import StoredTable
 from loadloom.sql_statements import sql_statements
-from tests.builders import WEEK, blanked, messy_folder, readings, seasonal_load, wave, weather
+from tests.builders import WEEK, blanked, messy_folder, readings, seasonal_load, slot_table, wave, weather
 from tests.comparison import assert_same_rows, plan_of, run_sql
 
 JOBS, ROWS_PER_TASK = find_jobs(), 4000
@@ -127,3 +128,30 @@ def test_points_get_as_many_tasks_as_their_rows_need(spark, data_dir, small_task
     shuffles = set(shuffled_by(plan_of(result)))
     assert {"zone_id, 4", "zone_id, _block, 4"} <= shuffles and "zone_id, _tile, 3" not in shuffles
     assert_same_rows(result, run_sql(sql_statements()[name], data_dir))
+
+
+@pytest.fixture
+def tuning_plans(monkeypatch) -> list[str]:
+    """The plans that tune regressions."""
+    plans = []
+
+    def noted(df):
+        if "trial" in df.columns:
+            plans.append(plan_of(df))
+        return layout.materialize(df)
+
+    monkeypatch.setattr(series_models, "materialize", noted)
+    return plans
+
+
+def test_only_series_that_are_stored_in_pieces_are_shuffled_for_tuning(spark, tuning_plans):
+    rows = slot_table(spark, {zone: seasonal_load(90 * zone + 2, noise=0.1) for zone in range(4)})
+    design = series_models.Design(F.col("load_actual"), {"calendar": {"time": F.col("slot") % 96}})
+
+    def tuned(placed):
+        return series_models.tune_per_series(layout.materialize(placed), ["zone_id"], design, Tuning(9, 3)).collect()
+
+    whole = tuned(rows.repartition(3, "zone_id"))
+    assert len(whole) == 3 * 9 and list(map(shuffled_by, tuning_plans)) == [[]]
+    assert sorted(tuned(rows.repartition(3, F.expr("if(zone_id = 2, slot, zone_id)")))) == sorted(whole)
+    assert shuffled_by(tuning_plans[-1]) == ["zone_id, 3"]
