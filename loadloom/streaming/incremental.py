@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.columns import DAY, LOAD, TS, ZONE
-from loadloom.functions.clock import SLOTS_PER_DAY, slot_of, utc_literal
+from loadloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_of, utc_literal
 from loadloom.operators.points import point_means
 from loadloom.plans.inputs import Inputs
+from loadloom.session import small_scans
 from loadloom.sources.files import Folder
 from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.scratch import temporary_tables
 from loadloom.sources.tables import SCHEMAS, clean_rows
 from loadloom.streaming.feeds import FEWEST_BATCHES
-from loadloom.streaming.ledger import Ledger
+from loadloom.streaming.ledger import IS_NEW, Ledger, by_day
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, batches: int) -> Iterator[DataFrame]:
@@ -89,26 +90,30 @@ class DailyStats:
 
     def apply(self, readings: DataFrame) -> None:
         """Take in the new rows of a batch. They are recorded last, so a batch that was stopped halfway is redone."""
-        with temporary_tables(readings.sparkSession) as store:
-            fresh = store(self.ledger.unseen(readings))
-            if not self.ledger.exists():
-                self._recompute(fresh)
-            elif not fresh.isEmpty():
-                with self.ledger.touched_by(fresh, SLOTS_PER_DAY) as earlier:
-                    self._recompute(fresh.unionByName(earlier.drop(DAY)))
-            self.ledger.record(fresh, None)
-
-    def _recompute(self, whole_days: DataFrame) -> None:
+
+        def unseen(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*readings.columns, DAY).agg(F.bool_and(IS_NEW).alias(IS_NEW)).where(IS_NEW)
+
+        spark, layout = readings.sparkSession, by_day(readings, ranged=True)
+        with small_scans(spark), temporary_tables(spark) as store:
+            with self.ledger.revised(readings, SLOTS_PER_HOUR, unseen, layout) as new:
+                fresh = store(new.select(readings.columns).sortWithinPartitions(*ZONE, TS))
+            if not self.ledger.exists() or not fresh.isEmpty():
+                with self.ledger.revised(fresh, SLOTS_PER_DAY, self._statistics, layout) as days:
+                    self.table.upsert(days)
+            self.ledger.record(fresh, None, in_place=bool(layout.tasks))
+
+    @staticmethod
+    def _statistics(whole_days: DataFrame) -> DataFrame:
         latest = F.max("received_at").alias("received_at")
-        pairs = whole_days.groupBy(*ZONE, TS, LOAD).agg(latest)
-        slots = pairs.groupBy(*ZONE, F.to_date(TS).alias(DAY), slot_of()).agg(F.avg(LOAD).alias(LOAD), latest)
-        days = slots.groupBy(*ZONE, DAY).agg(
+        pairs = whole_days.groupBy(*ZONE, DAY, TS, LOAD).agg(latest)
+        slots = pairs.groupBy(*ZONE, DAY, slot_of()).agg(F.avg(LOAD).alias(LOAD), latest)
+        return slots.groupBy(*ZONE, DAY).agg(
             F.count(LOAD).alias("known_slots"),
             F.avg(LOAD).alias("mean_load"),
             F.stddev_samp(LOAD).alias("std_load"),
             F.max("received_at").alias("last_received_at"),
         )
-        self.table.upsert(days)
 
     def _pending(self, readings: DataFrame, delivery: int) -> DataFrame:
         if not self._progress.exists():

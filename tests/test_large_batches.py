@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.operators import layout
 from loadloom.sources import storage
 from loadloom.sql_statements import sql_statements
-from loadloom.streaming import jobs
+from loadloom.streaming import incremental, jobs
 from tests.builders import blanked, messy_folder, readings, seasonal_load, wave, weather
 from tests.comparison import assert_same_rows, plan_of, run_sql
 
@@ -55,3 +55,8 @@ def test_only_cells_of_several_batches_are_shuffled_for_reading(spark, folder, m
 def test_weather_is_attached_where_its_day_lies(plans_of):
     plans = plans_of(jobs.stream_load_weather_join)
     assert "hashpartitioning(day, zone_id" in plans["load_with_weather"] and "Exchange" not in plans["feeds"]
+
+
+def test_days_are_summarised_where_they_lie(plans_of):
+    plans = plans_of(incremental.refresh_daily_stats)
+    assert "rangepartitioning(day" in plans["daily_stats"] and "Exchange" not in plans["readings"]
