@@ -106,10 +106,14 @@ class HourlyLoad(LiveTable):
         self.ledger = Ledger(folder, "readings")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.ledger.touched_by(self.ledger.record(batch.select(*READING), batch_id), SLOTS_PER_HOUR) as readings:
-            hours = slot_means(readings, ZONE, LOAD).groupBy(*ZONE, floor_slot(SLOT, SLOTS_PER_HOUR).alias(SLOT))
-            means = hours.agg(F.count(LOAD).cast("int").alias("known_slots"), F.avg(LOAD).alias(LOAD))
-            self.table.upsert(with_timestamps(means, "hour_ts"), batch_id)
+        def means(rows: DataFrame) -> DataFrame:
+            hours = slot_means(rows, ZONE_DAY, LOAD).groupBy(*ZONE_DAY, floor_slot(SLOT, SLOTS_PER_HOUR).alias(SLOT))
+            return hours.agg(F.count(LOAD).cast("int").alias("known_slots"), F.avg(LOAD).alias(LOAD))
+
+        readings, layout = batch.select(*READING), by_day(batch)
+        with self.ledger.revised(readings, SLOTS_PER_HOUR, means, layout) as revised:
+            self.table.upsert(with_timestamps(revised.drop(DAY), "hour_ts"), batch_id)
+        self.ledger.record(readings, batch_id, in_place=bool(layout.tasks))
 
 
 class GapAlerts(LiveTable):

@@ -60,3 +60,8 @@ def test_weather_is_attached_where_its_day_lies(plans_of):
 def test_days_are_summarised_where_they_lie(plans_of):
     plans = plans_of(incremental.refresh_daily_stats)
     assert "rangepartitioning(day" in plans["daily_stats"] and "Exchange" not in plans["readings"]
+
+
+def test_hours_are_averaged_where_their_day_lies(plans_of):
+    plans = plans_of(jobs.stream_hourly_load)
+    assert "hashpartitioning(day, zone_id" in plans["hourly_load"] and "Exchange" not in plans["readings"]
