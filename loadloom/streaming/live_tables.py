@@ -19,7 +19,7 @@ from loadloom.sources.job_folder import JobFolder
 from loadloom.sources.scratch import temporary_tables
 from loadloom.sources.storage import KeyedTable
 from loadloom.sources.wide_files import bad_lines
-from loadloom.streaming.ledger import ZONE_DAY, Ledger, by_day
+from loadloom.streaming.ledger import IS_NEW, ZONE_DAY, Ledger, by_day
 
 READING = (*ZONE, TS, LOAD)
 _READING_COLUMNS = f"zone_id bigint, {TS} timestamp_ntz, {LOAD} double"
@@ -86,14 +86,20 @@ class LatestReadings(LiveTable):
     columns = f"{_READING_COLUMNS}, received_at timestamp_ntz"
 
     def __init__(self, folder: JobFolder):
-        super().__init__(folder, folder.keyed_table("latest_readings", [*ZONE, TS], time=TS))
+        super().__init__(folder, folder.keyed_table("latest_readings", [*ZONE, TS], time=TS, cell=_zone_and_day()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys, rivals = self.table.keys, batch.select(*READING, "received_at")
-        if self.table.exists():
-            rivals = rivals.unionByName(self.table.read(matching=batch.select(*keys).distinct()))
-        winners = rivals.groupBy(*keys).agg(F.max(F.struct("received_at", LOAD)).alias("winner"))
-        self.table.upsert(winners.select(*keys, "winner.*"), batch_id)
+        def winners(rows: DataFrame) -> DataFrame:
+            winner = F.max(F.struct("received_at", LOAD)).alias("winner")
+            contests = rows.groupBy(*ZONE_DAY, TS).agg(winner, F.bool_or(IS_NEW).alias(IS_NEW))
+            return contests.where(IS_NEW).select(*ZONE_DAY, TS, "winner.*")
+
+        rivals, layout = batch.select(*READING, "received_at", F.lit(True).alias(IS_NEW)), by_day(batch, ranged=True)
+        with temporary_tables(batch.sparkSession) as store:
+            if self.table.exists():
+                rivals = rivals.unionByName(store(self.table.versions(batch)).withColumn(IS_NEW, F.lit(False)))
+            latest = layout.reduce(rivals.withColumn(DAY, F.to_date(TS)), winners, store)
+            self.table.upsert(latest.drop(DAY), batch_id, in_place=bool(layout.tasks))
 
 
 class HourlyLoad(LiveTable):

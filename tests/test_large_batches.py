@@ -65,3 +65,8 @@ def test_days_are_summarised_where_they_lie(plans_of):
 def test_hours_are_averaged_where_their_day_lies(plans_of):
     plans = plans_of(jobs.stream_hourly_load)
     assert "hashpartitioning(day, zone_id" in plans["hourly_load"] and "Exchange" not in plans["readings"]
+
+
+def test_latest_readings_are_stored_where_they_were_chosen(plans_of):
+    plan = plans_of(jobs.stream_latest_readings)["latest_readings"]
+    assert "rangepartitioning(day" in plan and "REBALANCE" not in plan
