@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from loadloom import session
 from loadloom.cli import find_jobs
 from loadloom.operators import layout, ordered, series_models
 from loadloom.operators.tuning import Tuning
@@ -155,3 +156,29 @@ def test_only_series_that_are_stored_in_pieces_are_shuffled_for_tuning(spark, tu
     assert len(whole) == 3 * 9 and list(map(shuffled_by, tuning_plans)) == [[]]
     assert sorted(tuned(rows.repartition(3, F.expr("if(zone_id = 2, slot, zone_id)")))) == sorted(whole)
     assert shuffled_by(tuning_plans[-1]) == ["zone_id, 3"]
+
+
+def scanning_tasks(spark, name: str, data_dir: str) -> int:
+    """The most tasks that any stage of a job has."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    result = JOBS[name](spark, data_dir)
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        assert_same_rows(result, run_sql(sql_statements()[name], data_dir))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = (stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "forward_fill",
+    ],
+)
+def test_points_are_read_in_small_scans_whoever_runs_the_action(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(session, "_SMALL_SCAN", "8k")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert scanning_tasks(spark, name, data_dir) > 20
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
