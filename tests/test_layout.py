@@ -185,3 +185,8 @@ def test_points_are_read_in_small_scans_whoever_runs_the_action(spark, data_dir,
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     assert scanning_tasks(spark, name, data_dir) > 20
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_week_ahead_models_are_tuned_where_their_features_are_stored(spark, data_dir, small_tasks, tuning_plans):
+    assert JOBS["forecast_week_ahead"](spark, data_dir).select("zone_id").distinct().count() == 2
+    assert list(map(shuffled_by, tuning_plans)) == [[]]
