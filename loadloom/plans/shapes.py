@@ -20,7 +20,7 @@ from loadloom.sources.wide_files import take_delivery
 
 def day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of 24 hourly load sums per zone and day. A day with an hour of no load is left out."""
-    return hourly_pivot(Inputs(spark, data_dir).slots(), ZONE, LOAD)
+    return hourly_pivot(Inputs(spark, data_dir).by_zone().slots(), ZONE, LOAD)
 
 
 def _regime_profiles(inputs: Inputs) -> DataFrame:

@@ -190,3 +190,10 @@ def test_points_are_read_in_small_scans_whoever_runs_the_action(spark, data_dir,
 def test_week_ahead_models_are_tuned_where_their_features_are_stored(spark, data_dir, small_tasks, tuning_plans):
     assert JOBS["forecast_week_ahead"](spark, data_dir).select("zone_id").distinct().count() == 2
     assert list(map(shuffled_by, tuning_plans)) == [[]]
+
+
+def test_day_profiles_move_the_load_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", Inputs(spark, sample_dir).readings().count() - 1)
+    profiles = JOBS["day_profiles"](spark, sample_dir)
+    assert shuffled_by(plan_of(profiles)) == ["zone_id, 4"]
+    assert_same_rows(profiles, run_sql(sql_statements()["day_profiles"], sample_dir))
