@@ -10,6 +10,7 @@ from loadloom import session
 from loadloom.cli import find_jobs
 from loadloom.operators import layout, ordered, series_models
 from loadloom.operators.tuning import Tuning
+from loadloom.operators.week_ahead import level_design, tree_inputs
 from loadloom.plans import forecasting, replay
 from loadloom.plans.inputs import Inputs
 from loadloom.sources.storage import StoredTable
@@ -197,3 +198,26 @@ def test_day_profiles_move_the_load_once(spark, sample_dir, monkeypatch):
     profiles = JOBS["day_profiles"](spark, sample_dir)
     assert shuffled_by(plan_of(profiles)) == ["zone_id, 4"]
     assert_same_rows(profiles, run_sql(sql_statements()["day_profiles"], sample_dir))
+
+
+def test_tuning_computes_the_calendar_for_one_week_only(spark, tuning_plans):
+    rows = slot_table(spark, {1: seasonal_load(3 * WEEK, noise=0.1)})
+    slot, names = F.col("slot"), tree_inputs()
+    lags = {name: F.when(slot % 17 != at, F.sin(slot / (at + 2))) for at, name in enumerate(names)}
+    rows, design = layout.materialize(rows.withColumns(lags).withColumn("is_holiday", F.lit(0))), level_design()
+
+    def tuned(design):
+        return sorted(series_models.tune_per_series(rows, ["zone_id"], design, Tuning(2, 2)).collect())
+
+    trials = tuned(design)
+    assert len(trials) == 2 and "SIN(" not in "".join(tuning_plans)
+    assert trials == tuned(series_models.Design(design.label, design.groups)) and "SIN(" in tuning_plans[-1]
+
+
+def test_placed_zones_get_their_slots_by_sorting_only_the_wanted_readings(spark, data_dir, monkeypatch):
+    inputs = Inputs(spark, data_dir)
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", inputs.readings().count() - 1)
+    slots, expected = (one.slots().where("slot % 977 > 5") for one in (inputs.by_zone(), inputs))
+    plan = plan_of(slots)
+    assert "Aggregate" not in plan and plan.index("% 977") < plan.index("hashpartitioning")
+    assert_same_rows(slots, expected.toArrow())
