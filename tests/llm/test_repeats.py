@@ -16,6 +16,8 @@ from loadloom.llm.kernels.ragged import bytes_of
 from loadloom.llm.maximal_repeats import index_repeats, remove_repeats
 from loadloom.llm.phrase_dedup import find_repeated_passages, remove_repeated_passages
 from loadloom.llm.repeat_routing import SHARD_BYTES, search_repeats
+from loadloom.sources import scratch
+from tests.comparison import plan_of
 from tests.llm.corpora import assert_passes_through, bag, documents, edited, odd_rows, prose, split
 
 PASSAGE, BASE = prose(1, 90), prose(2, 260)
@@ -96,6 +98,22 @@ def test_bands_of_blocks_route_every_stretch_as_a_single_band_does(spark, monkey
     assert expected and bag(index_repeats(docs).routed.places) == expected
 
 
+def test_blocks_hold_their_texts_in_one_sort_and_no_hash_table(spark, monkeypatch):
+    plans, store = [], scratch._store
+
+    def noted(df, path):
+        plans.append(plan_of(df))
+        return store(df, path)
+
+    monkeypatch.setattr(scratch, "_store", noted)
+    rows = [*[(1, PASSAGE)] * 3, (1, BASE), (2, PASSAGE), *[(None, BASE)] * 2, (None, None), (3, prose(6, 90))]
+    places = index_repeats(documents(spark, rows)).routed.places
+    assert bag(places, "doc_id", "copies", "start") == Counter([(1, 3, 0), (1, 1, 0), (2, 1, 0), (None, 2, 0)])
+    [cutting] = [plan for plan in plans if "FlatMapCoGroupsInArrow" in plan]
+    # One sort for each of the two passes over the texts, one for the anchors and one for their homes.
+    assert "HashAggregate" not in cutting and cutting.count(") Sort\n") == 4
+
+
 def test_a_passage_is_located_in_every_document(spark):
     rows = [(5, f"one two {PASSAGE}"), (3, f"{PASSAGE} three {PASSAGE}"), (4, BASE)]
     found = find_repeated_passages(documents(spark, rows))
